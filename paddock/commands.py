@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import dashboard, marts
-from paddock.sources.tables import load_tables
+from paddock.plans import dashboard, ingest, marts, quality, records
+from paddock.sources.tables import load_feed, load_tables
 
 
 def _tables(spark: SparkSession, root: str):
@@ -169,3 +169,113 @@ def grid_finish_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 def finish_from_grid_model(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.finish_from_grid_model(_master(spark, root))
+
+
+# -- season, career and record tables -------------------------------------------------------
+
+def race_winners(spark: SparkSession, root: str) -> DataFrame:
+    return records.race_winners(_tables(spark, root))
+
+
+def circuit_win_leaders(spark: SparkSession, root: str) -> DataFrame:
+    return records.circuit_win_leaders(_tables(spark, root))
+
+
+def driver_first_win(spark: SparkSession, root: str) -> DataFrame:
+    return records.driver_first_win(_tables(spark, root))
+
+
+def age_at_first_win(spark: SparkSession, root: str) -> DataFrame:
+    return records.age_at_first_win(_tables(spark, root))
+
+
+def career_span(spark: SparkSession, root: str) -> DataFrame:
+    return records.career_span(_tables(spark, root))
+
+
+def dnf_causes(spark: SparkSession, root: str) -> DataFrame:
+    return records.dnf_causes(_tables(spark, root))
+
+
+def driver_team_seasons(spark: SparkSession, root: str) -> DataFrame:
+    return records.driver_team_seasons(_tables(spark, root))
+
+
+def driver_season_summary(spark: SparkSession, root: str) -> DataFrame:
+    return records.driver_season_summary(_tables(spark, root))
+
+
+def team_season_summary(spark: SparkSession, root: str) -> DataFrame:
+    return records.team_season_summary(_tables(spark, root))
+
+
+def season_overview(spark: SparkSession, root: str) -> DataFrame:
+    return records.season_overview(_tables(spark, root))
+
+
+def teammate_head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    return records.teammate_head_to_head(_tables(spark, root))
+
+
+def longest_scoring_streak(spark: SparkSession, root: str) -> DataFrame:
+    return records.longest_scoring_streak(_tables(spark, root))
+
+
+def pole_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return records.pole_conversion(_tables(spark, root))
+
+
+def wins_by_nationality(spark: SparkSession, root: str) -> DataFrame:
+    return records.wins_by_nationality(_tables(spark, root))
+
+
+def approx_distinct_drivers_per_season(spark: SparkSession, root: str) -> DataFrame:
+    return records.approx_distinct_drivers_per_season(_tables(spark, root))
+
+
+def approx_finish_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return records.approx_finish_quantiles(_tables(spark, root))
+
+
+# -- data checks -----------------------------------------------------------------------------
+
+def validate_results(spark: SparkSession, root: str) -> DataFrame:
+    return quality.validate_results(_tables(spark, root))
+
+
+def duplicate_result_ids(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_result_ids(_tables(spark, root))
+
+
+def namesake_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return quality.namesake_drivers(_tables(spark, root))
+
+
+def finish_rule_disagreement(spark: SparkSession, root: str) -> DataFrame:
+    return quality.finish_rule_disagreement(_tables(spark, root))
+
+
+def bad_document_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.bad_document_report(load_feed(spark, root))
+
+
+def refetched_documents(spark: SparkSession, root: str) -> DataFrame:
+    return quality.refetched_documents(load_feed(spark, root))
+
+
+# -- loading the landed feed -----------------------------------------------------------------
+
+def ingest_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_drivers(load_feed(spark, root))
+
+
+def ingest_constructors(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_constructors(load_feed(spark, root))
+
+
+def ingest_races(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_races(load_feed(spark, root))
+
+
+def ingest_results(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_results(load_feed(spark, root))

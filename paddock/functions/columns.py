@@ -104,7 +104,7 @@ def strict_double(raw: str | Column, field: str) -> Column:
 
 def strict_date(raw: str | Column, field: str) -> Column:
     raw = col_of(raw)
-    parsed = F.try_to_date(raw, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(raw, "yyyy-MM-dd")
     return F.when(raw.isNotNull() & parsed.isNull(), F.raise_error(
         F.concat(F.lit(f"field {field} is not a date: "), raw))).otherwise(parsed)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from paddock import commands
-from paddock.plans import dashboard, marts
+from paddock.plans import dashboard, ingest, marts, quality, records
 from tests.conftest import duck_rows, rows_of
 
 CASES = {
@@ -47,6 +47,30 @@ CASES = {
     "round_by_round_standings": (commands.round_by_round_standings, dashboard.ROUND_BY_ROUND_STANDINGS_SQL),
     "grid_finish_correlation": (commands.grid_finish_correlation, dashboard.GRID_FINISH_CORRELATION_SQL),
     "finish_from_grid_model": (commands.finish_from_grid_model, dashboard.FINISH_FROM_GRID_MODEL_SQL),
+    "race_winners": (commands.race_winners, records.RACE_WINNERS_SQL),
+    "circuit_win_leaders": (commands.circuit_win_leaders, records.CIRCUIT_WIN_LEADERS_SQL),
+    "driver_first_win": (commands.driver_first_win, records.DRIVER_FIRST_WIN_SQL),
+    "age_at_first_win": (commands.age_at_first_win, records.AGE_AT_FIRST_WIN_SQL),
+    "career_span": (commands.career_span, records.CAREER_SPAN_SQL),
+    "dnf_causes": (commands.dnf_causes, records.DNF_CAUSES_SQL),
+    "driver_team_seasons": (commands.driver_team_seasons, records.DRIVER_TEAM_SEASONS_SQL),
+    "driver_season_summary": (commands.driver_season_summary, records.DRIVER_SEASON_SUMMARY_SQL),
+    "team_season_summary": (commands.team_season_summary, records.TEAM_SEASON_SUMMARY_SQL),
+    "season_overview": (commands.season_overview, records.SEASON_OVERVIEW_SQL),
+    "teammate_head_to_head": (commands.teammate_head_to_head, records.TEAMMATE_HEAD_TO_HEAD_SQL),
+    "longest_scoring_streak": (commands.longest_scoring_streak, records.LONGEST_SCORING_STREAK_SQL),
+    "pole_conversion": (commands.pole_conversion, records.POLE_CONVERSION_SQL),
+    "wins_by_nationality": (commands.wins_by_nationality, records.WINS_BY_NATIONALITY_SQL),
+    "validate_results": (commands.validate_results, quality.VALIDATE_RESULTS_SQL),
+    "duplicate_result_ids": (commands.duplicate_result_ids, quality.DUPLICATE_RESULT_IDS_SQL),
+    "namesake_drivers": (commands.namesake_drivers, quality.NAMESAKE_DRIVERS_SQL),
+    "finish_rule_disagreement": (commands.finish_rule_disagreement, quality.FINISH_RULE_DISAGREEMENT_SQL),
+    "refetched_documents": (commands.refetched_documents, quality.REFETCHED_DOCUMENTS_SQL),
+    "bad_document_report": (commands.bad_document_report, quality.BAD_DOCUMENT_REPORT_SQL),
+    "ingest_drivers": (commands.ingest_drivers, ingest.INGEST_DRIVERS_SQL),
+    "ingest_constructors": (commands.ingest_constructors, ingest.INGEST_CONSTRUCTORS_SQL),
+    "ingest_races": (commands.ingest_races, ingest.INGEST_RACES_SQL),
+    "ingest_results": (commands.ingest_results, ingest.INGEST_RESULTS_SQL),
 }
 
 
