@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import dashboard, ingest, marts, quality, records
+from paddock.plans import dashboard, ingest, jobs, marts, quality, records
+from paddock.session import output_dir
+from paddock.sources.files import check_separate
 from paddock.sources.tables import load_feed, load_tables
 
 
@@ -279,3 +281,35 @@ def ingest_races(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_results(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_results(load_feed(spark, root))
+
+
+# -- jobs that write datasets ----------------------------------------------------------------
+
+def ingest_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or output_dir(spark, "raw")
+    check_separate(out, [root])
+    return jobs.ingest_refresh(load_feed(spark, root), out)
+
+
+def refresh_marts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or output_dir(spark, "marts")
+    check_separate(out, [root])
+    return jobs.refresh_marts(_tables(spark, root), out)
+
+
+def full_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or output_dir(spark, "refresh")
+    check_separate(out, [root])
+    return jobs.full_refresh(load_feed(spark, root), f"{out}/raw", f"{out}/processed")
+
+
+def publish_views(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or output_dir(spark, "views")
+    check_separate(out, [root])
+    return jobs.publish_views(_tables(spark, root), out)
+
+
+def export_raw_tables_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or output_dir(spark, "csv")
+    check_separate(out, [root])
+    return jobs.export_raw_tables_csv(_tables(spark, root), out)
