@@ -15,6 +15,7 @@ from paddock.plans import dashboard, ingest, jobs, marts, quality, records
 from paddock.session import output_dir
 from paddock.sources.files import check_separate
 from paddock.sources.tables import load_feed, load_tables
+from paddock.streaming import jobs as streams
 
 
 def _tables(spark: SparkSession, root: str):
@@ -313,3 +314,35 @@ def export_raw_tables_csv(spark: SparkSession, root: str, out: str | None = None
     out = out or output_dir(spark, "csv")
     check_separate(out, [root])
     return jobs.export_raw_tables_csv(_tables(spark, root), out)
+
+
+# -- incremental jobs, run until the landed files are consumed -------------------------------
+
+def _run(query) -> None:
+    query.awaitTermination()
+
+
+def stream_ingest_drivers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or output_dir(spark, "stream-drivers")
+    _run(streams.ingest_drivers_stream(spark, f"{root}/feed_documents.parquet", f"{out}/table", f"{out}/progress"))
+    return streams.ingested_drivers(spark, f"{out}/table")
+
+
+def stream_ingest_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or output_dir(spark, "stream-results")
+    _run(streams.ingest_results_stream(spark, f"{root}/feed_documents.parquet", f"{out}/table", f"{out}/progress"))
+    return streams.ingested_results(spark, f"{out}/table")
+
+
+def stream_driver_standings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or output_dir(spark, "stream-standings")
+    drivers = _tables(spark, root).drivers
+    _run(streams.driver_standings_stream(spark, f"{root}/race_results.parquet", drivers, f"{out}/table",
+                                         f"{out}/progress"))
+    return streams.driver_standings_table(spark, f"{out}/table")
+
+
+def feed_arrivals_daily(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or output_dir(spark, "stream-arrivals")
+    _run(streams.feed_arrivals_stream(spark, f"{root}/feed_documents.parquet", f"{out}/table", f"{out}/progress"))
+    return streams.feed_arrivals_table(spark, f"{out}/table")

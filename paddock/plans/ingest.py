@@ -34,10 +34,10 @@ def _elements(feed: DataFrame, entity: str, seasons) -> DataFrame:
     return docs.select("doc_id", "feed_id", "season", F.posexplode("items").alias("pos", "e"))
 
 
-def ingest_drivers(feed: DataFrame, seasons=DEFAULT_SEASONS) -> DataFrame:
-    """One row per driver id from the drivers documents; first occurrence wins."""
+def driver_candidates(feed: DataFrame, seasons=DEFAULT_SEASONS) -> DataFrame:
+    """Every driver element of the usable documents, with its (season, doc_id, pos) order."""
     e = F.col("e")
-    rows = _elements(feed, "drivers", seasons).select(
+    return _elements(feed, "drivers", seasons).select(
         *ORDER,
         e.driverId.alias("driver_id"),
         strict_int(e.permanentNumber, "permanentNumber").alias("number"),
@@ -46,43 +46,32 @@ def ingest_drivers(feed: DataFrame, seasons=DEFAULT_SEASONS) -> DataFrame:
         strict_date(e.dateOfBirth, "dateOfBirth").alias("dateOfBirth"),
         e.nationality.alias("nationality"),
     )
-    return keep_first(rows, ["driver_id"], ORDER).drop(*ORDER)
 
 
-def ingest_constructors(feed: DataFrame, seasons=DEFAULT_SEASONS) -> DataFrame:
-    """One row per team id from the constructors documents; first occurrence wins."""
+def constructor_candidates(feed: DataFrame, seasons=DEFAULT_SEASONS) -> DataFrame:
+    """Every constructor element of the usable documents, with its order."""
     e = F.col("e")
-    rows = _elements(feed, "constructors", seasons).select(
+    return _elements(feed, "constructors", seasons).select(
         *ORDER, e.constructorId.alias("constructor_id"), e.url.alias("url"), e.getField("name").alias("name"),
         e.nationality.alias("nationality"))
-    return keep_first(rows, ["constructor_id"], ORDER).drop(*ORDER)
 
 
-def ingest_races(feed: DataFrame, seasons=DEFAULT_SEASONS) -> DataFrame:
-    """One row per (feed, race id) from the race calendars; first occurrence wins.
-
-    Season, round, race name, date and circuit id are required.
-    """
+def race_candidates(feed: DataFrame, seasons=DEFAULT_SEASONS) -> DataFrame:
+    """Every race element of the usable calendars; season, round, name, date and circuit are required."""
     e = F.col("e")
     year = strict_int(require(e.season, "race without season"), "season")
     rnd = strict_int(require(e.getField("round"), "race without round"), "round")
-    rows = _elements(feed, "races", seasons).select(
+    return _elements(feed, "races", seasons).select(
         *ORDER, "feed_id",
         race_key(year, rnd).cast("int").alias("race_id"), year.alias("year"), rnd.alias("round"),
         require(e.Circuit.circuitId, "race without Circuit.circuitId").alias("circuit_id"),
         require(e.raceName, "race without raceName").alias("name"),
         strict_date(require(e.date, "race without date"), "date").alias("date"),
     )
-    return keep_first(rows, ["feed_id", "race_id"], ORDER).drop(*ORDER)
 
 
-def ingest_results(feed: DataFrame, seasons=DEFAULT_SEASONS) -> DataFrame:
-    """One row per (feed, result id) from the results documents; first occurrence wins.
-
-    ``result_id`` is '<season>_<round>_<position>' from the raw strings, so a
-    second entry given the same place loses to the first.  Every field but
-    ``number`` is required.
-    """
+def result_candidates(feed: DataFrame, seasons=DEFAULT_SEASONS) -> DataFrame:
+    """Every Races[].Results[] element of the usable results documents; all fields but number required."""
     races = _elements(feed, "results", seasons).select(
         "season", "doc_id", "feed_id", F.col("pos").alias("race_pos"), F.col("e").alias("r"))
     rows = races.select("season", "doc_id", "feed_id", "race_pos", "r",
@@ -95,7 +84,7 @@ def ingest_results(feed: DataFrame, seasons=DEFAULT_SEASONS) -> DataFrame:
     def need(field, name):
         return require(field, f"result without {name}")
 
-    table = rows.select(
+    return rows.select(
         "season", "doc_id", "race_pos", "result_pos", "feed_id",
         result_key(season_raw, round_raw, position_raw).alias("result_id"),
         race_key(strict_int(season_raw, "season"), strict_int(round_raw, "round")).cast("int").alias("race_id"),
@@ -110,8 +99,44 @@ def ingest_results(feed: DataFrame, seasons=DEFAULT_SEASONS) -> DataFrame:
         strict_int(need(x.laps, "laps"), "laps").alias("laps"),
         need(x.status, "status").alias("status"),
     )
-    order = ["season", "doc_id", "race_pos", "result_pos"]
-    return keep_first(table, ["feed_id", "result_id"], order).drop(*order)
+
+
+# key and keep-first order of each entity's table
+KEYS = {"drivers": ["driver_id"], "constructors": ["constructor_id"], "races": ["feed_id", "race_id"],
+        "results": ["feed_id", "result_id"]}
+ORDERS = {"drivers": ORDER, "constructors": ORDER, "races": ORDER,
+          "results": ["season", "doc_id", "race_pos", "result_pos"]}
+CANDIDATES = {"drivers": driver_candidates, "constructors": constructor_candidates,
+              "races": race_candidates, "results": result_candidates}
+
+
+def _ingest(entity: str, feed: DataFrame, seasons) -> DataFrame:
+    rows = CANDIDATES[entity](feed, seasons)
+    return keep_first(rows, KEYS[entity], ORDERS[entity]).drop(*ORDERS[entity])
+
+
+def ingest_drivers(feed: DataFrame, seasons=DEFAULT_SEASONS) -> DataFrame:
+    """One row per driver id from the drivers documents; first occurrence wins."""
+    return _ingest("drivers", feed, seasons)
+
+
+def ingest_constructors(feed: DataFrame, seasons=DEFAULT_SEASONS) -> DataFrame:
+    """One row per team id from the constructors documents; first occurrence wins."""
+    return _ingest("constructors", feed, seasons)
+
+
+def ingest_races(feed: DataFrame, seasons=DEFAULT_SEASONS) -> DataFrame:
+    """One row per (feed, race id) from the race calendars; first occurrence wins."""
+    return _ingest("races", feed, seasons)
+
+
+def ingest_results(feed: DataFrame, seasons=DEFAULT_SEASONS) -> DataFrame:
+    """One row per (feed, result id) from the results documents; first occurrence wins.
+
+    ``result_id`` is '<season>_<round>_<position>' from the raw strings, so a
+    second entry given the same place loses to the first.
+    """
+    return _ingest("results", feed, seasons)
 
 
 INGESTERS = {

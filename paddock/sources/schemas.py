@@ -65,7 +65,7 @@ FEED_DOCUMENTS = T.StructType(
         T.StructField("entity", T.StringType()),
         T.StructField("season", T.IntegerType()),
         T.StructField("page", T.IntegerType()),
-        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
         T.StructField("http_status", T.IntegerType()),
         T.StructField("body", T.StringType()),
     ]
