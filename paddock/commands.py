@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import dashboard, ingest, jobs, marts, quality, records
+from paddock.plans import dashboard, ingest, jobs, marts, models, quality, records
 from paddock.session import output_dir
 from paddock.sources.files import check_separate
 from paddock.sources.tables import load_feed, load_tables
@@ -240,6 +240,14 @@ def approx_finish_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return records.approx_finish_quantiles(_tables(spark, root))
 
 
+def dnf_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.dnf_risk_model(_tables(spark, root))
+
+
+def driver_rating_iterative(spark: SparkSession, root: str) -> DataFrame:
+    return models.driver_rating_iterative(_tables(spark, root))
+
+
 # -- data checks -----------------------------------------------------------------------------
 
 def validate_results(spark: SparkSession, root: str) -> DataFrame:
