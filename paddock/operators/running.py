@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _order_cols(order: Sequence[str | Column]) -> list[Column]:
@@ -45,16 +46,26 @@ def running_total(
             Window.unboundedPreceding, Window.currentRow)
         return df.withColumn(out, F.sum(value).over(w))
 
-    seg = df.groupBy(*keys, *segments).agg(F.sum(value).alias("_seg_sum"))
-    prior = Window.partitionBy(*keys).orderBy(*segments).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = seg.select(*keys, *segments, F.sum("_seg_sum").over(prior).alias("_offset"))
+    # Join keys that cannot be NULL (value plus a NULL flag), computed before
+    # the row window so the window's shuffle also serves the offset join.
+    proxies, names = [], []
+    for c in [*keys, *segments]:
+        dt = df.schema[c].dataType
+        filler = F.lit("") if isinstance(dt, T.StringType) else F.lit(0).cast(dt)
+        proxies += [F.coalesce(F.col(c), filler).alias(f"_v_{c}"), F.col(c).isNull().alias(f"_n_{c}")]
+        names += [f"_v_{c}", f"_n_{c}"]
+    keyed = df.select("*", *proxies)
+    key_names = names[: 2 * len(keys)]
 
-    inner = Window.partitionBy(*keys, *segments).orderBy(*_order_cols(within)).rowsBetween(
+    seg = keyed.groupBy(*names).agg(F.sum(value).alias("_seg_sum"))
+    seg_order = [x for c in segments for x in (F.col(f"_n_{c}").desc(), F.col(f"_v_{c}"))]
+    prior = Window.partitionBy(*key_names).orderBy(*seg_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = seg.select(*names, F.sum("_seg_sum").over(prior).alias("_offset"))
+
+    inner = Window.partitionBy(*names).orderBy(*_order_cols(within)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    rows = df.withColumn("_within", F.sum(value).over(inner)).alias("r")
-    offsets = offsets.alias("o")
-    cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"o.{c}")) for c in [*keys, *segments]]
-    joined = rows.join(offsets, on=cond, how="inner").select("r.*", "o._offset")
+    rows = keyed.withColumn("_within", F.sum(value).over(inner))
+    joined = rows.join(offsets, on=names, how="inner")
     total = F.when(F.col("_offset").isNull() & F.col("_within").isNull(), F.lit(None)).otherwise(
         F.coalesce(F.col("_offset"), F.lit(0.0)) + F.coalesce(F.col("_within"), F.lit(0.0)))
-    return joined.withColumn(out, total.cast("double")).drop("_offset", "_within")
+    return joined.select(*df.columns, total.cast("double").alias(out))
