@@ -443,17 +443,75 @@ def title_decider_round(master: DataFrame) -> DataFrame:
         "year", F.col("champion").alias("driver"), "decided_round", "rounds").orderBy("year")
 
 
-def season_points_matrix(master: DataFrame, year: int | None = None) -> DataFrame:
-    """Round-by-driver matrix of points, one column per driver name, gaps 0.
+TITLE_DECIDER_ROUND_SQL = _WITH_MASTER + _STANDINGS_CTE + _DENSE_SQL + """,
+champ AS (SELECT year, driver FROM standings WHERE rank = 1),
+lead AS (SELECT d.year, d.round,
+                max(d.total_points) FILTER (WHERE d.driver = c.driver) AS ct,
+                max(d.total_points) FILTER (WHERE d.driver <> c.driver) AS ot
+         FROM dense d JOIN champ c ON c.year = d.year GROUP BY d.year, d.round),
+flags AS (SELECT year, round, ot IS NULL OR ct > ot AS alone FROM lead)
+SELECT c.year, c.driver,
+       CAST((SELECT min(f.round) FROM flags f WHERE f.year = c.year AND f.alone
+               AND f.round > coalesce((SELECT max(g.round) FROM flags g WHERE g.year = c.year AND NOT g.alone), -1))
+            AS INTEGER) AS decided_round,
+       (SELECT count(*) FROM flags f WHERE f.year = c.year) AS rounds
+FROM champ c
+"""
+
+
+def _display_round_sql(expr: str, digits: int) -> str:
+    return f"CAST(round_even(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 18)), {digits}) AS DOUBLE)"
+
+
+DRIVER_HEADLINE_METRICS_SQL = _WITH_MASTER + f"""
+SELECT driver, count(*) AS entries, {_display_round_sql('sum(points)', 1)} AS total_points,
+       count(*) FILTER (WHERE position_order = 1) AS wins,
+       count(*) FILTER (WHERE position_order <= 3) AS podiums
+FROM master_table GROUP BY driver
+"""
+
+TEAM_HEADLINE_METRICS_SQL = _WITH_MASTER + f"""
+SELECT team, count(*) AS entries, {_display_round_sql('sum(points)', 0)} AS total_points,
+       count(*) FILTER (WHERE position_order = 1) AS wins,
+       {_display_round_sql(f'100.0 * count(*) FILTER (WHERE {_NOT_FINISHED_SQL}) / count(*)', 1)} AS dnf_rate
+FROM master_table GROUP BY team
+"""
+
+
+def season_points_matrix(master: DataFrame) -> DataFrame:
+    """Every season's round-by-driver points matrix, one row per cell.
+
+    One row per (year, round, driver) for each round of the season that has
+    results and each driver of that season: the points scored in that
+    round, 0 where the driver scored nothing or did not race.  This is the
+    dashboard's matrix in long form, which scales with the data; turn one
+    season into columns with ``season_points_matrix_wide``.
+    """
+    drivers = master.select("year", "driver").distinct()
+    grid = drivers.join(_season_rounds(master), "year", "inner").select(
+        "year", F.explode("rounds").alias("round"), "driver")
+    per_round = master.groupBy("year", "round", "driver").agg(F.sum("points").alias("_p"))
+    return grid.join(per_round, ["year", "round", "driver"], "left").select(
+        "year", "round", "driver", F.coalesce("_p", F.lit(0.0)).alias("points"))
+
+
+def season_points_matrix_wide(master: DataFrame, year: int) -> DataFrame:
+    """One season's matrix with one column per driver name, gaps filled with 0.
 
-    Rows are (year, round) with results; a driver's column holds the points
-    scored in that round, 0 where the driver scored nothing or did not race.
     The driver names become columns, so Spark first finds them with a
-    distinct query (capped by ``spark.sql.pivotMaxValues``); pass ``year``
-    to build one season's matrix as the dashboard page does.
+    distinct query over that season (at most ``spark.sql.pivotMaxValues``).
     """
-    scoped = _select(master, "year", year)
-    return pivot_wide(scoped.select("year", "round", "driver", "points"), ["year", "round"], "driver", "points")
+    scoped = _select(master, "year", year).select("round", "driver", "points")
+    return pivot_wide(scoped, ["round"], "driver", "points").orderBy("round")
+
+
+SEASON_POINTS_MATRIX_SQL = _WITH_MASTER + """
+SELECT r.year, r.round, d.driver, coalesce(p.points, 0.0) AS points
+FROM (SELECT DISTINCT year, driver FROM master_table) d
+JOIN (SELECT DISTINCT year, round FROM master_table) r ON r.year = d.year
+LEFT JOIN (SELECT year, round, driver, sum(points) AS points FROM master_table GROUP BY ALL) p
+  ON p.year = r.year AND p.round = r.round AND p.driver = d.driver
+"""
 
 
 def grid_finish_correlation(master: DataFrame) -> DataFrame:

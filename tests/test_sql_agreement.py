@@ -45,6 +45,10 @@ CASES = {
     "title_margin": (commands.title_margin, dashboard.TITLE_MARGIN_SQL),
     "title_trajectory": (commands.title_trajectory, dashboard.TITLE_TRAJECTORY_SQL),
     "round_by_round_standings": (commands.round_by_round_standings, dashboard.ROUND_BY_ROUND_STANDINGS_SQL),
+    "season_points_matrix": (commands.season_points_matrix, dashboard.SEASON_POINTS_MATRIX_SQL),
+    "title_decider_round": (commands.title_decider_round, dashboard.TITLE_DECIDER_ROUND_SQL),
+    "driver_headline_metrics": (commands.driver_headline_metrics, dashboard.DRIVER_HEADLINE_METRICS_SQL),
+    "team_headline_metrics": (commands.team_headline_metrics, dashboard.TEAM_HEADLINE_METRICS_SQL),
     "grid_finish_correlation": (commands.grid_finish_correlation, dashboard.GRID_FINISH_CORRELATION_SQL),
     "finish_from_grid_model": (commands.finish_from_grid_model, dashboard.FINISH_FROM_GRID_MODEL_SQL),
     "race_winners": (commands.race_winners, records.RACE_WINNERS_SQL),
