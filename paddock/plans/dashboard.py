@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from paddock.functions.columns import (
     count_if, driver_label, is_finished, percent, points_or_zero, round_half_even, team_label,
 )
+from paddock.operators.ranking import sorted_row_number
 from paddock.operators.shapes import binned_counts, pivot_wide, top_k_per_group
 from paddock.sources.tables import RacingTables
 
@@ -289,10 +290,28 @@ def season_standings(master: DataFrame, year: int | None = None) -> DataFrame:
     Places follow points, then driver name; tied points still get different
     places and wins never break ties.
     """
-    agg = _select(master, "year", year).groupBy("year", "driver").agg(
+    ranked = sorted_row_number(_season_points(master, year), ["year"], _standings_order(), "rank")
+    return ranked.select("year", "rank", "driver", "points", "wins")
+
+
+# Championship order: points, then driver name; wins never break ties.
+def _standings_order():
+    return [F.desc("points"), F.asc("driver")]
+
+
+def _season_points(master: DataFrame, year: int | None = None) -> DataFrame:
+    return _select(master, "year", year).groupBy("year", "driver").agg(
         F.sum("points").alias("points"), count_if(F.col("position_order") == 1).alias("wins"))
-    w = Window.partitionBy("year").orderBy(F.desc("points"), F.asc("driver"))
-    return agg.select("year", F.row_number().over(w).alias("rank"), "driver", "points", "wins")
+
+
+def season_leaders(master: DataFrame, k: int, year: int | None = None) -> DataFrame:
+    """The first ``k`` rows of every season's standings.
+
+    A grouped limit: each task keeps only its ``k`` best rows per season
+    before the shuffle, so this stays cheap however large a season is.
+    """
+    top = top_k_per_group(_season_points(master, year), ["year"], _standings_order(), k, rank_col="rank")
+    return top.select("year", F.col("rank").cast("int").alias("rank"), "driver", "points", "wins")
 
 
 _STANDINGS_CTE = """, standings AS (
@@ -308,8 +327,7 @@ SELECT year, rank, driver, points, wins FROM standings ORDER BY year, rank
 
 def season_champions(master: DataFrame) -> DataFrame:
     """The rank-1 driver of every season's standings."""
-    return (season_standings(master).where(F.col("rank") == 1)
-            .select("year", "driver", "points", "wins").orderBy("year"))
+    return season_leaders(master, 1).select("year", "driver", "points", "wins").orderBy("year")
 
 
 SEASON_CHAMPIONS_SQL = _WITH_MASTER + _STANDINGS_CTE + """
@@ -319,7 +337,7 @@ SELECT year, driver, points, wins FROM standings WHERE rank = 1 ORDER BY year
 
 def title_margin(master: DataFrame) -> DataFrame:
     """Champion's points margin over the runner-up in every season."""
-    top2 = season_standings(master).where(F.col("rank") <= 2)
+    top2 = season_leaders(master, 2)
     agg = top2.groupBy("year").agg(
         F.max(F.when(F.col("rank") == 1, F.col("driver"))).alias("champion"),
         F.max(F.when(F.col("rank") == 1, F.col("points"))).alias("champion_points"),
@@ -372,7 +390,7 @@ def title_trajectory(master: DataFrame, year: int | None = None, k: int = 5) ->
     filtered, so a leader who missed a round still has a row for it.
     """
     scoped = _select(master, "year", year)
-    top = season_standings(scoped).where(F.col("rank") <= k).select("year", "driver")
+    top = season_leaders(scoped, k).select("year", "driver")
     return _dense_totals(scoped, top).select("year", "round", "driver", "total_points")
 
 
@@ -399,11 +417,13 @@ def round_by_round_standings(master: DataFrame) -> DataFrame:
     Dense: each driver of a season has a row at each of its rounds; the rank
     orders by total points, then driver name.
     """
-    drivers = master.select("year", "driver").distinct()
-    dense = _dense_totals(master, drivers)
-    w = Window.partitionBy("year", "round").orderBy(F.desc("total_points"), F.asc("driver"))
-    return dense.select("year", "round", "driver", "total_points",
-                        F.row_number().over(w).alias("rank"))
+    dense = _dense_totals(master, master.select("year", "driver").distinct())
+    return sorted_row_number(dense.select("year", "round", "driver", "total_points"), ["year", "round"],
+                             _round_order(), "rank")
+
+
+def _round_order():
+    return [F.desc("total_points"), F.asc("driver")]
 
 
 ROUND_BY_ROUND_STANDINGS_SQL = _WITH_MASTER + _DENSE_SQL + """
@@ -419,12 +439,12 @@ def title_decider_round(master: DataFrame) -> DataFrame:
     NULL when the champion never led alone through the last round (a tie at
     the end, for instance).
     """
-    champions = season_standings(master).where(F.col("rank") == 1).select(
-        "year", F.col("driver").alias("champion"))
-    rounds = round_by_round_standings(master)
+    champions = season_leaders(master, 1).select("year", F.col("driver").alias("champion"))
+    dense = _dense_totals(master, master.select("year", "driver").distinct())
+    rounds = top_k_per_group(dense, ["year", "round"], _round_order(), 2, rank_col="rank")
     # Per (year, round): the champion leads alone when ranked first with a
     # total strictly above the second place (or nobody else is ranked).
-    top2 = rounds.where(F.col("rank") <= 2).groupBy("year", "round").agg(
+    top2 = rounds.groupBy("year", "round").agg(
         F.max(F.when(F.col("rank") == 1, F.col("driver"))).alias("leader"),
         F.max(F.when(F.col("rank") == 1, F.col("total_points"))).alias("first"),
         F.max(F.when(F.col("rank") == 2, F.col("total_points"))).alias("second"),

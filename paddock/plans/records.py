@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import count_if, is_classified, percent
+from paddock.operators.ranking import sorted_row_number
 from paddock.operators.running import running_total
 from paddock.sources.tables import RacingTables
 
@@ -175,8 +176,7 @@ def driver_season_summary(t: RacingTables) -> DataFrame:
         F.count(F.lit(1)).alias("entries"), F.sum("points").alias("points"),
         count_if(F.col("position") == 1).alias("wins"), count_if(F.col("position") <= 3).alias("podiums"),
         count_if(is_classified()).alias("classified"), F.avg("position").alias("avg_position"))
-    w = Window.partitionBy("year").orderBy(F.desc_nulls_last("points"), F.asc("driver_id"))
-    return agg.withColumn("season_rank", F.row_number().over(w))
+    return sorted_row_number(agg, ["year"], [F.desc_nulls_last("points"), F.asc("driver_id")], "season_rank")
 
 
 DRIVER_SEASON_SUMMARY_SQL = """

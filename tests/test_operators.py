@@ -90,6 +90,23 @@ def test_top_k_per_group_breaks_ties_by_order(spark):
     assert got == [("x", "a"), ("x", "b"), ("y", "z")]
 
 
+def test_sorted_row_number_matches_window_row_number(spark):
+    from pyspark.sql import Window
+
+    from paddock.operators.ranking import sorted_row_number
+
+    rnd = random.Random(5)
+    # one season holds most rows, so it spans several sorted partitions; ties on points are common
+    data = [(2020 if rnd.random() < 0.7 else rnd.choice([2019, 2021, None]), f"d{i:04d}",
+             rnd.choice([0.0, 0.0, 1.0, 2.5, None])) for i in range(3000)]
+    df = spark.createDataFrame(data, "year int, driver string, points double").repartition(7)
+    order = [F.desc_nulls_last("points"), F.asc("driver")]
+    got = {(r.year, r.driver): r.rank for r in sorted_row_number(df, ["year"], order, "rank").collect()}
+    w = Window.partitionBy("year").orderBy(*order)
+    expected = {(r.year, r.driver): r.rank for r in df.withColumn("rank", F.row_number().over(w)).collect()}
+    assert got == expected
+
+
 def test_pivot_then_unpivot_round_trip(spark):
     df = spark.createDataFrame([(1, "A", 3.0), (1, "B", 1.0), (2, "A", 2.0), (2, "A", 0.5)],
                                "round int, driver string, points double")
