@@ -101,7 +101,14 @@ def test_sorted_row_number_matches_window_row_number(spark):
              rnd.choice([0.0, 0.0, 1.0, 2.5, None])) for i in range(3000)]
     df = spark.createDataFrame(data, "year int, driver string, points double").repartition(7)
     order = [F.desc_nulls_last("points"), F.asc("driver")]
-    got = {(r.year, r.driver): r.rank for r in sorted_row_number(df, ["year"], order, "rank").collect()}
+    # keep the sort's partitions apart so numbering crosses partition borders
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = sorted_row_number(df, ["year"], order, "rank")
+        assert ranked.select(F.spark_partition_id()).distinct().count() > 1
+        got = {(r.year, r.driver): r.rank for r in ranked.collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     w = Window.partitionBy("year").orderBy(*order)
     expected = {(r.year, r.driver): r.rank for r in df.withColumn("rank", F.row_number().over(w)).collect()}
     assert got == expected
