@@ -9,7 +9,7 @@ type inference and every reader gets the same types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,20 +44,20 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, strict: bool
 def write_counted(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> int:
     """Write ``df`` to ``path``, replacing what was there, and return the rows written.
 
-    The count is observed on the write itself (no second pass over the data).
+    The rows are counted from what landed: Parquet answers from its file
+    footers, CSV from a scan of the written files.
     """
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite")
+    spark = df.sparkSession
+    writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "parquet":
         writer.parquet(path)
-    elif fmt == "csv":
+        return spark.read.parquet(path).count()
+    if fmt == "csv":
         writer.options(**CSV_WRITE).csv(path)
-    else:
-        raise ValueError(f"unknown format {fmt!r}")
-    return int(obs.get["rows"])
+        return read_csv(spark, path, df.schema).count()
+    raise ValueError(f"unknown format {fmt!r}")
 
 
 def check_separate(out: str, inputs: list[str]) -> None:
