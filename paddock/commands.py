@@ -72,6 +72,10 @@ def constructor_champions(spark: SparkSession, root: str) -> DataFrame:
     return marts.constructor_champions(_tables(spark, root))
 
 
+def constructor_points_progression_by_season(spark: SparkSession, root: str) -> DataFrame:
+    return marts.constructor_points_progression_by_season(_tables(spark, root))
+
+
 # -- dashboard views -------------------------------------------------------------------------
 
 def master_table(spark: SparkSession, root: str) -> DataFrame:
@@ -154,6 +158,10 @@ def title_trajectory(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.title_trajectory(_master(spark, root))
 
 
+def team_title_trajectory(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.team_title_trajectory(_master(spark, root))
+
+
 def round_by_round_standings(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.round_by_round_standings(_master(spark, root))
 

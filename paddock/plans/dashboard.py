@@ -367,22 +367,49 @@ def _season_rounds(master: DataFrame) -> DataFrame:
     return master.groupBy("year").agg(F.array_sort(F.collect_set("round")).alias("rounds"))
 
 
-def _dense_totals(master: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Running season points of ``drivers`` (year, driver) at every round of their season.
+def _dense_totals(master: DataFrame, drivers: DataFrame, who: str = "driver") -> DataFrame:
+    """Running season points of ``drivers`` (year, ``who``) at every round of their season.
 
     Each (year, driver) is expanded over the season's rounds, points per
     round are joined back (0 where the driver has none) and summed in round
-    order, so a missed round carries the previous total.
+    order, so a missed round carries the previous total.  ``who`` names the
+    label column, so teams work the same way.
     """
     grid = drivers.join(_season_rounds(master), "year", "inner").select(
-        "year", "driver", F.explode("rounds").alias("round"))
-    per_round = master.groupBy("year", "driver", "round").agg(F.sum("points").alias("_p"))
-    w = Window.partitionBy("year", "driver").orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
-    return (grid.join(per_round, ["year", "driver", "round"], "left")
+        "year", who, F.explode("rounds").alias("round"))
+    per_round = master.groupBy("year", who, "round").agg(F.sum("points").alias("_p"))
+    w = Window.partitionBy("year", who).orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
+    return (grid.join(per_round, ["year", who, "round"], "left")
             .withColumn("total_points", F.sum(F.coalesce("_p", F.lit(0.0))).over(w))
             .drop("_p"))
 
 
+def team_title_trajectory(master: DataFrame, year: int | None = None, k: int = 5) -> DataFrame:
+    """Running points in every round of a season for its final top ``k`` teams.
+
+    The constructors' counterpart of ``title_trajectory``: teams by display
+    name, ranked by season points then name, over the season's rounds.
+    """
+    scoped = _select(master, "year", year)
+    season = scoped.groupBy("year", "team").agg(F.sum("points").alias("points"))
+    top = top_k_per_group(season, ["year"], [F.desc("points"), F.asc("team")], k).select("year", "team")
+    return _dense_totals(scoped, top, "team").select("year", "round", "team", "total_points")
+
+
+TEAM_TITLE_TRAJECTORY_SQL = _WITH_MASTER + """,
+rounds AS (SELECT DISTINCT year, round FROM master_table),
+season AS (SELECT year, team, row_number() OVER (PARTITION BY year ORDER BY sum(points) DESC, team) AS rk
+           FROM master_table GROUP BY year, team),
+per_round AS (SELECT year, team, round, sum(points) AS p FROM master_table GROUP BY year, team, round)
+SELECT s.year, r.round, s.team,
+       sum(coalesce(p.p, 0.0)) OVER (PARTITION BY s.year, s.team ORDER BY r.round
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total_points
+FROM season s JOIN rounds r ON r.year = s.year
+LEFT JOIN per_round p ON p.year = s.year AND p.team = s.team AND p.round = r.round
+WHERE s.rk <= 5
+"""
+
+
 def title_trajectory(master: DataFrame, year: int | None = None, k: int = 5) -> DataFrame:
     """Running points at every round of a season for its final top ``k`` drivers.
 

@@ -14,7 +14,7 @@ is total.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import count_if, is_classified, percent
@@ -266,6 +266,36 @@ WHERE rn = 1
 ORDER BY year
 """
 
+def constructor_points_progression_by_season(t: RacingTables) -> DataFrame:
+    """Each known team's points per calendar race and running total within the season.
+
+    A team's cars are summed per race first (NULL when every value is NULL),
+    so the running window sees one row per team and race, ordered by round
+    and then race id.
+    """
+    races = t.races.select(*t.race_key, "year", "round", F.col("name").alias("race_name"))
+    per_race = (t.results.select(*t.race_key, "constructor_id", "points")
+                .join(races, list(t.race_key), "inner")
+                .groupBy("constructor_id", *t.race_key, "year", "round", "race_name")
+                .agg(F.sum("points").alias("race_points")))
+    w = Window.partitionBy("constructor_id", "year").orderBy("round", *t.race_key).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (per_race.withColumn("cumulative_points", F.sum("race_points").over(w))
+            .join(t.teams.select("constructor_id", "name"), "constructor_id", "inner")
+            .select("constructor_id", "name", "year", "round", *t.race_key, "race_name", "race_points",
+                    "cumulative_points"))
+
+
+CONSTRUCTOR_POINTS_PROGRESSION_BY_SEASON_SQL = """
+SELECT p.constructor_id, t.name, p.year, p.round, p.race_id, p.race_name, p.race_points,
+       sum(p.race_points) OVER (PARTITION BY p.constructor_id, p.year ORDER BY p.round, p.race_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_points
+FROM (SELECT r.constructor_id, c.year, c.round, c.race_id, c.name AS race_name, sum(r.points) AS race_points
+      FROM race_results r JOIN race_calendar c ON c.race_id = r.race_id
+      GROUP BY r.constructor_id, c.year, c.round, c.race_id, c.name) p
+JOIN team_roster t ON t.constructor_id = p.constructor_id
+"""
+
 # The seven datasets the processing job writes, in the order it writes them.
 MARTS = {
     "driver_standings": driver_standings,

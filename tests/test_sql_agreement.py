@@ -26,6 +26,9 @@ CASES = {
     "constructor_standings_by_season": (
         commands.constructor_standings_by_season, marts.CONSTRUCTOR_STANDINGS_BY_SEASON_SQL),
     "constructor_champions": (commands.constructor_champions, marts.CONSTRUCTOR_CHAMPIONS_SQL),
+    "constructor_points_progression_by_season": (
+        commands.constructor_points_progression_by_season, marts.CONSTRUCTOR_POINTS_PROGRESSION_BY_SEASON_SQL),
+    "team_title_trajectory": (commands.team_title_trajectory, dashboard.TEAM_TITLE_TRAJECTORY_SQL),
     "master_table": (commands.master_table, dashboard.MASTER_TABLE_SQL),
     "active_drivers": (commands.active_drivers, dashboard.ACTIVE_DRIVERS_SQL),
     "driver_career": (commands.driver_career, dashboard.DRIVER_CAREER_SQL),
