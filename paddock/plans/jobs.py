@@ -14,6 +14,8 @@ whole; no job writes where it reads.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from paddock.plans import dashboard
 from paddock.plans.ingest import INGESTERS
 from paddock.plans.marts import MARTS
 from paddock.sources.feed import DEFAULT_SEASONS, ENTITIES, document_counts
-from paddock.sources.files import read_csv, write_counted
+from paddock.sources.files import read_csv, write_counted, write_many
 from paddock.sources.tables import SCHEMAS, RacingTables, load_tables
 
 # file name of each entity's raw table
@@ -39,7 +41,8 @@ def refresh_marts(t: RacingTables, out_dir: str) -> DataFrame:
     source files without caching the fact table.
     """
     spark = t.results.sparkSession
-    written = [(name, write_counted(build(t), f"{out_dir}/{name}.parquet")) for name, build in MARTS.items()]
+    written = write_many([(name, build(t), f"{out_dir}/{name}.parquet", "parquet", None)
+                          for name, build in MARTS.items()])
     return _report(spark, written, "mart string, rows bigint")
 
 
@@ -53,18 +56,12 @@ def ingest_refresh(feed: DataFrame, out_dir: str, seasons=DEFAULT_SEASONS) -> Da
     """
     spark = feed.sparkSession
     counts = {r["entity"]: (r["documents"], r["skipped"]) for r in document_counts(feed, seasons).collect()}
-    built = {}
-    for entity in ENTITIES:
-        documents, skipped = counts.get(entity, (0, 0))
-        if documents - skipped > 0:
-            built[entity] = INGESTERS[entity](feed, seasons).checkpoint(eager=True)
-    rows = []
-    for entity in ENTITIES:
-        documents, skipped = counts.get(entity, (0, 0))
-        saved = 0
-        if entity in built:
-            saved = write_counted(built[entity], f"{out_dir}/{RAW_NAMES[entity]}", fmt="csv")
-        rows.append((entity, documents, skipped, saved))
+    usable = [e for e in ENTITIES if counts.get(e, (0, 0))[0] - counts.get(e, (0, 0))[1] > 0]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        futures = {e: pool.submit(lambda e=e: INGESTERS[e](feed, seasons).checkpoint(eager=True)) for e in usable}
+        built = {e: f.result() for e, f in futures.items()}
+    saved = dict(write_many([(e, built[e], f"{out_dir}/{RAW_NAMES[e]}", "csv", None) for e in usable]))
+    rows = [(e, *counts.get(e, (0, 0)), saved.get(e, 0)) for e in ENTITIES]
     return _report(spark, rows, "entity string, documents bigint, skipped bigint, rows bigint")
 
 
@@ -93,8 +90,8 @@ def publish_views(t: RacingTables, out_dir: str) -> DataFrame:
     master_path = f"{out_dir}/master_table"
     written = [("master_table", write_counted(dashboard.master_table(t), master_path, partition_by=["year"]))]
     master = spark.read.parquet(master_path)
-    for name, view in dashboard.VIEWS.items():
-        written.append((name, write_counted(view(master), f"{out_dir}/{name}")))
+    written += write_many([(name, view(master), f"{out_dir}/{name}", "parquet", None)
+                           for name, view in dashboard.VIEWS.items()])
     return _report(spark, written, "dataset string, rows bigint")
 
 

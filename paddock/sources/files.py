@@ -60,6 +60,21 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     raise ValueError(f"unknown format {fmt!r}")
 
 
+def write_many(items: list[tuple[str, DataFrame, str, str, list[str] | None]],
+               parallel: int = 4) -> list[tuple[str, int]]:
+    """Write several independent datasets at once: (name, df, path, fmt, partition_by) each.
+
+    Spark runs jobs submitted from different threads side by side, so small
+    datasets no longer wait for each other to fill the cluster.  Returns
+    (name, rows written) in the order given; any failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [(name, pool.submit(write_counted, df, path, fmt, part)) for name, df, path, fmt, part in items]
+        return [(name, fut.result()) for name, fut in futures]
+
+
 def check_separate(out: str, inputs: list[str]) -> None:
     """Refuse to write where the same run reads."""
     norm = out.rstrip("/") + "/"
