@@ -67,10 +67,16 @@ def pivot_wide(
     grouped = df.groupBy(*index)
     pivoted = grouped.pivot(column, values) if values is not None else grouped.pivot(column)
     wide = pivoted.agg(F.sum(value))
-    return wide.na.fill(0.0, subset=[c for c in wide.columns if c not in index])
+    return wide.select(*[F.col(_quoted(c)) if c in index else F.coalesce(F.col(_quoted(c)), F.lit(0.0)).alias(c)
+                         for c in wide.columns])
 
 
 def unpivot_long(df: DataFrame, index: Sequence[str], var: str, value: str) -> DataFrame:
     """Matrix back to one row per (index, column)."""
-    cols = [c for c in df.columns if c not in index]
-    return df.unpivot(list(index), cols, var, value)
+    cols = [F.col(_quoted(c)) for c in df.columns if c not in index]
+    return df.unpivot([F.col(_quoted(c)) for c in index], cols, var, value)
+
+
+def _quoted(name: str) -> str:
+    """A column reference that takes any name literally (dots, commas, quotes)."""
+    return "`" + name.replace("`", "``") + "`"
