@@ -73,8 +73,15 @@ def percent(part: str | Column, whole: str | Column) -> Column:
     return F.try_divide(col_of(part).cast("double"), col_of(whole).cast("double")) * 100.0
 
 
+def coerce_numeric(value: str | Column) -> Column:
+    """To double; text that is not a number and NaN both become NULL."""
+    as_double = col_of(value).try_cast("double")
+    return F.nanvl(as_double, F.lit(None).cast("double"))
+
+
 def points_or_zero(points: str | Column = "points") -> Column:
-    return F.coalesce(col_of(points), F.lit(0.0))
+    """The dashboard's points: a number, with NULL, NaN and junk counted as 0."""
+    return F.coalesce(coerce_numeric(points), F.lit(0.0))
 
 
 def round_half_even(value: str | Column, digits: int) -> Column:

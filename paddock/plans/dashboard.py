@@ -55,7 +55,8 @@ def master_table(t: RacingTables) -> DataFrame:
 
 MASTER_TABLE_SQL = """
 SELECT r.result_id, r.race_id, r.driver_id, r.constructor_id, r.number, r.grid, r.position,
-       r.position_text, r.position_order, coalesce(r.points, 0.0) AS points, r.laps, r.status,
+       r.position_text, r.position_order,
+       coalesce(CASE WHEN isnan(r.points) THEN NULL ELSE r.points END, 0.0) AS points, r.laps, r.status,
        c.name AS race_name, c.date AS race_date, c.year, c.round, d.forename, d.surname,
        coalesce(d.forename || ' ' || d.surname, 'Unknown Driver') AS driver,
        coalesce(t.name, 'Unknown Team') AS team

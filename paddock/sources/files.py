@@ -48,6 +48,10 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     footers, CSV from a scan of the written files.
     """
     spark = df.sparkSession
+    if partition_by:
+        # Cluster rows by the partition columns, letting adaptive execution split
+        # a hot value over several tasks and merge small ones: few files per folder.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

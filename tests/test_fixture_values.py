@@ -151,6 +151,17 @@ def test_title_decider_round_tie_gives_null(master):
     assert rows[2021] == ("Ada Alder", None, 2)
 
 
+def test_dashboard_counts_nan_points_as_zero(spark, t):
+    from paddock.sources.tables import RacingTables
+
+    extra = spark.createDataFrame([("2020_2_3", 202002, "cy", "blue", 3, 4, 3, "3", 3, float("nan"), 25, "Finished")],
+                                  t.results.schema)
+    with_nan = RacingTables(results=t.results.unionByName(extra), races=t.races, drivers=t.drivers, teams=t.teams)
+    career = {r.driver: (r.entries, r.total_points) for r in
+              dashboard.driver_career(dashboard.master_table(with_nan)).collect()}
+    assert career["Cy Cédar"] == (3, 18.0)
+
+
 def test_headline_metrics_round_half_even(spark):
     from paddock.functions.columns import round_half_even
 
