@@ -350,8 +350,13 @@ def approx_distinct_drivers_per_season(t: RacingTables, rsd: float = 0.01) -> Da
         F.count(F.lit(1)).alias("entries"), F.approx_count_distinct("driver_id", rsd).alias("drivers"))
 
 
-def approx_finish_quantiles(t: RacingTables, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of each driver's finishing places."""
+def approx_finish_quantiles(t: RacingTables, accuracy: int = 1000) -> DataFrame:
+    """Approximate median and 90th percentile of each driver's finishing places.
+
+    A per-driver quantile sketch whose rank error is at most entries /
+    ``accuracy``: 0.1% of a driver's entries by default, well inside one
+    percentile, with a sketch small enough to keep per driver.
+    """
     q = F.percentile_approx("position", [0.5, 0.9], accuracy)
     return (t.results.where(F.col("position").isNotNull()).groupBy("driver_id")
             .agg(F.count(F.lit(1)).alias("entries"), q.alias("_q"))
