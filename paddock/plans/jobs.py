@@ -156,9 +156,21 @@ UNION ALL SELECT 'race_calendar', count(*), 0 FROM race_calendar
 UNION ALL SELECT 'driver_roster', count(*), 0 FROM driver_roster
 UNION ALL SELECT 'team_roster', count(*), 0 FROM team_roster
 """
+    # The full refresh: marts over the loaded tables, whose race keys include the feed.
+    loaded = {"drivers": "driver_roster", "constructors": "team_roster", "races": "race_calendar",
+              "results": "race_results"}
+    with_loaded = "WITH " + ",\n".join(f"{table} AS ({ingest_sql[e].strip()})" for e, table in loaded.items())
+    refresh_parts = {e: f"SELECT * FROM {table}" for e, table in loaded.items()}
+    refresh_parts.update(mart_sql)
+    refresh_parts["driver_points_progression"] = """
+SELECT r.driver_id FROM race_results r
+JOIN race_calendar c ON c.feed_id = r.feed_id AND c.race_id = r.race_id
+JOIN driver_roster d ON d.driver_id = r.driver_id"""
+    full_refresh_sql = with_loaded + "\n" + _counts_sql("dataset", refresh_parts)
     return {
         "ingest_refresh": ingest_refresh_sql,
         "refresh_marts": _counts_sql("mart", mart_sql),
+        "full_refresh": full_refresh_sql,
         "publish_views": _counts_sql("dataset", view_sql),
         "export_raw_tables_csv": export_sql,
     }
@@ -167,5 +179,6 @@ UNION ALL SELECT 'team_roster', count(*), 0 FROM team_roster
 _SQL = _build_sql()
 INGEST_REFRESH_SQL = _SQL["ingest_refresh"]
 REFRESH_MARTS_SQL = _SQL["refresh_marts"]
+FULL_REFRESH_SQL = _SQL["full_refresh"]
 PUBLISH_VIEWS_SQL = _SQL["publish_views"]
 EXPORT_RAW_TABLES_CSV_SQL = _SQL["export_raw_tables_csv"]

@@ -9,7 +9,8 @@ from __future__ import annotations
 import pytest
 
 from paddock import commands
-from paddock.plans import dashboard, ingest, marts, quality, records
+from paddock.plans import dashboard, ingest, jobs, marts, quality, records
+from paddock.streaming import jobs as streams
 from tests.conftest import duck_rows, rows_of
 
 CASES = {
@@ -78,6 +79,15 @@ CASES = {
     "ingest_constructors": (commands.ingest_constructors, ingest.INGEST_CONSTRUCTORS_SQL),
     "ingest_races": (commands.ingest_races, ingest.INGEST_RACES_SQL),
     "ingest_results": (commands.ingest_results, ingest.INGEST_RESULTS_SQL),
+    "ingest_refresh": (commands.ingest_refresh, jobs.INGEST_REFRESH_SQL),
+    "refresh_marts": (commands.refresh_marts, jobs.REFRESH_MARTS_SQL),
+    "full_refresh": (commands.full_refresh, jobs.FULL_REFRESH_SQL),
+    "publish_views": (commands.publish_views, jobs.PUBLISH_VIEWS_SQL),
+    "export_raw_tables_csv": (commands.export_raw_tables_csv, jobs.EXPORT_RAW_TABLES_CSV_SQL),
+    "stream_ingest_drivers": (commands.stream_ingest_drivers, ingest.INGEST_DRIVERS_SQL),
+    "stream_ingest_results": (commands.stream_ingest_results, ingest.INGEST_RESULTS_SQL),
+    "stream_driver_standings": (commands.stream_driver_standings, marts.DRIVER_STANDINGS_SQL),
+    "feed_arrivals_daily": (commands.feed_arrivals_daily, streams.FEED_ARRIVALS_DAILY_SQL),
 }
 
 
