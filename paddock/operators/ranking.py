@@ -20,18 +20,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.session import checkpoint_dir
+from paddock.session import materialize
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
 def sorted_row_number(df: DataFrame, group: Sequence[str], order: Sequence[Column], out: str) -> DataFrame:
     """Add ``out`` = 1, 2, ... within each ``group`` under ``order`` (a total order)."""
-    spark = df.sparkSession
-    checkpoint_dir(spark)
     group = list(group)
     ordered = df.orderBy(*[F.asc_nulls_first(g) for g in group], *order)
-    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = materialize(ordered.withColumn("_mid", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("_part", F.shiftright("_mid", _INDEX_BITS)).withColumn(
         "_idx", F.col("_mid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1)))
     stats = tagged.groupBy("_part", *group).agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n"))

@@ -359,26 +359,42 @@ FROM standings WHERE rank <= 2 GROUP BY year ORDER BY year
 """
 
 
-def _season_rounds(master: DataFrame) -> DataFrame:
+def _round_points(master: DataFrame, who: str = "driver") -> DataFrame:
+    """Points per (year, ``who``, round) with results: the input of every dense grid.
+
+    The grids, their members and their rounds all derive from this one
+    aggregate, so the master table is read once per view.
+    """
+    return master.groupBy("year", who, "round").agg(F.sum("points").alias("_p"))
+
+
+def _season_rounds(per_round: DataFrame) -> DataFrame:
     """One row per season with the sorted array of its rounds that have results.
 
     A season has a bounded number of rounds, so this table is tiny: one row
     per season.
     """
-    return master.groupBy("year").agg(F.array_sort(F.collect_set("round")).alias("rounds"))
+    return per_round.groupBy("year").agg(F.array_sort(F.collect_set("round")).alias("rounds"))
+
+
+def _top_by_points(per_round: DataFrame, k: int, who: str = "driver") -> DataFrame:
+    """The ``k`` best (year, ``who``) of each season by points, then name."""
+    season = per_round.groupBy("year", who).agg(F.sum("_p").alias("points"))
+    return top_k_per_group(season, ["year"], [F.desc("points"), F.asc(who)], k).select("year", who)
 
 
-def _dense_totals(master: DataFrame, drivers: DataFrame, who: str = "driver") -> DataFrame:
-    """Running season points of ``drivers`` (year, ``who``) at every round of their season.
+def _dense_totals(per_round: DataFrame, members: DataFrame | None = None, who: str = "driver") -> DataFrame:
+    """Running season points of ``members`` (year, ``who``) at every round of their season.
 
-    Each (year, driver) is expanded over the season's rounds, points per
-    round are joined back (0 where the driver has none) and summed in round
-    order, so a missed round carries the previous total.  ``who`` names the
-    label column, so teams work the same way.
+    Each member is expanded over the season's rounds, points per round are
+    joined back (0 where it has none) and summed in round order, so a missed
+    round carries the previous total.  Without ``members``, every (year,
+    ``who``) with points rows is expanded.
     """
-    grid = drivers.join(_season_rounds(master), "year", "inner").select(
+    if members is None:
+        members = per_round.select("year", who).distinct()
+    grid = members.join(_season_rounds(per_round), "year", "inner").select(
         "year", who, F.explode("rounds").alias("round"))
-    per_round = master.groupBy("year", who, "round").agg(F.sum("points").alias("_p"))
     w = Window.partitionBy("year", who).orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
     return (grid.join(per_round, ["year", who, "round"], "left")
             .withColumn("total_points", F.sum(F.coalesce("_p", F.lit(0.0))).over(w))
@@ -391,10 +407,9 @@ def team_title_trajectory(master: DataFrame, year: int | None = None, k: int = 5
     The constructors' counterpart of ``title_trajectory``: teams by display
     name, ranked by season points then name, over the season's rounds.
     """
-    scoped = _select(master, "year", year)
-    season = scoped.groupBy("year", "team").agg(F.sum("points").alias("points"))
-    top = top_k_per_group(season, ["year"], [F.desc("points"), F.asc("team")], k).select("year", "team")
-    return _dense_totals(scoped, top, "team").select("year", "round", "team", "total_points")
+    per_round = _round_points(_select(master, "year", year), "team")
+    top = _top_by_points(per_round, k, "team")
+    return _dense_totals(per_round, top, "team").select("year", "round", "team", "total_points")
 
 
 TEAM_TITLE_TRAJECTORY_SQL = _WITH_MASTER + """,
@@ -417,9 +432,9 @@ def title_trajectory(master: DataFrame, year: int | None = None, k: int = 5) ->
     The rounds are those of the whole season, taken before the drivers are
     filtered, so a leader who missed a round still has a row for it.
     """
-    scoped = _select(master, "year", year)
-    top = season_leaders(scoped, k).select("year", "driver")
-    return _dense_totals(scoped, top).select("year", "round", "driver", "total_points")
+    per_round = _round_points(_select(master, "year", year))
+    top = _top_by_points(per_round, k)
+    return _dense_totals(per_round, top).select("year", "round", "driver", "total_points")
 
 
 _DENSE_SQL = """, rounds AS (SELECT DISTINCT year, round FROM master_table),
@@ -445,7 +460,7 @@ def round_by_round_standings(master: DataFrame) -> DataFrame:
     Dense: each driver of a season has a row at each of its rounds; the rank
     orders by total points, then driver name.
     """
-    dense = _dense_totals(master, master.select("year", "driver").distinct())
+    dense = _dense_totals(_round_points(master))
     return sorted_row_number(dense.select("year", "round", "driver", "total_points"), ["year", "round"],
                              _round_order(), "rank")
 
@@ -467,8 +482,9 @@ def title_decider_round(master: DataFrame) -> DataFrame:
     NULL when the champion never led alone through the last round (a tie at
     the end, for instance).
     """
-    champions = season_leaders(master, 1).select("year", F.col("driver").alias("champion"))
-    dense = _dense_totals(master, master.select("year", "driver").distinct())
+    per_round = _round_points(master)
+    champions = _top_by_points(per_round, 1).withColumnRenamed("driver", "champion")
+    dense = _dense_totals(per_round)
     rounds = top_k_per_group(dense, ["year", "round"], _round_order(), 2, rank_col="rank")
     # Per (year, round): the champion leads alone when ranked first with a
     # total strictly above the second place (or nobody else is ranked).
@@ -535,10 +551,10 @@ def season_points_matrix(master: DataFrame) -> DataFrame:
     dashboard's matrix in long form, which scales with the data; turn one
     season into columns with ``season_points_matrix_wide``.
     """
-    drivers = master.select("year", "driver").distinct()
-    grid = drivers.join(_season_rounds(master), "year", "inner").select(
+    per_round = _round_points(master)
+    drivers = per_round.select("year", "driver").distinct()
+    grid = drivers.join(_season_rounds(per_round), "year", "inner").select(
         "year", F.explode("rounds").alias("round"), "driver")
-    per_round = master.groupBy("year", "round", "driver").agg(F.sum("points").alias("_p"))
     return grid.join(per_round, ["year", "round", "driver"], "left").select(
         "year", "round", "driver", F.coalesce("_p", F.lit(0.0)).alias("points"))
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from paddock.plans import dashboard
 from paddock.plans.ingest import INGESTERS
 from paddock.plans.marts import MARTS
+from paddock.session import materialize
 from paddock.sources.feed import DEFAULT_SEASONS, ENTITIES, document_counts
 from paddock.sources.files import read_csv, write_counted, write_many
 from paddock.sources.tables import SCHEMAS, RacingTables, load_tables
@@ -58,7 +59,7 @@ def ingest_refresh(feed: DataFrame, out_dir: str, seasons=DEFAULT_SEASONS) -> Da
     counts = {r["entity"]: (r["documents"], r["skipped"]) for r in document_counts(feed, seasons).collect()}
     usable = [e for e in ENTITIES if counts.get(e, (0, 0))[0] - counts.get(e, (0, 0))[1] > 0]
     with ThreadPoolExecutor(max_workers=4) as pool:
-        futures = {e: pool.submit(lambda e=e: INGESTERS[e](feed, seasons).checkpoint(eager=True)) for e in usable}
+        futures = {e: pool.submit(lambda e=e: materialize(INGESTERS[e](feed, seasons))) for e in usable}
         built = {e: f.result() for e, f in futures.items()}
     saved = dict(write_many([(e, built[e], f"{out_dir}/{RAW_NAMES[e]}", "csv", None) for e in usable]))
     rows = [(e, *counts.get(e, (0, 0)), saved.get(e, 0)) for e in ENTITIES]

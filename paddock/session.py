@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "spark.paddock.output.dir"
 
@@ -58,6 +59,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder, cutting its lineage.
+
+    The rows are cached while the checkpoint is written, so the plan runs
+    once instead of once for the action and again for the checkpoint files.
+    A lost executor then costs a re-read, never a recomputation.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def output_dir(spark: SparkSession, job: str) -> str:
     """Where a job writes when the caller gave no folder: a new folder per run.
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.keep_first import keep_first
-from paddock.session import checkpoint_dir
+from paddock.session import checkpoint_dir, materialize
 
 BUCKET = "bucket"
 
@@ -67,6 +67,6 @@ def upsert(
     merged = keep_first(new, keys, rank)
     if order is None:
         merged = merged.drop("_src")
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
