@@ -89,8 +89,8 @@ def driver_points_progression(t: RacingTables, by_season: bool = False) -> DataF
     """Each known driver's running points after every result of a known race.
 
     All-time form: ordered by round, then year, then result id, then points
-    (NULL first) -- rounds of different years interleave, as in the original
-    job.  ``by_season=True`` restarts the total every year and adds ``year``.
+    (NULL first) -- round 1 of every year comes before round 2 of any year,
+    which is the summary dataset's long-standing order.  ``by_season=True`` restarts the total every year and adds ``year``.
     The running sum is segmented by (round, year) so that one prolific driver
     does not land in a single task.
     """
@@ -134,8 +134,9 @@ JOIN driver_roster d ON d.driver_id = p.driver_id
 def driver_consistency(t: RacingTables) -> DataFrame:
     """Mean place and its sample standard deviation per known driver, steadiest first.
 
-    The deviation keeps the original job's column name ``position_variance``;
-    it is NULL for a single placed entry, and NULLs sort first.
+    The deviation is published under the established column name
+    ``position_variance``; it is NULL for a single placed entry, and NULLs
+    sort first.
     """
     agg = t.results.where(F.col("position").isNotNull()).groupBy("driver_id").agg(
         F.avg("position").alias("avg_position"), F.stddev_samp("position").alias("position_variance"))

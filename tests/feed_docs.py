@@ -12,7 +12,7 @@ from paddock.sources import schemas
 
 
 def drivers_doc(season: int, drivers: list[dict]) -> str:
-    return json.dumps({"MRData": {"series": "f1", "DriverTable": {"season": str(season), "Drivers": drivers}}})
+    return json.dumps({"MRData": {"series": "s1", "DriverTable": {"season": str(season), "Drivers": drivers}}})
 
 
 def constructors_doc(season: int, teams: list[dict]) -> str:
