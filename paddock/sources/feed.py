@@ -55,6 +55,31 @@ def entity_documents(feed: DataFrame, entity: str, seasons: tuple[int, int] | No
             .select("doc_id", "feed_id", "season", entity_array(entity).alias("items")))
 
 
+def read_landed_files(spark, root: str, feed_id: int = 0) -> DataFrame:
+    """Documents landed as one JSON file each, as ``<root>/<entity>/season=<year>/<name>.json``.
+
+    Returns the feed-document shape, so every loader takes either source.
+    Each file is one document (``wholetext``); its modification time is its
+    fetch time, and ``doc_id`` (microseconds of that time) orders later
+    fetches after earlier ones.
+    """
+    from pyspark.sql import functions as F
+
+    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
+             .option("pathGlobFilter", "*.json").text(root))
+    path, mtime = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    return files.select(
+        F.unix_micros(mtime).alias("doc_id"),
+        F.lit(feed_id).cast("long").alias("feed_id"),
+        F.regexp_extract(path, r"/([^/]+)/season=[0-9]+/[^/]+$", 1).alias("entity"),
+        F.regexp_extract(path, r"/season=([0-9]+)/", 1).cast("int").alias("season"),
+        F.lit(1).alias("page"),
+        F.to_timestamp_ntz(F.date_format(mtime, "yyyy-MM-dd HH:mm:ss.SSSSSS")).alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.col("value").alias("body"),
+    )
+
+
 def document_counts(feed: DataFrame, seasons: tuple[int, int] | None = DEFAULT_SEASONS) -> DataFrame:
     """Per entity in the season range: documents read and documents skipped as unusable."""
     return (feed.where(in_seasons(seasons)).withColumn("_usable", usable_flag())
