@@ -39,7 +39,7 @@ def validate_results(t: RacingTables) -> DataFrame:
     checks = [simple.unpivot([], simple.columns, "check", "violations")]
 
     def orphans(name: str, dim: DataFrame, on: list[str]) -> DataFrame:
-        return r.join(dim.select(*on).distinct(), on, "left_anti").agg(
+        return r.join(dim.select(*on), on, "left_anti").agg(
             F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check"), "violations")
 
     checks.append(orphans("unknown_driver", t.drivers, ["driver_id"]))
