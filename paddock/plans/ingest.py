@@ -30,7 +30,13 @@ ORDER = ["season", "doc_id", "pos"]
 
 
 def _elements(feed: DataFrame, entity: str, seasons) -> DataFrame:
-    docs = entity_documents(feed, entity, seasons)
+    """The entity's array elements with their position, from raw or already parsed documents."""
+    parsed_col = f"{entity}_items"
+    if parsed_col in feed.columns:
+        docs = feed.where(F.col("entity") == entity).select("doc_id", "feed_id", "season",
+                                                            F.col(parsed_col).alias("items"))
+    else:
+        docs = entity_documents(feed, entity, seasons)
     return docs.select("doc_id", "feed_id", "season", F.posexplode("items").alias("pos", "e"))
 
 

@@ -23,7 +23,7 @@ from paddock.plans import dashboard
 from paddock.plans.ingest import INGESTERS
 from paddock.plans.marts import MARTS
 from paddock.session import materialize
-from paddock.sources.feed import DEFAULT_SEASONS, ENTITIES, document_counts
+from paddock.sources.feed import DEFAULT_SEASONS, ENTITIES, parse_documents, parsed_counts
 from paddock.sources.files import read_csv, write_counted, write_many
 from paddock.sources.tables import SCHEMAS, RacingTables, load_tables
 
@@ -50,16 +50,19 @@ def refresh_marts(t: RacingTables, out_dir: str) -> DataFrame:
 def ingest_refresh(feed: DataFrame, out_dir: str, seasons=DEFAULT_SEASONS) -> DataFrame:
     """Load the landed documents into the four raw tables under ``out_dir``.
 
-    All four tables are built and materialised (checkpointed to the shared
-    checkpoint folder, which also runs every required-field check) before
-    any is written, so a bad document fails the job with nothing written.
-    An entity without a usable document keeps its previous table.
+    The bodies are read and parsed once; the counts and all four tables come
+    from the parsed documents.  All four tables are built and materialised
+    (checkpointed to the shared checkpoint folder, which also runs every
+    required-field check) before any is written, so a bad document fails the
+    job with nothing written.  An entity without a usable document keeps its
+    previous table.
     """
     spark = feed.sparkSession
-    counts = {r["entity"]: (r["documents"], r["skipped"]) for r in document_counts(feed, seasons).collect()}
+    parsed = materialize(parse_documents(feed, seasons))
+    counts = {r["entity"]: (r["documents"], r["skipped"]) for r in parsed_counts(parsed).collect()}
     usable = [e for e in ENTITIES if counts.get(e, (0, 0))[0] - counts.get(e, (0, 0))[1] > 0]
     with ThreadPoolExecutor(max_workers=4) as pool:
-        futures = {e: pool.submit(lambda e=e: materialize(INGESTERS[e](feed, seasons))) for e in usable}
+        futures = {e: pool.submit(lambda e=e: materialize(INGESTERS[e](parsed, seasons))) for e in usable}
         built = {e: f.result() for e, f in futures.items()}
     saved = dict(write_many([(e, built[e], f"{out_dir}/{RAW_NAMES[e]}", "csv", None) for e in usable]))
     rows = [(e, *counts.get(e, (0, 0)), saved.get(e, 0)) for e in ENTITIES]

@@ -80,6 +80,27 @@ def read_landed_files(spark, root: str, feed_id: int = 0) -> DataFrame:
     )
 
 
+def parse_documents(feed: DataFrame, seasons: tuple[int, int] | None = DEFAULT_SEASONS) -> DataFrame:
+    """One pass over the bodies: each document with its entity's parsed array.
+
+    Column ``<entity>_items`` holds the array for documents of that entity
+    (NULL when unusable) and NULL for the others.  Only the declared fields
+    survive the parse, so the result is much smaller than the bodies, and
+    a loading job that needs every entity reads the bodies once.
+    """
+    items = [F.when(F.col("entity") == e, entity_array(e)).alias(f"{e}_items") for e in ENTITIES]
+    return feed.where(in_seasons(seasons)).select("doc_id", "feed_id", "entity", "season", *items)
+
+
+def parsed_counts(parsed: DataFrame) -> DataFrame:
+    """Per entity: documents and unusable documents among parsed documents."""
+    usable = F.lit(False)
+    for e in ENTITIES:
+        usable = usable | F.col(f"{e}_items").isNotNull()
+    return parsed.groupBy("entity").agg(F.count(F.lit(1)).alias("documents"),
+                                        F.count(F.when(~usable, 1)).alias("skipped"))
+
+
 def document_counts(feed: DataFrame, seasons: tuple[int, int] | None = DEFAULT_SEASONS) -> DataFrame:
     """Per entity in the season range: documents read and documents skipped as unusable."""
     return (feed.where(in_seasons(seasons)).withColumn("_usable", usable_flag())
