@@ -78,7 +78,7 @@ def full_refresh(feed: DataFrame, raw_dir: str, mart_dir: str, seasons=DEFAULT_S
     """
     spark = feed.sparkSession
     loaded = ingest_refresh(feed, raw_dir, seasons).collect()
-    tables = load_tables(spark, raw_dir, fmt="csv", ingested=True)
+    tables = load_tables(spark, raw_dir, fmt="csv", ingested=True, missing_as_empty=True)
     marts = refresh_marts(tables, mart_dir).collect()
     rows = [(r["entity"], r["rows"]) for r in loaded] + [(r["mart"], r["rows"]) for r in marts]
     return _report(spark, rows, "dataset string, rows bigint")
@@ -92,8 +92,9 @@ def publish_views(t: RacingTables, out_dir: str) -> DataFrame:
     """
     spark = t.results.sparkSession
     master_path = f"{out_dir}/master_table"
-    written = [("master_table", write_counted(dashboard.master_table(t), master_path, partition_by=["year"]))]
-    master = spark.read.parquet(master_path)
+    built = dashboard.master_table(t)
+    written = [("master_table", write_counted(built, master_path, partition_by=["year"]))]
+    master = spark.read.schema(built.schema).parquet(master_path).select(*built.columns)
     written += write_many([(name, view(master), f"{out_dir}/{name}", "parquet", None)
                            for name, view in dashboard.VIEWS.items()])
     return _report(spark, written, "dataset string, rows bigint")

@@ -57,7 +57,7 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "parquet":
         writer.parquet(path)
-        return spark.read.parquet(path).count()
+        return spark.read.schema(df.schema).parquet(path).count()
     if fmt == "csv":
         writer.options(**CSV_WRITE).csv(path)
         return read_csv(spark, path, df.schema).count()

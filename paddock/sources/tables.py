@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.sources import schemas
@@ -77,21 +78,29 @@ def load_tables(
     fmt: str = "parquet",
     layout: dict[str, str] | None = None,
     ingested: bool = False,
+    missing_as_empty: bool = False,
 ) -> RacingTables:
     """Load the four racing tables from ``root``.
 
     ``layout`` maps each logical table to its file stem; the default is the
     flat layout (``race_results`` ...), and ``ingested=True`` switches to the
-    layout and schemas of the tables the loading job writes.
+    layout and schemas of the tables the loading job writes.  With
+    ``missing_as_empty`` a table that was never written reads as empty.
     """
     if layout is None:
         layout = RAW_LAYOUT if ingested else FLAT_LAYOUT
     table_schemas = INGESTED_SCHEMAS if ingested else SCHEMAS
     suffix = ".parquet" if fmt == "parquet" else ""
-    frames = {
-        name: read_table(spark, f"{root}/{layout[name]}{suffix}", table_schemas[name], fmt)
-        for name in ("results", "races", "drivers", "teams")
-    }
+
+    def one(name: str) -> DataFrame:
+        try:
+            return read_table(spark, f"{root}/{layout[name]}{suffix}", table_schemas[name], fmt)
+        except AnalysisException:
+            if not missing_as_empty:
+                raise
+            return spark.createDataFrame([], table_schemas[name])
+
+    frames = {name: one(name) for name in ("results", "races", "drivers", "teams")}
     return RacingTables(race_key=("feed_id", "race_id") if ingested else ("race_id",), **frames)
 
 
