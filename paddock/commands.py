@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import dashboard, ingest, jobs, marts, models, quality, records
+from paddock.plans import dashboard, ingest, jobs, marts, models, quality, records, rollups
 from paddock.session import output_dir
 from paddock.sources.files import check_separate
 from paddock.sources.tables import load_feed, load_tables
@@ -83,19 +83,19 @@ def master_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_drivers(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.active_drivers(_master(spark, root))
+    return rollups.active_drivers(_tables(spark, root))
 
 
 def driver_career(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.driver_career(_master(spark, root))
+    return rollups.driver_career(_tables(spark, root))
 
 
 def driver_headline_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.driver_headline_metrics(_master(spark, root))
+    return rollups.driver_headline_metrics(_tables(spark, root))
 
 
 def driver_yearly(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.driver_yearly(_master(spark, root))
+    return rollups.driver_yearly(_tables(spark, root))
 
 
 def grid_vs_finish(spark: SparkSession, root: str) -> DataFrame:
@@ -119,19 +119,19 @@ def team_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_summary(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.team_summary(_master(spark, root))
+    return rollups.team_summary(_tables(spark, root))
 
 
 def team_dnf_rate(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.team_dnf_rate(_master(spark, root))
+    return rollups.team_dnf_rate(_tables(spark, root))
 
 
 def team_headline_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.team_headline_metrics(_master(spark, root))
+    return rollups.team_headline_metrics(_tables(spark, root))
 
 
 def driver_contribution(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.driver_contribution(_master(spark, root))
+    return rollups.driver_contribution(_tables(spark, root))
 
 
 def teammate_points_share(spark: SparkSession, root: str) -> DataFrame:
@@ -143,7 +143,7 @@ def season_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 def season_standings(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.season_standings(_master(spark, root))
+    return rollups.season_standings(_tables(spark, root))
 
 
 def season_champions(spark: SparkSession, root: str) -> DataFrame:

@@ -291,7 +291,12 @@ def season_standings(master: DataFrame, year: int | None = None) -> DataFrame:
     Places follow points, then driver name; tied points still get different
     places and wins never break ties.
     """
-    ranked = sorted_row_number(_season_points(master, year), ["year"], _standings_order(), "rank")
+    return rank_season_points(_season_points(master, year))
+
+
+def rank_season_points(points: DataFrame) -> DataFrame:
+    """Number (year, driver, points, wins) rows within each season: points, then name."""
+    ranked = sorted_row_number(points, ["year"], _standings_order(), "rank")
     return ranked.select("year", "rank", "driver", "points", "wins")
 
 

@@ -151,6 +151,24 @@ def test_title_decider_round_tie_gives_null(master):
     assert rows[2021] == ("Ada Alder", None, 2)
 
 
+def test_id_first_views_equal_master_views(t, master):
+    from paddock.plans import rollups
+
+    pairs = [
+        (rollups.driver_career(t), dashboard.driver_career(master)),
+        (rollups.driver_yearly(t), dashboard.driver_yearly(master)),
+        (rollups.active_drivers(t), dashboard.active_drivers(master)),
+        (rollups.team_summary(t), dashboard.team_summary(master)),
+        (rollups.team_dnf_rate(t), dashboard.team_dnf_rate(master)),
+        (rollups.team_headline_metrics(t), dashboard.team_headline_metrics(master)),
+        (rollups.driver_contribution(t), dashboard.driver_contribution(master)),
+        (rollups.season_standings(t), dashboard.season_standings(master)),
+    ]
+    for by_id, by_master in pairs:
+        assert by_id.columns == by_master.columns
+        assert sorted(map(tuple, by_id.collect())) == sorted(map(tuple, by_master.collect()))
+
+
 def test_dashboard_counts_nan_points_as_zero(spark, t):
     from paddock.sources.tables import RacingTables
 
