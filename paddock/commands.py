@@ -103,7 +103,7 @@ def grid_vs_finish(spark: SparkSession, root: str) -> DataFrame:
 
 
 def places_gained_summary(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.places_gained_summary(_master(spark, root))
+    return rollups.places_gained_summary(_tables(spark, root))
 
 
 def finish_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -111,11 +111,11 @@ def finish_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def best_circuits(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.best_circuits(_master(spark, root))
+    return rollups.best_circuits(_tables(spark, root))
 
 
 def team_list(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.team_list(_master(spark, root))
+    return rollups.team_list(_tables(spark, root))
 
 
 def team_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -155,23 +155,23 @@ def title_margin(spark: SparkSession, root: str) -> DataFrame:
 
 
 def title_trajectory(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.title_trajectory(_master(spark, root))
+    return rollups.title_trajectory(_tables(spark, root))
 
 
 def team_title_trajectory(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.team_title_trajectory(_master(spark, root))
+    return rollups.team_title_trajectory(_tables(spark, root))
 
 
 def round_by_round_standings(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.round_by_round_standings(_master(spark, root))
+    return rollups.round_by_round_standings(_tables(spark, root))
 
 
 def title_decider_round(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.title_decider_round(_master(spark, root))
+    return rollups.title_decider_round(_tables(spark, root))
 
 
 def season_points_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.season_points_matrix(_master(spark, root))
+    return rollups.season_points_matrix(_tables(spark, root))
 
 
 def grid_finish_correlation(spark: SparkSession, root: str) -> DataFrame:

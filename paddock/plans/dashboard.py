@@ -412,9 +412,13 @@ def team_title_trajectory(master: DataFrame, year: int | None = None, k: int = 5
     The constructors' counterpart of ``title_trajectory``: teams by display
     name, ranked by season points then name, over the season's rounds.
     """
-    per_round = _round_points(_select(master, "year", year), "team")
-    top = _top_by_points(per_round, k, "team")
-    return _dense_totals(per_round, top, "team").select("year", "round", "team", "total_points")
+    return trajectory(_round_points(_select(master, "year", year), "team"), k, "team")
+
+
+def trajectory(per_round: DataFrame, k: int = 5, who: str = "driver") -> DataFrame:
+    """Dense running totals of each season's top ``k`` from (year, ``who``, round, _p) points."""
+    top = _top_by_points(per_round, k, who)
+    return _dense_totals(per_round, top, who).select("year", "round", who, "total_points")
 
 
 TEAM_TITLE_TRAJECTORY_SQL = _WITH_MASTER + """,
@@ -437,9 +441,7 @@ def title_trajectory(master: DataFrame, year: int | None = None, k: int = 5) ->
     The rounds are those of the whole season, taken before the drivers are
     filtered, so a leader who missed a round still has a row for it.
     """
-    per_round = _round_points(_select(master, "year", year))
-    top = _top_by_points(per_round, k)
-    return _dense_totals(per_round, top).select("year", "round", "driver", "total_points")
+    return trajectory(_round_points(_select(master, "year", year)), k)
 
 
 _DENSE_SQL = """, rounds AS (SELECT DISTINCT year, round FROM master_table),
@@ -465,7 +467,12 @@ def round_by_round_standings(master: DataFrame) -> DataFrame:
     Dense: each driver of a season has a row at each of its rounds; the rank
     orders by total points, then driver name.
     """
-    dense = _dense_totals(_round_points(master))
+    return standings_by_round(_round_points(master))
+
+
+def standings_by_round(per_round: DataFrame) -> DataFrame:
+    """Dense, ranked running totals from (year, driver, round, _p) points."""
+    dense = _dense_totals(per_round)
     return sorted_row_number(dense.select("year", "round", "driver", "total_points"), ["year", "round"],
                              _round_order(), "rank")
 
@@ -487,7 +494,11 @@ def title_decider_round(master: DataFrame) -> DataFrame:
     NULL when the champion never led alone through the last round (a tie at
     the end, for instance).
     """
-    per_round = _round_points(master)
+    return decider_round(_round_points(master))
+
+
+def decider_round(per_round: DataFrame) -> DataFrame:
+    """``title_decider_round`` from (year, driver, round, _p) points."""
     champions = _top_by_points(per_round, 1).withColumnRenamed("driver", "champion")
     dense = _dense_totals(per_round)
     rounds = top_k_per_group(dense, ["year", "round"], _round_order(), 2, rank_col="rank")
@@ -556,7 +567,11 @@ def season_points_matrix(master: DataFrame) -> DataFrame:
     dashboard's matrix in long form, which scales with the data; turn one
     season into columns with ``season_points_matrix_wide``.
     """
-    per_round = _round_points(master)
+    return points_matrix(_round_points(master))
+
+
+def points_matrix(per_round: DataFrame) -> DataFrame:
+    """The long-form points matrix from (year, driver, round, _p) points."""
     drivers = per_round.select("year", "driver").distinct()
     grid = drivers.join(_season_rounds(per_round), "year", "inner").select(
         "year", F.explode("rounds").alias("round"), "driver")

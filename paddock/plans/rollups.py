@@ -24,6 +24,8 @@ from paddock.functions.columns import (
     UNKNOWN_DRIVER, UNKNOWN_TEAM, count_if, driver_label, is_finished, percent, points_or_zero,
     round_half_even, team_label,
 )
+from paddock.operators.shapes import top_k_per_group
+from paddock.plans import dashboard
 from paddock.plans.dashboard import rank_season_points
 from paddock.sources.tables import RacingTables
 
@@ -130,6 +132,66 @@ def driver_contribution(t: RacingTables) -> DataFrame:
         "team", "year", "driver", "points")
 
 
+def places_gained_summary(t: RacingTables) -> DataFrame:
+    """Mean places gained from start to finish per driver display name."""
+    both = F.col("grid").isNotNull() & F.col("position_order").isNotNull()
+    agg = by_label(t, ["driver"], {
+        "entries": (count_if(both), ADD),
+        "total_gained": (F.sum(F.col("grid") - F.col("position_order")), ADD),
+    })
+    return agg.where(F.col("entries") > 0).select(
+        "driver", "entries", F.col("total_gained").cast("long").alias("total_gained"),
+        (F.col("total_gained") / F.col("entries")).alias("avg_gained"))
+
+
+def best_circuits(t: RacingTables, k: int = 10) -> DataFrame:
+    """Each driver name's ``k`` race names with the most points, with the mean finish there."""
+    agg = by_label(t, ["driver", "race_name"], {
+        "points": (F.sum("points"), ADD),
+        "_finish_sum": (F.sum("position_order"), ADD),
+        "_finish_n": (F.count("position_order"), ADD),
+    })
+    per_race = agg.select("driver", "race_name", "points",
+                          F.try_divide(F.col("_finish_sum").cast("double"), F.col("_finish_n").cast("double"))
+                          .alias("avg_finish"))
+    return top_k_per_group(per_race, ["driver"], [F.desc("points"), F.asc("race_name")], k)
+
+
+def team_list(t: RacingTables) -> DataFrame:
+    """Distinct team display names, ascending."""
+    return by_label(t, ["team"], {"_n": (F.count(F.lit(1)), ADD)}).select("team").orderBy("team")
+
+
+def round_points(t: RacingTables, who: str = "driver") -> DataFrame:
+    """Points per (year, display name, round) with results, aggregated by id first."""
+    return by_label(t, ["year", who, "round"], {"_p": (F.sum("points"), ADD)})
+
+
+def title_trajectory(t: RacingTables, k: int = 5) -> DataFrame:
+    """Running points in every round of each season for its final top ``k`` drivers."""
+    return dashboard.trajectory(round_points(t), k)
+
+
+def team_title_trajectory(t: RacingTables, k: int = 5) -> DataFrame:
+    """Running points in every round of each season for its final top ``k`` teams."""
+    return dashboard.trajectory(round_points(t, "team"), k, "team")
+
+
+def round_by_round_standings(t: RacingTables) -> DataFrame:
+    """Dense cumulative standings after every round of every season."""
+    return dashboard.standings_by_round(round_points(t))
+
+
+def title_decider_round(t: RacingTables) -> DataFrame:
+    """The round from which each season's champion led alone to the end."""
+    return dashboard.decider_round(round_points(t))
+
+
+def season_points_matrix(t: RacingTables) -> DataFrame:
+    """Every season's round-by-driver points matrix in long form."""
+    return dashboard.points_matrix(round_points(t))
+
+
 def season_standings(t: RacingTables) -> DataFrame:
     """Championship table of every season with a 1-based place per driver name."""
     points = by_label(t, ["year", "driver"], {

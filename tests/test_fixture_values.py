@@ -163,6 +163,14 @@ def test_id_first_views_equal_master_views(t, master):
         (rollups.team_headline_metrics(t), dashboard.team_headline_metrics(master)),
         (rollups.driver_contribution(t), dashboard.driver_contribution(master)),
         (rollups.season_standings(t), dashboard.season_standings(master)),
+        (rollups.places_gained_summary(t), dashboard.places_gained_summary(master)),
+        (rollups.best_circuits(t), dashboard.best_circuits(master)),
+        (rollups.team_list(t), dashboard.team_list(master)),
+        (rollups.title_trajectory(t), dashboard.title_trajectory(master)),
+        (rollups.team_title_trajectory(t), dashboard.team_title_trajectory(master)),
+        (rollups.round_by_round_standings(t), dashboard.round_by_round_standings(master)),
+        (rollups.title_decider_round(t), dashboard.title_decider_round(master)),
+        (rollups.season_points_matrix(t), dashboard.season_points_matrix(master)),
     ]
     for by_id, by_master in pairs:
         assert by_id.columns == by_master.columns
