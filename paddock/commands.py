@@ -107,7 +107,7 @@ def places_gained_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def finish_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.finish_distribution(_master(spark, root))
+    return rollups.finish_distribution(_tables(spark, root))
 
 
 def best_circuits(spark: SparkSession, root: str) -> DataFrame:
@@ -135,11 +135,11 @@ def driver_contribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def teammate_points_share(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.teammate_points_share(_master(spark, root))
+    return rollups.teammate_points_share(_tables(spark, root))
 
 
 def season_list(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.season_list(_master(spark, root))
+    return rollups.season_list(_tables(spark, root))
 
 
 def season_standings(spark: SparkSession, root: str) -> DataFrame:
@@ -147,11 +147,11 @@ def season_standings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def season_champions(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.season_champions(_master(spark, root))
+    return rollups.season_champions(_tables(spark, root))
 
 
 def title_margin(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.title_margin(_master(spark, root))
+    return rollups.title_margin(_tables(spark, root))
 
 
 def title_trajectory(spark: SparkSession, root: str) -> DataFrame:
@@ -175,11 +175,11 @@ def season_points_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grid_finish_correlation(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.grid_finish_correlation(_master(spark, root))
+    return rollups.grid_finish_correlation(_tables(spark, root))
 
 
 def finish_from_grid_model(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.finish_from_grid_model(_master(spark, root))
+    return rollups.finish_from_grid_model(_tables(spark, root))
 
 
 # -- season, career and record tables -------------------------------------------------------

@@ -22,17 +22,18 @@ def nice_step(lo: Column, hi: Column, max_bins: int) -> Column:
 
 
 def binned_counts(
-    df: DataFrame, group: Sequence[str], value: str, max_bins: int = 20
+    df: DataFrame, group: Sequence[str], value: str, max_bins: int = 20, weight: str | None = None
 ) -> DataFrame:
     """Histogram of ``value`` per group in at most ``max_bins`` equal bins.
 
     Bins are half-open [k*step, (k+1)*step); empty bins and NULL values are
     omitted.  Counting per distinct value first keeps the data that the
-    per-group min/max window sees small.
+    per-group min/max window sees small.  ``weight`` names a column of
+    counts when rows are already counted per value.
     """
     group = list(group)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(
-        F.count(F.lit(1)).alias("_n"))
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(n.alias("_n"))
     g = Window.partitionBy(*group)
     step = nice_step(F.min(value).over(g), F.max(value).over(g), max_bins)
     with_step = counts.withColumn("_step", step)

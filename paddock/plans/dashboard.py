@@ -260,7 +260,11 @@ SELECT team, year, driver, sum(points) AS points FROM master_table GROUP BY team
 
 def teammate_points_share(master: DataFrame) -> DataFrame:
     """Each driver's share of their team's season points (NULL when the team scored 0)."""
-    contrib = driver_contribution(master)
+    return points_share(driver_contribution(master))
+
+
+def points_share(contrib: DataFrame) -> DataFrame:
+    """Shares of team season points from (team, year, driver, points) rows."""
     team_points = contrib.groupBy("team", "year").agg(F.sum("points").alias("team_points"))
     return contrib.join(team_points, ["team", "year"], "inner").select(
         "team", "year", "driver", "points", "team_points",
@@ -316,7 +320,12 @@ def season_leaders(master: DataFrame, k: int, year: int | None = None) -> DataFr
     A grouped limit: each task keeps only its ``k`` best rows per season
     before the shuffle, so this stays cheap however large a season is.
     """
-    top = top_k_per_group(_season_points(master, year), ["year"], _standings_order(), k, rank_col="rank")
+    return leaders_of(_season_points(master, year), k)
+
+
+def leaders_of(points: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` of each season from (year, driver, points, wins) rows."""
+    top = top_k_per_group(points, ["year"], _standings_order(), k, rank_col="rank")
     return top.select("year", F.col("rank").cast("int").alias("rank"), "driver", "points", "wins")
 
 
@@ -333,7 +342,12 @@ SELECT year, rank, driver, points, wins FROM standings ORDER BY year, rank
 
 def season_champions(master: DataFrame) -> DataFrame:
     """The rank-1 driver of every season's standings."""
-    return season_leaders(master, 1).select("year", "driver", "points", "wins").orderBy("year")
+    return champions_of(_season_points(master))
+
+
+def champions_of(points: DataFrame) -> DataFrame:
+    """Season champions from (year, driver, points, wins) rows."""
+    return leaders_of(points, 1).select("year", "driver", "points", "wins").orderBy("year")
 
 
 SEASON_CHAMPIONS_SQL = _WITH_MASTER + _STANDINGS_CTE + """
@@ -343,7 +357,12 @@ SELECT year, driver, points, wins FROM standings WHERE rank = 1 ORDER BY year
 
 def title_margin(master: DataFrame) -> DataFrame:
     """Champion's points margin over the runner-up in every season."""
-    top2 = season_leaders(master, 2)
+    return margins_of(_season_points(master))
+
+
+def margins_of(points: DataFrame) -> DataFrame:
+    """Title margins from (year, driver, points, wins) rows."""
+    top2 = leaders_of(points, 2)
     agg = top2.groupBy("year").agg(
         F.max(F.when(F.col("rank") == 1, F.col("driver"))).alias("champion"),
         F.max(F.when(F.col("rank") == 1, F.col("points"))).alias("champion_points"),

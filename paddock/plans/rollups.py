@@ -24,7 +24,7 @@ from paddock.functions.columns import (
     UNKNOWN_DRIVER, UNKNOWN_TEAM, count_if, driver_label, is_finished, percent, points_or_zero,
     round_half_even, team_label,
 )
-from paddock.operators.shapes import top_k_per_group
+from paddock.operators.shapes import binned_counts, top_k_per_group
 from paddock.plans import dashboard
 from paddock.plans.dashboard import rank_season_points
 from paddock.sources.tables import RacingTables
@@ -162,6 +162,49 @@ def team_list(t: RacingTables) -> DataFrame:
     return by_label(t, ["team"], {"_n": (F.count(F.lit(1)), ADD)}).select("team").orderBy("team")
 
 
+def finish_distribution(t: RacingTables, max_bins: int = 20) -> DataFrame:
+    """Histogram of finishing places per driver name, counted per id and place first."""
+    counts = by_label(t, ["driver", "position_order"], {"_n": (F.count(F.lit(1)), ADD)})
+    return binned_counts(counts, ["driver"], "position_order", max_bins, weight="_n")
+
+
+def teammate_points_share(t: RacingTables) -> DataFrame:
+    """Each driver name's share of their team's season points."""
+    return dashboard.points_share(driver_contribution(t))
+
+
+def _season_points(t: RacingTables) -> DataFrame:
+    return by_label(t, ["year", "driver"], {
+        "points": (F.sum("points"), ADD),
+        "wins": (count_if(F.col("position_order") == 1), ADD),
+    })
+
+
+def season_champions(t: RacingTables) -> DataFrame:
+    """The champion of every season by the dashboard's standings."""
+    return dashboard.champions_of(_season_points(t))
+
+
+def title_margin(t: RacingTables) -> DataFrame:
+    """The champion's points margin over the runner-up in every season."""
+    return dashboard.margins_of(_season_points(t))
+
+
+def season_list(t: RacingTables) -> DataFrame:
+    """Seasons that have results, newest first (no names needed, so no roster is read)."""
+    return dashboard.season_list(calendar_rows(t))
+
+
+def grid_finish_correlation(t: RacingTables) -> DataFrame:
+    """Correlation of starting and finishing place per season, from calendar results alone."""
+    return dashboard.grid_finish_correlation(calendar_rows(t))
+
+
+def finish_from_grid_model(t: RacingTables) -> DataFrame:
+    """Least-squares finish-from-grid line per season, from calendar results alone."""
+    return dashboard.finish_from_grid_model(calendar_rows(t))
+
+
 def round_points(t: RacingTables, who: str = "driver") -> DataFrame:
     """Points per (year, display name, round) with results, aggregated by id first."""
     return by_label(t, ["year", who, "round"], {"_p": (F.sum("points"), ADD)})
@@ -194,8 +237,4 @@ def season_points_matrix(t: RacingTables) -> DataFrame:
 
 def season_standings(t: RacingTables) -> DataFrame:
     """Championship table of every season with a 1-based place per driver name."""
-    points = by_label(t, ["year", "driver"], {
-        "points": (F.sum("points"), ADD),
-        "wins": (count_if(F.col("position_order") == 1), ADD),
-    })
-    return rank_season_points(points)
+    return rank_season_points(_season_points(t))

@@ -171,10 +171,18 @@ def test_id_first_views_equal_master_views(t, master):
         (rollups.round_by_round_standings(t), dashboard.round_by_round_standings(master)),
         (rollups.title_decider_round(t), dashboard.title_decider_round(master)),
         (rollups.season_points_matrix(t), dashboard.season_points_matrix(master)),
+        (rollups.finish_distribution(t), dashboard.finish_distribution(master)),
+        (rollups.teammate_points_share(t), dashboard.teammate_points_share(master)),
+        (rollups.season_champions(t), dashboard.season_champions(master)),
+        (rollups.title_margin(t), dashboard.title_margin(master)),
+        (rollups.season_list(t), dashboard.season_list(master)),
+        (rollups.grid_finish_correlation(t), dashboard.grid_finish_correlation(master)),
+        (rollups.finish_from_grid_model(t), dashboard.finish_from_grid_model(master)),
     ]
     for by_id, by_master in pairs:
         assert by_id.columns == by_master.columns
-        assert sorted(map(tuple, by_id.collect())) == sorted(map(tuple, by_master.collect()))
+        # sums may be added in another order, so floats agree to rounding
+        assert rounded(sorted(map(tuple, by_id.collect())), 9) == rounded(sorted(map(tuple, by_master.collect())), 9)
 
 
 def test_dashboard_counts_nan_points_as_zero(spark, t):
