@@ -158,6 +158,10 @@ def title_trajectory(spark: SparkSession, root: str) -> DataFrame:
     return rollups.title_trajectory(_tables(spark, root))
 
 
+def team_champions(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.team_champions(_tables(spark, root))
+
+
 def team_title_trajectory(spark: SparkSession, root: str) -> DataFrame:
     return rollups.team_title_trajectory(_tables(spark, root))
 

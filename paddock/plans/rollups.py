@@ -190,6 +190,28 @@ def title_margin(t: RacingTables) -> DataFrame:
     return dashboard.margins_of(_season_points(t))
 
 
+def team_champions(t: RacingTables) -> DataFrame:
+    """The best-scoring team display name of every season by the dashboard's rules.
+
+    Unknown teams count (as 'Unknown Team'), teams sharing a name merge and
+    NULL points count as 0 -- unlike ``constructor_champions``, which keeps
+    known team ids only.  Ties go to the name first in code-point order.
+    """
+    points = by_label(t, ["year", "team"], {"points": (F.sum("points"), ADD)})
+    best = top_k_per_group(points, ["year"], [F.desc("points"), F.asc("team")], 1)
+    return best.select("year", "team", "points").orderBy("year")
+
+
+TEAM_CHAMPIONS_SQL = dashboard._WITH_MASTER + """
+SELECT year, team, points FROM (
+  SELECT year, team, sum(points) AS points,
+         row_number() OVER (PARTITION BY year ORDER BY sum(points) DESC, team) AS rn
+  FROM master_table GROUP BY year, team) s
+WHERE rn = 1
+ORDER BY year
+"""
+
+
 def season_list(t: RacingTables) -> DataFrame:
     """Seasons that have results, newest first (no names needed, so no roster is read)."""
     return dashboard.season_list(calendar_rows(t))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from paddock import commands
-from paddock.plans import dashboard, ingest, jobs, marts, quality, records
+from paddock.plans import dashboard, ingest, jobs, marts, quality, records, rollups
 from paddock.streaming import jobs as streams
 from tests.conftest import duck_rows, rows_of
 
@@ -30,6 +30,7 @@ CASES = {
     "constructor_points_progression_by_season": (
         commands.constructor_points_progression_by_season, marts.CONSTRUCTOR_POINTS_PROGRESSION_BY_SEASON_SQL),
     "team_title_trajectory": (commands.team_title_trajectory, dashboard.TEAM_TITLE_TRAJECTORY_SQL),
+    "team_champions": (commands.team_champions, rollups.TEAM_CHAMPIONS_SQL),
     "master_table": (commands.master_table, dashboard.MASTER_TABLE_SQL),
     "active_drivers": (commands.active_drivers, dashboard.ACTIVE_DRIVERS_SQL),
     "driver_career": (commands.driver_career, dashboard.DRIVER_CAREER_SQL),
