@@ -63,8 +63,6 @@ def read_landed_files(spark, root: str, feed_id: int = 0) -> DataFrame:
     fetch time, and ``doc_id`` (microseconds of that time) orders later
     fetches after earlier ones.
     """
-    from pyspark.sql import functions as F
-
     files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
              .option("pathGlobFilter", "*.json").text(root))
     path, mtime = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")

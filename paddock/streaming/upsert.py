@@ -51,22 +51,28 @@ def upsert(
     spark = batch.sparkSession
     checkpoint_dir(spark)
     keys = list(keys)
-    new = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    if order is None:
-        new = new.withColumn("_src", F.lit(0))
-        rank = ["_src"]
-    else:
-        rank = list(order)
-    current = read_keyed(spark, path)
-    if current is not None:
-        touched = [r[BUCKET] for r in new.select(BUCKET).distinct().collect()]
-        old = current.where(F.col(BUCKET).isin(touched))
+    # the batch is used twice (its buckets, then the merge): compute it once
+    new = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
+    try:
+        if order is None:
+            new = new.withColumn("_src", F.lit(0))
+            rank = ["_src"]
+        else:
+            rank = list(order)
+        merged = new
+        current = read_keyed(spark, path)
+        if current is not None:
+            # at most ``buckets`` small integers reach the driver
+            touched = [r[BUCKET] for r in new.select(BUCKET).distinct().collect()]
+            old = current.where(F.col(BUCKET).isin(touched))
+            if order is None:
+                old = old.withColumn("_src", F.lit(1))
+            merged = new.unionByName(old.select(*new.columns))
+        merged = keep_first(merged, keys, rank)
         if order is None:
-            old = old.withColumn("_src", F.lit(1))
-        new = new.unionByName(old.select(*new.columns))
-    merged = keep_first(new, keys, rank)
-    if order is None:
-        merged = merged.drop("_src")
-    merged = materialize(merged)
+            merged = merged.drop("_src")
+        merged = materialize(merged)
+    finally:
+        new.unpersist()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
