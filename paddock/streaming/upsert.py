@@ -52,7 +52,8 @@ def upsert(
     checkpoint_dir(spark)
     keys = list(keys)
     # the batch is used twice (its buckets, then the merge): compute it once
-    new = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
+    cached = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
+    new = cached
     try:
         if order is None:
             new = new.withColumn("_src", F.lit(0))
@@ -73,6 +74,6 @@ def upsert(
             merged = merged.drop("_src")
         merged = materialize(merged)
     finally:
-        new.unpersist()
+        cached.unpersist()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
