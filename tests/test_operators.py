@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from paddock.operators.keep_first import keep_first
@@ -40,6 +41,25 @@ def test_running_total_matches_cumulative_sum(spark):
     assert got == expected
 
 
+def test_running_total_spreads_a_hot_key(spark):
+    # one made-up driver holds half of all rows, spread over 24 rounds
+    rows = [("hot", i % 24, i, 1.0) for i in range(6000)] + [(f"d{i % 300}", i % 24, 10_000 + i, 1.0)
+                                                                for i in range(6000)]
+    df = spark.createDataFrame(rows, "k string, seg int, ord int, v double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = running_total(df, ["k"], ["seg"], ["ord"], "v", "t")
+        sizes = [r.n for r in out.groupBy(F.spark_partition_id().alias("p"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("t")).collect()]
+        plain = df.withColumn("t", F.sum("v").over(Window.partitionBy("k").orderBy("ord")))
+        plain_sizes = [r.n for r in plain.groupBy(F.spark_partition_id().alias("p"))
+                       .agg(F.count(F.lit(1)).alias("n"), F.sum("t")).collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(plain_sizes) >= 6000  # a plain window puts the whole hot key in one task
+    assert max(sizes) < 0.3 * len(rows)  # segments spread it
+
+
 def test_running_total_without_segments(spark):
     data = _rows(2, 200)
     df = spark.createDataFrame(data, "k string, seg int, ord int, v double")
@@ -91,8 +111,6 @@ def test_top_k_per_group_breaks_ties_by_order(spark):
 
 
 def test_sorted_row_number_matches_window_row_number(spark):
-    from pyspark.sql import Window
-
     from paddock.operators.ranking import sorted_row_number
 
     rnd = random.Random(5)
