@@ -20,6 +20,17 @@ def available() -> dict:
             if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == commands.__name__}
 
 
+def describe(name: str) -> str:
+    """First line of the analytic's own description, wherever it is defined."""
+    from paddock.plans import dashboard, ingest, jobs, marts, models, quality, records, rollups
+
+    for module in (commands, rollups, marts, dashboard, records, quality, ingest, models, jobs):
+        fn = getattr(module, name, None)
+        if fn is not None and fn.__doc__:
+            return fn.__doc__.strip().splitlines()[0]
+    return ""
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m paddock", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -33,7 +44,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     funcs = available()
     if args.list or not args.analytic:
-        print("\n".join(sorted(funcs)))
+        width = max(len(n) for n in funcs)
+        print("\n".join(f"{n:<{width}}  {describe(n)}" for n in sorted(funcs)))
         return 0
     if args.analytic not in funcs or not args.folder:
         parser.error("give a known analytic and the folder holding its tables")

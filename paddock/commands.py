@@ -45,6 +45,7 @@ def driver_points_progression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def driver_points_progression_by_season(spark: SparkSession, root: str) -> DataFrame:
+    """Each known driver's running points within each season, restarting every year."""
     return marts.driver_points_progression(_tables(spark, root), by_season=True)
 
 
@@ -343,18 +344,21 @@ def _run(query) -> None:
 
 
 def stream_ingest_drivers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Upsert drivers from landed documents as a stream; the table always equals a full load."""
     out = out or output_dir(spark, "stream-drivers")
     _run(streams.ingest_drivers_stream(spark, f"{root}/feed_documents.parquet", f"{out}/table", f"{out}/progress"))
     return streams.ingested_drivers(spark, f"{out}/table")
 
 
 def stream_ingest_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge results from landed documents as a stream, keyed by (feed_id, result_id)."""
     out = out or output_dir(spark, "stream-results")
     _run(streams.ingest_results_stream(spark, f"{root}/feed_documents.parquet", f"{out}/table", f"{out}/progress"))
     return streams.ingested_results(spark, f"{out}/table")
 
 
 def stream_driver_standings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """All-time standings of known drivers kept current while result rows arrive as a stream."""
     out = out or output_dir(spark, "stream-standings")
     drivers = _tables(spark, root).drivers
     _run(streams.driver_standings_stream(spark, f"{root}/race_results.parquet", drivers, f"{out}/table",
@@ -363,6 +367,7 @@ def stream_driver_standings(spark: SparkSession, root: str, out: str | None = No
 
 
 def feed_arrivals_daily(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Landed documents per entity and fetch day, counted as they stream in, however late."""
     out = out or output_dir(spark, "stream-arrivals")
     _run(streams.feed_arrivals_stream(spark, f"{root}/feed_documents.parquet", f"{out}/table", f"{out}/progress"))
     return streams.feed_arrivals_table(spark, f"{out}/table")

@@ -7,9 +7,11 @@ from paddock.__main__ import available, main
 
 def test_lists_every_analytic(capsys):
     assert main(["--list"]) == 0
-    listed = capsys.readouterr().out.split()
+    lines = capsys.readouterr().out.splitlines()
+    listed = [line.split()[0] for line in lines]
     assert "driver_standings" in listed and "refresh_marts" in listed and "stream_ingest_results" in listed
     assert set(listed) == set(available())
+    assert all(len(line.split()) > 1 for line in lines)  # every analytic says what it does
 
 
 def test_runs_an_analytic_and_saves_it(spark, sf0001, tmp_path):
