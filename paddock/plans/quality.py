@@ -28,23 +28,30 @@ def _per_result_id(results: DataFrame) -> DataFrame:
 
 
 def validate_results(t: RacingTables) -> DataFrame:
-    """Rows of the results table failing each of nine checks (0 when none fail)."""
+    """Rows of the results table failing each of nine checks (0 when none fail).
+
+    The seven row checks come from one scan: each roster's distinct keys are
+    left-joined as a presence flag, so the orphan counts need no scan of
+    their own.  Repeats need one grouping by every column.
+    """
     r = t.results
-    simple = r.agg(
+
+    def known(dim: DataFrame, on: list[str], flag: str) -> DataFrame:
+        return dim.select(*on).distinct().withColumn(flag, F.lit(True))
+
+    flagged = (r.join(known(t.drivers, ["driver_id"], "_kd"), "driver_id", "left")
+               .join(known(t.teams, ["constructor_id"], "_kt"), "constructor_id", "left")
+               .join(known(t.races, list(t.race_key), "_kr"), list(t.race_key), "left"))
+    simple = flagged.agg(
         count_if(F.col("points").isNull()).alias("null_points"),
         count_if(F.col("position").isNull()).alias("null_position"),
         count_if(~F.col("position").eqNullSafe(F.col("position_order"))).alias("position_mismatch"),
         count_if(~is_classified()).alias("unclassified"),
+        count_if(F.col("_kd").isNull()).alias("unknown_driver"),
+        count_if(F.col("_kt").isNull()).alias("unknown_team"),
+        count_if(F.col("_kr").isNull()).alias("unknown_race"),
     )
     checks = [simple.unpivot([], simple.columns, "check", "violations")]
-
-    def orphans(name: str, dim: DataFrame, on: list[str]) -> DataFrame:
-        return r.join(dim.select(*on), on, "left_anti").agg(
-            F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check"), "violations")
-
-    checks.append(orphans("unknown_driver", t.drivers, ["driver_id"]))
-    checks.append(orphans("unknown_team", t.teams, ["constructor_id"]))
-    checks.append(orphans("unknown_race", t.races, list(t.race_key)))
     checks.append(_row_groups(r).agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("violations"))
                   .select(F.lit("repeated_row").alias("check"), "violations"))
     checks.append(_per_result_id(r).agg(
