@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import dashboard, ingest, jobs, marts, models, quality, records, rollups
+from paddock.plans import dashboard, jobs, marts, models, quality, records, rollups
 from paddock.session import output_dir
 from paddock.sources.files import check_separate
 from paddock.sources.tables import load_feed, load_tables
@@ -289,20 +289,30 @@ def refetched_documents(spark: SparkSession, root: str) -> DataFrame:
 
 # -- loading the landed feed -----------------------------------------------------------------
 
-def ingest_drivers(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_drivers(load_feed(spark, root))
+def _load(spark: SparkSession, root: str, entity: str, out: str | None) -> DataFrame:
+    out = out or output_dir(spark, f"load-{entity}")
+    check_separate(out, [root])
+    return jobs.load_entity(load_feed(spark, root), entity, out)
+
+
+def ingest_drivers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the drivers documents into the drivers table (first occurrence wins) and return it."""
+    return _load(spark, root, "drivers", out)
 
 
-def ingest_constructors(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_constructors(load_feed(spark, root))
+def ingest_constructors(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the constructors documents into the teams table (first occurrence wins) and return it."""
+    return _load(spark, root, "constructors", out)
 
 
-def ingest_races(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_races(load_feed(spark, root))
+def ingest_races(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the race calendars into the races table, one row per (feed, race id), and return it."""
+    return _load(spark, root, "races", out)
 
 
-def ingest_results(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_results(load_feed(spark, root))
+def ingest_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the results documents into the results table, one row per (feed, result id), and return it."""
+    return _load(spark, root, "results", out)
 
 
 # -- jobs that write datasets ----------------------------------------------------------------

@@ -14,8 +14,10 @@ whole; no job writes where it reads.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +27,14 @@ from paddock.plans.marts import MARTS
 from paddock.session import materialize
 from paddock.sources.feed import DEFAULT_SEASONS, ENTITIES, parse_documents, parsed_counts
 from paddock.sources.files import read_csv, write_counted, write_many
-from paddock.sources.tables import SCHEMAS, RacingTables, load_tables
+from paddock.sources.tables import INGESTED_SCHEMAS, SCHEMAS, RacingTables, load_tables
 
 # file name of each entity's raw table
 RAW_NAMES = {"drivers": "drivers", "constructors": "constructors", "races": "races", "results": "results"}
+# the racing table each entity loads into
+_LOGICAL = {"drivers": "drivers", "constructors": "teams", "races": "races", "results": "results"}
+
+_log = logging.getLogger(__name__)
 
 
 def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -69,6 +75,28 @@ def ingest_refresh(feed: DataFrame, out_dir: str, seasons=DEFAULT_SEASONS) -> Da
     return _report(spark, rows, "entity string, documents bigint, skipped bigint, rows bigint")
 
 
+def load_entity(feed: DataFrame, entity: str, out_dir: str, seasons=DEFAULT_SEASONS) -> DataFrame:
+    """Load one entity's documents into its raw table under ``out_dir`` and return the table.
+
+    Unusable documents are skipped and counted (logged); the table is built
+    and checked in the checkpoint folder before it replaces the old one, and
+    an entity without a usable document leaves the old table as it was.
+    """
+    spark = feed.sparkSession
+    parsed = materialize(parse_documents(feed.where(F.col("entity") == entity), seasons))
+    counts = parsed_counts(parsed).first()
+    documents, skipped = (counts["documents"], counts["skipped"]) if counts else (0, 0)
+    _log.info("%s: %d documents read, %d skipped as unusable", entity, documents, skipped)
+    path = f"{out_dir}/{RAW_NAMES[entity]}"
+    if documents - skipped > 0:
+        write_counted(materialize(INGESTERS[entity](parsed, seasons)), path, fmt="csv")
+    schema = INGESTED_SCHEMAS[_LOGICAL[entity]]
+    try:
+        return read_csv(spark, path, schema)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def full_refresh(feed: DataFrame, raw_dir: str, mart_dir: str, seasons=DEFAULT_SEASONS) -> DataFrame:
     """Load the documents into raw tables, then rebuild the summary datasets from them.
 
