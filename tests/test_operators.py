@@ -46,7 +46,10 @@ def test_running_total_spreads_a_hot_key(spark):
     rows = [("hot", i % 24, i, 1.0) for i in range(6000)] + [(f"d{i % 300}", i % 24, 10_000 + i, 1.0)
                                                                 for i in range(6000)]
     df = spark.createDataFrame(rows, "k string, seg int, ord int, v double")
+    # behave as with large data: no merging of small partitions, no broadcasting of a side
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
         out = running_total(df, ["k"], ["seg"], ["ord"], "v", "t")
         sizes = [r.n for r in out.groupBy(F.spark_partition_id().alias("p"))
@@ -55,7 +58,9 @@ def test_running_total_spreads_a_hot_key(spark):
         plain_sizes = [r.n for r in plain.groupBy(F.spark_partition_id().alias("p"))
                        .agg(F.count(F.lit(1)).alias("n"), F.sum("t")).collect()]
     finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        for key in ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.autoBroadcastJoinThreshold",
+                    "spark.sql.adaptive.autoBroadcastJoinThreshold"):
+            spark.conf.unset(key)
     assert max(plain_sizes) >= 6000  # a plain window puts the whole hot key in one task
     assert max(sizes) < 0.3 * len(rows)  # segments spread it
 
