@@ -138,11 +138,21 @@ def bad_document_report(feed: DataFrame) -> DataFrame:
 
 
 def refetched_documents(feed: DataFrame) -> DataFrame:
-    """Requests fetched more than once, with how many distinct bodies came back."""
-    return (feed.groupBy("feed_id", "entity", "season", "page").agg(
-        F.count(F.lit(1)).alias("fetches"), F.countDistinct("body").alias("distinct_bodies"),
-        F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at"))
-        .where(F.col("fetches") > 1))
+    """Requests fetched more than once, with how many distinct bodies came back.
+
+    Repeated requests are found from the small request columns first; only
+    their documents' bodies are then shuffled to compare them byte for byte,
+    so the large bodies of requests fetched once never move.
+    """
+    request = ["feed_id", "entity", "season", "page"]
+    repeated = (feed.groupBy(*request).agg(
+        F.count(F.lit(1)).alias("fetches"), F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at")).where(F.col("fetches") > 1))
+    bodies = (feed.join(repeated.select(*request), request, "left_semi")
+              .groupBy(*request).agg(F.countDistinct("body").alias("distinct_bodies")))
+    return repeated.join(bodies, request, "left").select(
+        *request, "fetches", F.coalesce("distinct_bodies", F.lit(0)).cast("long").alias("distinct_bodies"),
+        "first_fetched_at", "last_fetched_at")
 
 
 REFETCHED_DOCUMENTS_SQL = """
