@@ -16,9 +16,20 @@ from paddock.sources.feed import usable_flag
 from paddock.sources.tables import RacingTables
 
 
+def _shared_id_rows(results: DataFrame) -> DataFrame:
+    """Rows whose result_id occurs more than once -- the only rows that can repeat.
+
+    Finding those ids moves one column; only their rows (a small share) are
+    then grouped by every column.
+    """
+    shared = results.groupBy("result_id").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1)
+    return results.join(shared.select("result_id"), "result_id", "left_semi")
+
+
 def _row_groups(results: DataFrame) -> DataFrame:
-    """One row per distinct results row (NULLs equal), with how often it occurs."""
-    return results.groupBy(*results.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """One row per distinct row among rows sharing a result_id (NULLs equal), with its count."""
+    rows = _shared_id_rows(results)
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
 
 
 def _per_result_id(results: DataFrame) -> DataFrame:
