@@ -46,6 +46,18 @@ def test_plan_has_no_slow_operators(spark, sf0001, name):
         assert not spec.lstrip().startswith(("specifiedwindowframe", "unspecifiedframe")), f"{name}: {spec}"
 
 
+def test_loading_pushes_entity_and_season_into_the_scan(spark, sf0001):
+    from paddock.plans import ingest
+    from paddock.sources.tables import load_feed
+
+    plan = plan_text(ingest.ingest_drivers(load_feed(spark, sf0001)))
+    pushed = " ".join(re.findall(r"PushedFilters: \[([^\]]*)\]", plan))
+    assert "EqualTo(entity,drivers)" in pushed
+    assert "GreaterThanOrEqual(season,2018)" in pushed and "LessThanOrEqual(season,2024)" in pushed
+    read = re.findall(r"ReadSchema: struct<([^>]*)>", plan)[0]
+    assert "http_status" not in read and "fetched_at" not in read
+
+
 def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = plan_text(commands.driver_wins(spark, sf0001))
     schema = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
