@@ -1,5 +1,6 @@
 """The batch jobs: loading, processing, publishing and exporting.
 
+* ``load_entity`` -- one entity's landed documents to its raw table (header CSV).
 * ``ingest_refresh`` -- landed documents to the four raw tables (header CSV).
 * ``refresh_marts`` -- the four raw tables to the seven summary datasets.
 * ``full_refresh`` -- both, in order, the second reading what the first wrote.
