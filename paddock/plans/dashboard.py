@@ -8,7 +8,9 @@ calendar are kept.
 
 Every view answers for all drivers, teams and seasons at once; the optional
 selector argument narrows a view to one of them, which is what a single page
-of the dashboard shows.
+of the dashboard shows.  These functions read a (stored) master table;
+``paddock.plans.rollups`` computes the same views from the raw tables by id
+first, for when a view is wanted on its own.
 """
 
 from __future__ import annotations
