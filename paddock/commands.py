@@ -283,6 +283,10 @@ def bad_document_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.bad_document_report(load_feed(spark, root))
 
 
+def late_documents(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_documents(load_feed(spark, root))
+
+
 def refetched_documents(spark: SparkSession, root: str) -> DataFrame:
     return quality.refetched_documents(load_feed(spark, root))
 

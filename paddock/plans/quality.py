@@ -148,6 +148,31 @@ def bad_document_report(feed: DataFrame) -> DataFrame:
         count_if(F.col("http_status") != 200).alias("failed_fetches"))
 
 
+def late_documents(feed: DataFrame) -> DataFrame:
+    """Documents fetched after their season had ended, per entity and season.
+
+    A document is late when it was fetched after 31 December of its season;
+    ``max_days_late`` is the largest number of days past that date (NULL
+    when no document of the group is late).  Late fetches are how corrections
+    reach past seasons, and what makes loading keep-first by season.
+    """
+    season_end = F.make_date(F.col("season"), F.lit(12), F.lit(31))
+    days_late = F.datediff(F.to_date("fetched_at"), season_end)
+    return feed.groupBy("entity", "season").agg(
+        F.count(F.lit(1)).alias("documents"),
+        count_if(days_late > 0).alias("late_documents"),
+        F.max(F.when(days_late > 0, days_late)).alias("max_days_late"))
+
+
+LATE_DOCUMENTS_SQL = """
+SELECT entity, season, count(*) AS documents,
+       count(*) FILTER (WHERE CAST(fetched_at AS DATE) > make_date(season, 12, 31)) AS late_documents,
+       CAST(max(CASE WHEN CAST(fetched_at AS DATE) > make_date(season, 12, 31)
+                     THEN CAST(fetched_at AS DATE) - make_date(season, 12, 31) END) AS INTEGER) AS max_days_late
+FROM feed_documents GROUP BY entity, season
+"""
+
+
 def refetched_documents(feed: DataFrame) -> DataFrame:
     """Requests fetched more than once, with how many distinct bodies came back.
 

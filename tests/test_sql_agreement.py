@@ -75,6 +75,7 @@ CASES = {
     "namesake_drivers": (commands.namesake_drivers, quality.NAMESAKE_DRIVERS_SQL),
     "finish_rule_disagreement": (commands.finish_rule_disagreement, quality.FINISH_RULE_DISAGREEMENT_SQL),
     "refetched_documents": (commands.refetched_documents, quality.REFETCHED_DOCUMENTS_SQL),
+    "late_documents": (commands.late_documents, quality.LATE_DOCUMENTS_SQL),
     "bad_document_report": (commands.bad_document_report, quality.BAD_DOCUMENT_REPORT_SQL),
     "ingest_drivers": (commands.ingest_drivers, ingest.INGEST_DRIVERS_SQL),
     "ingest_constructors": (commands.ingest_constructors, ingest.INGEST_CONSTRUCTORS_SQL),
