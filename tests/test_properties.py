@@ -41,6 +41,20 @@ def test_keep_first_equals_row_number_one(spark, data):
     assert got == expected
 
 
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "a", "b"]), st.one_of(st.none(), st.integers(-5, 300))),
+                min_size=1, max_size=60))
+def test_weighted_histogram_equals_row_histogram(spark, data):
+    from paddock.operators.shapes import binned_counts
+
+    df = spark.createDataFrame(data, "g string, v int")
+    by_rows = sorted(map(tuple, binned_counts(df, ["g"], "v", 20).collect()))
+    counted = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("n"))
+    by_weight = sorted(map(tuple, binned_counts(counted, ["g"], "v", 20, weight="n").collect()))
+    assert by_rows == by_weight
+    assert sum(r[3] for r in by_rows) == sum(1 for _, v in data if v is not None)
+
+
 @SETTINGS
 @given(st.lists(st.tuples(st.sampled_from([2020, 2020, 2021, None]), st.sampled_from([0.0, 1.0, None])),
                 min_size=1, max_size=60))
