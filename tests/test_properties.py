@@ -41,6 +41,19 @@ def test_keep_first_equals_row_number_one(spark, data):
     assert got == expected
 
 
+@SETTINGS
+@given(st.lists(st.floats(min_value=0, max_value=1e7, allow_nan=False), min_size=1, max_size=200))
+def test_display_rounding_uses_the_shortest_decimal(spark, values):
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    from paddock.functions.columns import round_half_even
+
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r[0] for r in df.select(round_half_even("v", 1)).collect()]
+    expected = [float(Decimal(repr(v)).quantize(Decimal("0.1"), rounding=ROUND_HALF_EVEN)) for v in values]
+    assert got == expected
+
+
 @SETTINGS
 @given(st.lists(st.tuples(st.sampled_from(["a", "a", "b"]), st.one_of(st.none(), st.integers(-5, 300))),
                 min_size=1, max_size=60))
