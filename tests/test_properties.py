@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -41,6 +43,34 @@ def test_keep_first_equals_row_number_one(spark, data):
     assert got == expected
 
 
+def _completed_years(born, on):
+    """Count anniversaries up to ``on``; a 29 February birthday falls on 1 March in other years."""
+    years = 0
+    for y in range(born.year + 1, on.year + 1):
+        try:
+            anniversary = date(y, born.month, born.day)
+        except ValueError:
+            anniversary = date(y, 3, 1)
+        if anniversary <= on:
+            years += 1
+    return years
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.dates(min_value=date(1950, 1, 1),
+                                   max_value=date(2010, 12, 31)),
+                          st.integers(0, 40 * 366)), min_size=1, max_size=100))
+def test_whole_years_counts_anniversaries(spark, pairs):
+    from paddock.plans.records import whole_years
+
+    rows = [(born, born + timedelta(days=gap)) for born, gap in pairs]
+    rows += [(date(2000, 2, 29), date(2001, 2, 28)),
+             (date(2000, 2, 29), date(2001, 3, 1))]
+    df = spark.createDataFrame(rows, "born date, on date")
+    got = [r[0] for r in df.select(whole_years(F.col("born"), F.col("on"))).collect()]
+    assert got == [_completed_years(b, o) for b, o in rows]
+
+
 @SETTINGS
 @given(st.lists(st.floats(min_value=0, max_value=1e7, allow_nan=False), min_size=1, max_size=200))
 def test_display_rounding_uses_the_shortest_decimal(spark, values):
