@@ -17,6 +17,10 @@ import numpy as np
 # cuts only at spaces that follow a non-space character
 _SAFE_CUT = re.compile(r"(?<=\S) ")
 
+# a word of Latin letters, and what follows it from a sign or digit on: such a word is split off by every tokenizer
+# (not with a dotted capital I, whose lower case has a mark that joins what follows)
+_WORD_AND_TAIL = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-@\[-`{-~].*)?", re.DOTALL)
+
 
 class _UnsafePiece(Exception):
     """A piece that is empty or ends in white space must be encoded with what follows it."""
@@ -45,22 +49,51 @@ class TextEncoder(dict):
         super().__init__()
         self.tokenizer = load_tokenizer(path)
         self.limit, self.longest = limit, longest
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(re.escape(t.content)
+                                           for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
         normalizer = self.tokenizer.normalizer
         self.normalize = normalizer.normalize_str if normalizer else str
         self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.merge = self.tokenizer.model.tokenize
+        self.tails: dict[str, bytes] = {}
+        # how the tokenizer writes the space before a word, and each letter
+        self.space = self.split(self.normalize(" a"))[0][0][:-1]
+        self.letters: dict[str, str] = {}
 
     def __missing__(self, piece: str) -> bytes:
         if not piece or piece[-1].isspace():
             raise _UnsafePiece
-        ids = self._ids(" " + piece)
+        parts = None if self.special.search(piece) else _WORD_AND_TAIL.fullmatch(piece)
+        if not parts:
+            ids = self._ids(" " + piece)
+        elif parts[2]:
+            ids = self[parts[1]] + self._tail(parts[2])
+        else:
+            ids = self._word(piece)
         if len(self) < self.limit and len(piece) <= self.longest:
             self[piece] = ids
         return ids
 
+    def _word(self, word: str) -> bytes:
+        """The ids of a word of Latin letters after a space, which needs no splitting."""
+        word = self.normalize(word)
+        if not word.isascii():
+            for letter in set(word).difference(self.letters):
+                self.letters[letter] = self.split(letter)[0][0]
+            word = "".join(map(self.letters.__getitem__, word))
+        return array("I", [t.id for t in self.merge(self.space + word)]).tobytes()
+
+    def _tail(self, tail: str) -> bytes:
+        """The ids of what follows a word without a space, such as its punctuation."""
+        ids = self.tails.get(tail)
+        if ids is None:
+            ids = self._ids(tail)
+            if len(self.tails) < self.limit // 10 and len(tail) <= self.longest:
+                self.tails[tail] = ids
+        return ids
+
     def _ids(self, text: str) -> bytes:
-        if any(s in text for s in self.special):
+        if self.special.search(text):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         return array("I", [t.id for word, _ in self.split(self.normalize(text)) for t in self.merge(word)]).tobytes()
 
