@@ -213,7 +213,8 @@ def score(docs: DataFrame) -> DataFrame:
         return pd.DataFrame({"trust": cells[0], "by_pair": cells[1], "by_word": cells[2], "n": n})
 
     own = blocks.where(F.col("role") == WEIGHING)
-    cells = (own.groupBy("block").cogroup(answers.join(own.select("block"), "block", "left_semi").groupBy("block"))
+    own_answers = answers.select("keys", "block", "counted").join(own.select("block"), "block", "left_semi")
+    cells = (own.groupBy("block").cogroup(own_answers.groupBy("block"))
              .applyInPandas(weigh, "trust int, by_pair int, by_word int, n bigint")
              .groupBy("trust", "by_pair", "by_word").agg(F.sum("n").alias("n")).toPandas())  # a bounded grid of cells
     weights = learn_weights(cells)
@@ -230,7 +231,8 @@ def score(docs: DataFrame) -> DataFrame:
             "n_known": np.add.reduceat((e.word > 0).astype("int64"), starts),
             "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(model, starts)})
 
-    scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(rate, SCORES)
+    all_answers = answers.select("keys", "block", "trained").groupBy("block")
+    scores = blocks.groupBy("block").cogroup(all_answers).applyInPandas(rate, SCORES)
     return (scores.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
             .withColumn("train_tokens", F.lit(trained.tokens).cast("long")))
 
