@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash fingerprints a few bits apart.
 
 Comparing all fingerprints is out of the question, so they are embedded: each
-fingerprint becomes the counts of set bits in its 16 segments.  One differing bit
+fingerprint becomes the counts of set bits in its 32 segments.  One differing bit
 changes one count by one, so the Manhattan distance between two embeddings never
 exceeds the number of differing bits.  The embeddings lie on a grid, and two that
 are at most two steps apart have a grid point at most one step from both.  An
@@ -63,26 +63,21 @@ def fingerprint(text: Column, words: int = 3) -> Column:
 
 
 def _cell(print_: Column) -> Column:
-    """The embedding as one number: each 4-bit segment holds its own count of set bits."""
-    odd, pairs = F.lit(0x5555555555555555), F.lit(0x3333333333333333)
+    """The embedding as one number: each 2-bit segment holds its own count of set bits."""
+    odd = F.lit(0x5555555555555555)
     low, high = print_.bitwiseAND(odd), F.shiftrightunsigned(print_, 1).bitwiseAND(odd)
-    twos = low.bitwiseXOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
-    return twos.bitwiseAND(pairs) + F.shiftrightunsigned(twos, 2).bitwiseAND(pairs)
+    return low.bitwiseXOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
 
 
 def links_within_two_bits(prints: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct ``print`` values at most two bits apart."""
-    cell = F.col("cell")
-    steps = [cell + F.lit(sign << 4 * segment) for segment in range(16) for sign in (1, -1)]
-    visits = prints.select("print", _cell(F.col("print")).alias("cell")).select(
-        "print", F.explode(F.array(cell, *steps)).alias("cell"))
+    own = F.col("print")
+    steps = [own.bitwiseXOR(F.lit(1 << bit if bit < 63 else -1 << 63)) for bit in range(64)]
+    visits = prints.select("print", F.explode(F.array(own, *steps)).alias("value")).withColumn("cell", _cell(F.col("value")))
     shared = (visits.groupBy("cell").agg(F.min("print").alias("_low"), F.max("print").alias("_high"))
               .where("_low < _high").select("cell"))
-    candidates = visits.join(shared, "cell", "left_semi").select("print").distinct()
-    value = F.col("print")
-    flips = [value.bitwiseXOR(F.lit(1 << bit if bit < 63 else -1 << 63)) for bit in range(64)]
     # at most 65 fingerprints lie within one bit of a value
-    around = candidates.select("print", F.explode(F.array(value, *flips)).alias("value")).groupBy("value").agg(
+    around = visits.join(shared, "cell", "left_semi").groupBy("value").agg(
         F.min("print").alias("b"), F.collect_set("print").alias("_all"))
     return around.where(F.size("_all") > 1).select(F.explode("_all").alias("a"), "b").where("a <> b")
 
