@@ -72,6 +72,8 @@ def _cell(print_: Column) -> Column:
 def links_within_two_bits(prints: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct ``print`` values at most two bits apart."""
     own = F.col("print")
+    # each row becomes 65: deal them out before, however few files hold them
+    prints = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "print")
     steps = [own.bitwiseXOR(F.lit(1 << bit if bit < 63 else -1 << 63)) for bit in range(64)]
     visits = prints.select("print", F.explode(F.array(own, *steps)).alias("value")).withColumn("cell", _cell(F.col("value")))
     shared = (visits.groupBy("cell").agg(F.min("print").alias("_low"), F.max("print").alias("_high"))
