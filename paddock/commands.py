@@ -3,8 +3,8 @@ tables, and returns the analytic as a lazy DataFrame.
 
 These are what the command line (``python -m paddock``) runs; the functions
 under ``paddock.plans`` hold the logic and take DataFrames instead of paths.
-Jobs that write datasets place them in a new folder per run (see
-``paddock.session.output_dir``) and return one row per dataset written.
+Jobs that write datasets place them where ``paddock.session.output_dir`` says and
+return one row per dataset written.
 """
 
 from __future__ import annotations
@@ -294,7 +294,7 @@ def refetched_documents(spark: SparkSession, root: str) -> DataFrame:
 # -- loading the landed feed -----------------------------------------------------------------
 
 def _load(spark: SparkSession, root: str, entity: str, out: str | None) -> DataFrame:
-    out = out or output_dir(spark, f"load-{entity}")
+    out = out or output_dir(spark, f"load-{entity}", root)
     check_separate(out, [root])
     return jobs.load_entity(load_feed(spark, root), entity, out)
 
@@ -322,31 +322,31 @@ def ingest_results(spark: SparkSession, root: str, out: str | None = None) -> Da
 # -- jobs that write datasets ----------------------------------------------------------------
 
 def ingest_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    out = out or output_dir(spark, "raw")
+    out = out or output_dir(spark, "raw", root)
     check_separate(out, [root])
     return jobs.ingest_refresh(load_feed(spark, root), out)
 
 
 def refresh_marts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    out = out or output_dir(spark, "marts")
+    out = out or output_dir(spark, "marts", root)
     check_separate(out, [root])
     return jobs.refresh_marts(_tables(spark, root), out)
 
 
 def full_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    out = out or output_dir(spark, "refresh")
+    out = out or output_dir(spark, "refresh", root)
     check_separate(out, [root])
     return jobs.full_refresh(load_feed(spark, root), f"{out}/raw", f"{out}/processed")
 
 
 def publish_views(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    out = out or output_dir(spark, "views")
+    out = out or output_dir(spark, "views", root)
     check_separate(out, [root])
     return jobs.publish_views(_tables(spark, root), out)
 
 
 def export_raw_tables_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    out = out or output_dir(spark, "csv")
+    out = out or output_dir(spark, "csv", root)
     check_separate(out, [root])
     return jobs.export_raw_tables_csv(_tables(spark, root), out)
 
@@ -359,21 +359,21 @@ def _run(query) -> None:
 
 def stream_ingest_drivers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Upsert drivers from landed documents as a stream; the table always equals a full load."""
-    out = out or output_dir(spark, "stream-drivers")
+    out = out or output_dir(spark, "stream-drivers", root)
     _run(streams.ingest_drivers_stream(spark, f"{root}/feed_documents.parquet", f"{out}/table", f"{out}/progress"))
     return streams.ingested_drivers(spark, f"{out}/table")
 
 
 def stream_ingest_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge results from landed documents as a stream, keyed by (feed_id, result_id)."""
-    out = out or output_dir(spark, "stream-results")
+    out = out or output_dir(spark, "stream-results", root)
     _run(streams.ingest_results_stream(spark, f"{root}/feed_documents.parquet", f"{out}/table", f"{out}/progress"))
     return streams.ingested_results(spark, f"{out}/table")
 
 
 def stream_driver_standings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """All-time standings of known drivers kept current while result rows arrive as a stream."""
-    out = out or output_dir(spark, "stream-standings")
+    out = out or output_dir(spark, "stream-standings", root)
     drivers = _tables(spark, root).drivers
     _run(streams.driver_standings_stream(spark, f"{root}/race_results.parquet", drivers, f"{out}/table",
                                          f"{out}/progress"))
@@ -382,6 +382,6 @@ def stream_driver_standings(spark: SparkSession, root: str, out: str | None = No
 
 def feed_arrivals_daily(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Landed documents per entity and fetch day, counted as they stream in, however late."""
-    out = out or output_dir(spark, "stream-arrivals")
+    out = out or output_dir(spark, "stream-arrivals", root)
     _run(streams.feed_arrivals_stream(spark, f"{root}/feed_documents.parquet", f"{out}/table", f"{out}/progress"))
     return streams.feed_arrivals_table(spark, f"{out}/table")

@@ -38,13 +38,14 @@ def running_total(
     """Add ``out`` = running sum of ``value`` per ``keys``.
 
     Rows are ordered by ``segments`` (plain columns, ascending) and then by
-    ``within``.  Ties on the full order follow SQL ROWS-frame semantics.
+    ``within``.  Segments pay off only where a key's rows grow with the data;
+    without them it is a plain window.  Ties on the full order follow SQL ROWS-frame semantics.
     """
     keys, segments = list(keys), list(segments)
     if not segments:
         w = Window.partitionBy(*keys).orderBy(*_order_cols(within)).rowsBetween(
             Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn(out, F.sum(value).over(w))
+        return df.withColumn(out, F.sum(value).over(w).cast("double"))
 
     # Join keys that cannot be NULL (value plus a NULL flag), computed before
     # the row window so the window's shuffle also serves the offset join.

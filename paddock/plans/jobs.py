@@ -94,7 +94,9 @@ def load_entity(feed: DataFrame, entity: str, out_dir: str, seasons=DEFAULT_SEAS
     schema = INGESTED_SCHEMAS[_LOGICAL[entity]]
     try:
         return read_csv(spark, path, schema)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -14,7 +14,7 @@ is total.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import count_if, is_classified, percent
@@ -91,8 +91,7 @@ def driver_points_progression(t: RacingTables, by_season: bool = False) -> DataF
     All-time form: ordered by round, then year, then result id, then points
     (NULL first) -- round 1 of every year comes before round 2 of any year,
     which is the summary dataset's long-standing order.  ``by_season=True`` restarts the total every year and adds ``year``.
-    The running sum is segmented by (round, year) so that one prolific driver
-    does not land in a single task.
+    A driver's rows are bounded by the races of a career, so a plain window does.
     """
     races = t.races.select(*t.race_key, "year", "round", F.col("name").alias("race_name"))
     rows = t.results.select(*t.race_key, "driver_id", "result_id", "points").join(
@@ -102,10 +101,10 @@ def driver_points_progression(t: RacingTables, by_season: bool = False) -> DataF
         tail.append(F.col("feed_id"))
     tail.append(F.col("points").asc_nulls_first())
     if by_season:
-        ranked = running_total(rows, ["driver_id", "year"], ["round"], tail, "points", "cumulative_points")
+        ranked = running_total(rows, ["driver_id", "year"], [], ["round", *tail], "points", "cumulative_points")
         cols = ["driver_id", "forename", "surname", "year", "round", "race_name", "cumulative_points"]
     else:
-        ranked = running_total(rows, ["driver_id"], ["round", "year"], tail, "points", "cumulative_points")
+        ranked = running_total(rows, ["driver_id"], [], ["round", "year", *tail], "points", "cumulative_points")
         cols = ["driver_id", "forename", "surname", "round", "race_name", "cumulative_points"]
     return ranked.join(t.drivers.select("driver_id", "forename", "surname"), "driver_id", "inner").select(*cols)
 
@@ -271,17 +270,18 @@ def constructor_points_progression_by_season(t: RacingTables) -> DataFrame:
     """Each known team's points per calendar race and running total within the season.
 
     A team's cars are summed per race first (NULL when every value is NULL),
-    so the running window sees one row per team and race, ordered by round
-    and then race id.
+    so the running total sees one row per team and race, ordered by round
+    and then race id.  A team can race in every championship, so its season is
+    split by round.
     """
     races = t.races.select(*t.race_key, "year", "round", F.col("name").alias("race_name"))
     per_race = (t.results.select(*t.race_key, "constructor_id", "points")
                 .join(races, list(t.race_key), "inner")
                 .groupBy("constructor_id", *t.race_key, "year", "round", "race_name")
                 .agg(F.sum("points").alias("race_points")))
-    w = Window.partitionBy("constructor_id", "year").orderBy("round", *t.race_key).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return (per_race.withColumn("cumulative_points", F.sum("race_points").over(w))
+    running = running_total(per_race, ["constructor_id", "year"], ["round"], list(t.race_key), "race_points",
+                            "cumulative_points")
+    return (running
             .join(t.teams.select("constructor_id", "name"), "constructor_id", "inner")
             .select("constructor_id", "name", "year", "round", *t.race_key, "race_name", "race_points",
                     "cumulative_points"))

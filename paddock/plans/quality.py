@@ -188,7 +188,7 @@ def refetched_documents(feed: DataFrame) -> DataFrame:
               .groupBy(*request).agg(F.countDistinct("body").alias("distinct_bodies")))
     return repeated.join(bodies, request, "left").select(
         *request, "fetches", F.coalesce("distinct_bodies", F.lit(0)).cast("long").alias("distinct_bodies"),
-        "first_fetched_at", "last_fetched_at")
+        F.col("first_fetched_at").cast("timestamp"), F.col("last_fetched_at").cast("timestamp"))
 
 
 REFETCHED_DOCUMENTS_SQL = """

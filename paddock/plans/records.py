@@ -270,14 +270,13 @@ def longest_scoring_streak(t: RacingTables) -> DataFrame:
 
     Entries (one per driver and race) are ordered by race date, then race
     id.  A running count of non-scoring entries labels each scoring streak,
-    so streak lengths come from a plain aggregation; the running count is
-    segmented by season to keep a long career off a single task.
+    so streak lengths come from a plain aggregation.
     """
     entries = (_calendar_results(t, "date").groupBy("driver_id", *t.race_key, "date")
                .agg(F.max(F.coalesce(F.col("points") > 0, F.lit(False))).alias("scored"))
                .withColumn("_season", F.year("date"))
                .withColumn("_miss", F.when(F.col("scored"), 0.0).otherwise(1.0)))
-    labelled = running_total(entries, ["driver_id"], ["_season"], ["date", *t.race_key], "_miss", "_streak")
+    labelled = running_total(entries, ["driver_id"], [], ["_season", "date", *t.race_key], "_miss", "_streak")
     streaks = (labelled.where(F.col("scored")).groupBy("driver_id", "_streak")
                .agg(F.count(F.lit(1)).alias("_len")))
     best = streaks.groupBy("driver_id").agg(F.max("_len").alias("longest_streak"))

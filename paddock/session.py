@@ -7,6 +7,7 @@ local session without one gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -74,11 +75,14 @@ def materialize(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
-def output_dir(spark: SparkSession, job: str) -> str:
-    """Where a job writes when the caller gave no folder: a new folder per run.
+def output_dir(spark: SparkSession, job: str, source: str) -> str:
+    """Where a job writes when the caller gave no folder.
 
-    ``spark.paddock.output.dir`` names a base folder; otherwise the run goes
-    under the shared checkpoint folder.
+    Under ``spark.paddock.output.dir`` it is the same folder on every run over the
+    same ``source``, so that a run replaces or continues what the last one left.
+    Where that is unset, each run gets a new folder under the shared checkpoint folder.
     """
-    base = spark.conf.get(OUTPUT_CONF, None) or f"{checkpoint_dir(spark)}/paddock-output"
-    return f"{base.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
+    base = spark.conf.get(OUTPUT_CONF, None)
+    if base:
+        return f"{base.rstrip('/')}/{job}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
+    return f"{checkpoint_dir(spark)}/paddock-output/{job}-{uuid.uuid4().hex[:12]}"

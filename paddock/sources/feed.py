@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.sources.schemas import PAYLOADS
 
@@ -21,11 +22,15 @@ ENTITIES = ("drivers", "constructors", "races", "results")
 
 
 def entity_array(entity: str, body: str | Column = "body") -> Column:
-    """The entity's array parsed from a document body; NULL when unusable."""
+    """The entity's array parsed from a document body; NULL when unusable.
+
+    The parser stops after the first value, so the body is parsed as the only
+    element of an array: text after the object then makes it unusable.
+    """
     schema, path = PAYLOADS[entity]
     body = F.col(body) if isinstance(body, str) else body
-    doc = F.from_json(body, schema, {"mode": "PERMISSIVE"})
-    out = doc
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(schema), {"mode": "PERMISSIVE"})
+    out = F.when(F.size(alone) == 1, alone.getItem(0))
     for part in path.split("."):
         out = out.getField(part)
     return out

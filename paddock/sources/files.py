@@ -9,7 +9,7 @@ type inference and every reader gets the same types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,10 +17,6 @@ from pyspark.sql import types as T
 # parsing; unquoted empty fields are NULL.
 _EMPTY_MARK = "\u0001\u0002"
 
-CSV_WRITE = {
-    "header": True, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "encoding": "UTF-8",
-}
 CSV_READ = {
     "header": True, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": _EMPTY_MARK,
     "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "multiLine": True,
@@ -41,11 +37,34 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, strict: bool
     ])
 
 
+def _csv_field(value: Column) -> Column:
+    """A field as CSV text: quoted when empty, edged by blanks, or holding a comma, quote or line break."""
+    text = value.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), "").when(text.rlike(r'^$|^\s|\s$|[,"\r\n]'), quoted).otherwise(text)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write header CSV, replacing what was there.
+
+    Spark's own CSV writer leaves blanks at the edges of a field unquoted, so each
+    line is built from its columns; every file begins with the header.
+    """
+    if df.isEmpty():
+        df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+        return
+    header = F.lit(",".join(df.columns))
+    rows = df.select(F.concat_ws(",", *[_csv_field(F.col(f"`{c}`")) for c in df.columns]).alias("line"),
+                     F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("row"))
+    lines = rows.select(F.when(F.col("row") == 0, F.concat_ws("\n", header, "line")).otherwise(F.col("line")).alias("line"))
+    lines.write.mode("overwrite").text(path)
+
+
 def write_counted(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> int:
     """Write ``df`` to ``path``, replacing what was there, and return the rows written.
 
-    The rows are counted from what landed: Parquet answers from its file
-    footers, CSV from a scan of the written files.
+    Parquet answers from its file footers.  Rows written as CSV are counted in
+    ``df``, which costs less than parsing the text again: pass a stored table.
     """
     spark = df.sparkSession
     if partition_by:
@@ -59,8 +78,8 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
         writer.parquet(path)
         return spark.read.schema(df.schema).parquet(path).count()
     if fmt == "csv":
-        writer.options(**CSV_WRITE).csv(path)
-        return read_csv(spark, path, df.schema).count()
+        write_csv(df, path)
+        return df.count()
     raise ValueError(f"unknown format {fmt!r}")
 
 

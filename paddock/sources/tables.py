@@ -95,8 +95,8 @@ def load_tables(
     def one(name: str) -> DataFrame:
         try:
             return read_table(spark, f"{root}/{layout[name]}{suffix}", table_schemas[name], fmt)
-        except AnalysisException:
-            if not missing_as_empty:
+        except AnalysisException as error:
+            if not missing_as_empty or error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return spark.createDataFrame([], table_schemas[name])
 

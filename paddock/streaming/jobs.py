@@ -1,10 +1,10 @@
 """Incremental jobs on Structured Streaming.
 
 Each job reads landed files as a stream, turns every micro-batch into keyed
-rows and merges them into a Parquet table with ``upsert``.  Progress (which
+rows and adds them to a Parquet table with ``write_batch``.  Progress (which
 files were read) and any aggregation state live in the checkpoint folder,
-so a stopped job resumes where it left off; because the merges are
-idempotent, a micro-batch replayed after a failure changes nothing.
+so a stopped job resumes where it left off; a micro-batch replayed after a
+failure replaces its own rows and changes nothing else.
 
 * ``ingest_drivers_stream`` / ``ingest_results_stream``: keep-first upserts
   whose table always equals the batch loader over the documents read so far
@@ -25,9 +25,10 @@ from pyspark.sql.streaming import StreamingQuery
 from paddock.plans.ingest import CANDIDATES, KEYS, ORDERS
 from paddock.sources import schemas
 from paddock.sources.feed import DEFAULT_SEASONS, usable_flag
-from paddock.streaming.upsert import BUCKET, read_keyed, upsert
+from paddock.streaming.upsert import read_keyed, write_batch
 
 DRIVER_COLUMNS = [f.name for f in schemas.DRIVERS.fields]
+ARRIVAL_KEYS = ["entity", "fetch_date", "season"]
 RESULT_COLUMNS = ["feed_id"] + [f.name for f in schemas.RESULTS.fields]
 
 
@@ -57,7 +58,7 @@ def _ingest_stream(entity: str, spark: SparkSession, source: str, table: str, ch
     docs = read_stream(spark, source, schemas.FEED_DOCUMENTS, files_per_batch)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        upsert(CANDIDATES[entity](batch, seasons), table, KEYS[entity], ORDERS[entity])
+        write_batch(CANDIDATES[entity](batch, seasons), epoch_id, table, KEYS[entity], ORDERS[entity])
 
     return _start(docs, merge, checkpoint, "append", once)
 
@@ -78,16 +79,16 @@ def ingest_results_stream(spark: SparkSession, source: str, table: str, checkpoi
 
 def ingested_drivers(spark: SparkSession, table: str) -> DataFrame:
     """The drivers table kept by ``ingest_drivers_stream``."""
-    return _stored(spark, table, DRIVER_COLUMNS, schemas.DRIVERS)
+    return _stored(spark, table, "drivers", DRIVER_COLUMNS, schemas.DRIVERS)
 
 
 def ingested_results(spark: SparkSession, table: str) -> DataFrame:
     """The results table kept by ``ingest_results_stream``."""
-    return _stored(spark, table, RESULT_COLUMNS, schemas.INGESTED_RESULTS)
+    return _stored(spark, table, "results", RESULT_COLUMNS, schemas.INGESTED_RESULTS)
 
 
-def _stored(spark: SparkSession, table: str, columns: list[str], schema) -> DataFrame:
-    current = read_keyed(spark, table)
+def _stored(spark: SparkSession, table: str, entity: str, columns: list[str], schema) -> DataFrame:
+    current = read_keyed(spark, table, KEYS[entity], ORDERS[entity])
     if current is None:
         return spark.createDataFrame([], schema)
     return current.select(*columns)
@@ -100,8 +101,8 @@ def driver_standings_stream(spark: SparkSession, source: str, drivers: DataFrame
 
     Sums per driver id are streaming state; each micro-batch brings the
     drivers whose totals changed, which are labelled from the roster and
-    replace their rows in the table.  Unknown drivers stay in the state and
-    appear as soon as the roster knows them.
+    replace their rows in the table.  Unknown drivers stay in the state; one
+    who joins the roster later appears with the next result they score.
     """
     results = read_stream(spark, source, schemas.RESULTS, files_per_batch)
     totals = results.groupBy("driver_id").agg(
@@ -111,13 +112,13 @@ def driver_standings_stream(spark: SparkSession, source: str, drivers: DataFrame
     def merge(batch: DataFrame, epoch_id: int) -> None:
         known = batch.join(roster, "driver_id", "inner").select(
             "driver_id", "forename", "surname", "total_points", "races_entered")
-        upsert(known, table, ["driver_id"])
+        write_batch(known, epoch_id, table, ["driver_id"])
 
     return _start(totals, merge, checkpoint, "update", once)
 
 
 def driver_standings_table(spark: SparkSession, table: str) -> DataFrame:
-    current = read_keyed(spark, table)
+    current = read_keyed(spark, table, ["driver_id"])
     if current is None:
         return spark.createDataFrame(
             [], "driver_id string, forename string, surname string, total_points double, races_entered bigint")
@@ -139,18 +140,18 @@ def feed_arrivals_stream(spark: SparkSession, source: str, table: str, checkpoin
               .agg(F.count(F.lit(1)).alias("documents"), F.count(F.when(F.col("usable"), 1)).alias("usable")))
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        upsert(batch, table, ["entity", "fetch_date", "season"])
+        write_batch(batch, epoch_id, table, ARRIVAL_KEYS)
 
     return _start(counts, merge, checkpoint, "update", once)
 
 
 def feed_arrivals_table(spark: SparkSession, table: str) -> DataFrame:
     """Daily arrivals from the table kept by ``feed_arrivals_stream``."""
-    current = read_keyed(spark, table)
+    current = read_keyed(spark, table, ARRIVAL_KEYS)
     if current is None:
         return spark.createDataFrame(
             [], "entity string, fetch_date date, documents bigint, usable bigint, seasons bigint")
-    return current.drop(BUCKET).groupBy("entity", "fetch_date").agg(
+    return current.groupBy("entity", "fetch_date").agg(
         F.sum("documents").cast("long").alias("documents"), F.sum("usable").cast("long").alias("usable"),
         F.count(F.lit(1)).alias("seasons"))
 

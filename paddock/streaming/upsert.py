@@ -1,17 +1,15 @@
-"""Merging a batch of keyed rows into a Parquet table, rewriting only what changed.
+"""Keyed tables kept by a stream as one folder of rows for each micro-batch.
 
-The table is partitioned by ``bucket = pmod(xxhash64(keys), buckets)``.  A
-batch reads only the buckets its keys fall in, merges, materialises the
-merged rows in the shared checkpoint folder, and overwrites just those
-bucket partitions (dynamic partition overwrite).  Work per batch therefore
-grows with the batch, not with the table.
+A micro-batch is reduced to one row for each key and written to its own folder,
+``epoch=<id>``.  Rows written before are never touched: a batch costs what the batch
+holds, and a stop in the middle of one loses nothing, for the batch is replayed under
+the same id and replaces its own folder alone.  Reading merges the batches:
 
-Both merge rules are idempotent -- applying the same batch twice leaves the
-same table -- so a micro-batch replayed after a failure or restart cannot
-double count:
+* keep-first: among all rows of a key, the smallest order wins;
+* latest: the row of the latest batch wins, for totals that replace each other.
 
-* keep-first: among stored and new rows of a key, the smallest order wins;
-* replace: the new row of a key replaces the stored one.
+The id counts up in the stream's progress folder, so a table and the progress of
+its stream belong together.  ``compact`` merges many small batches into one.
 """
 
 from __future__ import annotations
@@ -23,57 +21,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.keep_first import keep_first
-from paddock.session import checkpoint_dir, materialize
 
-BUCKET = "bucket"
+EPOCH = "epoch"
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table, or None before its first batch."""
+def write_batch(batch: DataFrame, epoch: int, path: str, keys: Sequence[str], order: Sequence[str] | None = None) -> None:
+    """Store a micro-batch; with ``order`` only the first row of each key, else it has one row for each."""
+    if order is not None:
+        batch = keep_first(batch, list(keys), list(order))
+    batch.write.mode("overwrite").parquet(f"{path}/{EPOCH}={epoch}")
+
+
+def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] | None = None) -> DataFrame | None:
+    """The table as merged from its batches, or None before the first one."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        rows = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    if order is not None:
+        return keep_first(rows, list(keys), list(order)).drop(EPOCH)
+    return keep_first(rows.withColumn("_age", -F.col(EPOCH)), list(keys), ["_age"]).drop("_age", EPOCH)
 
 
-def upsert(
-    batch: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    order: Sequence[str] | None = None,
-    buckets: int = 64,
-) -> None:
-    """Merge ``batch`` into the keyed table at ``path``.
+def compact(spark: SparkSession, path: str, to: str, keys: Sequence[str], order: Sequence[str] | None = None) -> None:
+    """Write the merged table to the new folder ``to`` as its latest batch.
 
-    With ``order`` the first row per key wins (keep-first); without it the
-    batch row replaces the stored one.
+    A stopped stream can go on there with the progress it has.
     """
-    spark = batch.sparkSession
-    checkpoint_dir(spark)
-    keys = list(keys)
-    # the batch is used twice (its buckets, then the merge): compute it once
-    cached = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
-    new = cached
-    try:
-        if order is None:
-            new = new.withColumn("_src", F.lit(0))
-            rank = ["_src"]
-        else:
-            rank = list(order)
-        merged = new
-        current = read_keyed(spark, path)
-        if current is not None:
-            # at most ``buckets`` small integers reach the driver
-            touched = [r[BUCKET] for r in new.select(BUCKET).distinct().collect()]
-            old = current.where(F.col(BUCKET).isin(touched))
-            if order is None:
-                old = old.withColumn("_src", F.lit(1))
-            merged = new.unionByName(old.select(*new.columns))
-        merged = keep_first(merged, keys, rank)
-        if order is None:
-            merged = merged.drop("_src")
-        merged = materialize(merged)
-    finally:
-        cached.unpersist()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+    merged = read_keyed(spark, path, keys, order)
+    if merged is not None:
+        latest = spark.read.parquet(path).agg(F.max(EPOCH)).first()[0]
+        merged.write.mode("errorifexists").parquet(f"{to}/{EPOCH}={latest or 0}")

@@ -106,3 +106,23 @@ def test_arrivals_count_late_documents(spark, tmp_path):
     assert got[("drivers", "2020-12-01")] == (2, 2, 1)
     assert got[("drivers", "2021-12-01")] == (1, 0, 1)
     assert streams.feed_arrivals_table(spark, table).agg(F.sum("documents")).first()[0] == 3
+
+
+def test_a_stopped_batch_loses_nothing(spark, tmp_path):
+    """Batches never touch each other's files, and a replayed batch replaces only its own."""
+    from paddock.streaming.upsert import compact, read_keyed, write_batch
+
+    table = str(tmp_path / "table")
+    rows = "k string, o int, v string"
+    write_batch(spark.createDataFrame([("a", 2, "old"), ("b", 1, "kept")], rows), 0, table, ["k"], ["o"])
+    first = {f.name: f.stat().st_mtime_ns for f in (tmp_path / "table" / "epoch=0").iterdir()}
+    batch = spark.createDataFrame([("a", 1, "first"), ("a", 3, "late"), ("b", 2, "late")], rows)
+    # a batch that stopped halfway left part of its rows; then it is replayed
+    write_batch(batch.where("k = 'b'"), 1, table, ["k"], ["o"])
+    write_batch(batch, 1, table, ["k"], ["o"])
+    expected = [("a", 1, "first"), ("b", 1, "kept")]
+    assert sorted(map(tuple, read_keyed(spark, table, ["k"], ["o"]).collect())) == expected
+    assert {f.name: f.stat().st_mtime_ns for f in (tmp_path / "table" / "epoch=0").iterdir()} == first
+    compact(spark, table, str(tmp_path / "new"), ["k"], ["o"])
+    assert sorted(map(tuple, read_keyed(spark, str(tmp_path / "new"), ["k"], ["o"]).collect())) == expected
+    assert read_keyed(spark, str(tmp_path / "none"), ["k"]) is None
