@@ -76,11 +76,12 @@ def links_within_two_bits(prints: DataFrame) -> DataFrame:
     prints = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "print")
     steps = [own.bitwiseXOR(F.lit(1 << bit if bit < 63 else -1 << 63)) for bit in range(64)]
     visits = prints.select("print", F.explode(F.array(own, *steps)).alias("value")).withColumn("cell", _cell(F.col("value")))
-    shared = (visits.groupBy("cell").agg(F.min("print").alias("_low"), F.max("print").alias("_high"))
-              .where("_low < _high").select("cell"))
+    # rows meet by cell; what follows needs no further shuffle
+    cell = Window.partitionBy("cell")
+    met = (visits.withColumn("_low", F.min("print").over(cell)).withColumn("_high", F.max("print").over(cell))
+           .where("_low < _high"))
     # at most 65 fingerprints lie within one bit of a value
-    around = visits.join(shared, "cell", "left_semi").groupBy("value").agg(
-        F.min("print").alias("b"), F.collect_set("print").alias("_all"))
+    around = met.groupBy("cell", "value").agg(F.min("print").alias("b"), F.collect_set("print").alias("_all"))
     return around.where(F.size("_all") > 1).select(F.explode("_all").alias("a"), "b").where("a <> b")
 
 
