@@ -3,7 +3,8 @@
     python -m paddock --list
     python -m paddock driver_standings /data/flat [--limit 20]
     python -m paddock refresh_marts /data/flat --out /data/processed
-    python -m paddock season_standings /data/flat --save /data/views/season_standings
+    python -m paddock season_standings /data/flat --season 2021 --save /data/views/season_standings
+    python -m paddock best_circuits /data/flat --driver "Ada Alder"
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import functions as F
+
 from paddock import commands
 
 
@@ -38,6 +41,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("folder", nargs="?", help="folder holding the input tables")
     parser.add_argument("--out", help="output folder of a job that writes datasets")
     parser.add_argument("--save", help="write the result as Parquet here instead of printing it")
+    parser.add_argument("--driver", help="only this driver, by the name the result shows")
+    parser.add_argument("--team", help="only this team, by the name the result shows")
+    parser.add_argument("--season", type=int, dest="year", help="only this season")
     parser.add_argument("--limit", type=int, default=20, help="rows to print")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list the analytics")
@@ -55,6 +61,12 @@ def main(argv: list[str] | None = None) -> int:
     fn = funcs[args.analytic]
     kwargs = {"out": args.out} if args.out and "out" in inspect.signature(fn).parameters else {}
     df = fn(spark, args.folder, **kwargs)
+    for column in ("driver", "team", "year"):
+        chosen = getattr(args, column)
+        if chosen is not None:
+            if column not in df.columns:
+                parser.error(f"{args.analytic} has no column {column} to select by")
+            df = df.where(F.col(column) == chosen)  # Spark moves it below the aggregates, to the scan
     if args.save:
         df.write.mode("overwrite").parquet(args.save)
     else:

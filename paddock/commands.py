@@ -1,5 +1,6 @@
 """Runnable analytics: each function takes a session and the folder holding the
-tables, and returns the analytic as a lazy DataFrame.
+tables, and returns the analytic as a DataFrame.  Most are lazy; full rankings and
+the master table are stored first.
 
 These are what the command line (``python -m paddock``) runs; the functions
 under ``paddock.plans`` hold the logic and take DataFrames instead of paths.
@@ -9,8 +10,11 @@ return one row per dataset written.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from paddock.functions.columns import FINISHED_TEXTS
 from paddock.plans import dashboard, jobs, marts, models, quality, records, rollups
 from paddock.session import output_dir
 from paddock.sources.files import check_separate
@@ -79,8 +83,11 @@ def constructor_points_progression_by_season(spark: SparkSession, root: str) ->
 
 # -- dashboard views -------------------------------------------------------------------------
 
-def master_table(spark: SparkSession, root: str) -> DataFrame:
-    return _master(spark, root)
+def master_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Results of calendar races with race, driver and team labels, stored by year for all views."""
+    out = out or output_dir(spark, "master", root)
+    check_separate(out, [root])
+    return jobs.store_master(_tables(spark, root), f"{out}/master_table")[0]
 
 
 def active_drivers(spark: SparkSession, root: str) -> DataFrame:
@@ -123,8 +130,8 @@ def team_summary(spark: SparkSession, root: str) -> DataFrame:
     return rollups.team_summary(_tables(spark, root))
 
 
-def team_dnf_rate(spark: SparkSession, root: str) -> DataFrame:
-    return rollups.team_dnf_rate(_tables(spark, root))
+def team_dnf_rate(spark: SparkSession, root: str, finished: Sequence[str] = FINISHED_TEXTS) -> DataFrame:
+    return rollups.team_dnf_rate(_tables(spark, root), finished)
 
 
 def team_headline_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from paddock.plans import dashboard
 from paddock.plans.ingest import INGESTERS
-from paddock.plans.marts import MARTS
+from paddock.plans.marts import MARTS, SHARED_TOTALS
 from paddock.session import materialize
 from paddock.sources.feed import DEFAULT_SEASONS, ENTITIES, parse_documents, parsed_counts
 from paddock.sources.files import read_csv, write_counted, write_many
@@ -45,12 +45,15 @@ def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 def refresh_marts(t: RacingTables, out_dir: str) -> DataFrame:
     """Write the seven summary datasets under ``out_dir``, one Parquet dataset each.
 
-    Each mart scans only the columns it needs, so the seven writes share the
-    source files without caching the fact table.
+    The results are read three times: for the totals of drivers, for those of
+    teams, and for the progression.  The totals are kept (one row for each
+    driver or team) and the other six datasets come from them.
     """
     spark = t.results.sparkSession
-    written = write_many([(name, build(t), f"{out_dir}/{name}.parquet", "parquet", None)
-                          for name, build in MARTS.items()])
+    totals = {build: materialize(build(t.results)) for build in dict.fromkeys(SHARED_TOTALS.values())}
+    built = {name: build(t, totals[SHARED_TOTALS[name]]) if name in SHARED_TOTALS else build(t)
+             for name, build in MARTS.items()}
+    written = write_many([(name, df, f"{out_dir}/{name}.parquet", "parquet", None) for name, df in built.items()])
     return _report(spark, written, "mart string, rows bigint")
 
 
@@ -115,6 +118,16 @@ def full_refresh(feed: DataFrame, raw_dir: str, mart_dir: str, seasons=DEFAULT_S
     return _report(spark, rows, "dataset string, rows bigint")
 
 
+def store_master(t: RacingTables, path: str) -> tuple[DataFrame, int]:
+    """Write the master table by year and return the stored copy with its number of rows.
+
+    A view of one season then reads that season's folder alone.
+    """
+    built = dashboard.master_table(t)
+    rows = write_counted(built, path, partition_by=["year"])
+    return built.sparkSession.read.schema(built.schema).parquet(path).select(*built.columns), rows
+
+
 def publish_views(t: RacingTables, out_dir: str) -> DataFrame:
     """Store the master table (partitioned by year) and every dashboard view.
 
@@ -122,10 +135,8 @@ def publish_views(t: RacingTables, out_dir: str) -> DataFrame:
     which both shares the joins and cuts the lineage of the views.
     """
     spark = t.results.sparkSession
-    master_path = f"{out_dir}/master_table"
-    built = dashboard.master_table(t)
-    written = [("master_table", write_counted(built, master_path, partition_by=["year"]))]
-    master = spark.read.schema(built.schema).parquet(master_path).select(*built.columns)
+    master, rows = store_master(t, f"{out_dir}/master_table")
+    written = [("master_table", rows)]
     written += write_many([(name, view(master), f"{out_dir}/{name}", "parquet", None)
                            for name, view in dashboard.VIEWS.items()])
     return _report(spark, written, "dataset string, rows bigint")

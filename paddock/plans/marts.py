@@ -28,10 +28,24 @@ def _with_year(t: RacingTables, *cols: str) -> DataFrame:
     return t.results.select(*set(cols) | set(t.race_key)).join(races, list(t.race_key), "inner")
 
 
-def driver_standings(t: RacingTables) -> DataFrame:
+def driver_totals(results: DataFrame) -> DataFrame:
+    """Everything the datasets need of a driver id; figures a caller leaves out are not computed."""
+    return results.groupBy("driver_id").agg(
+        F.sum("points").alias("total_points"), F.count(F.lit(1)).alias("races_entered"),
+        count_if(F.col("position") == 1).alias("wins"), F.count("position").alias("placed"),
+        F.avg("position").alias("avg_position"), F.stddev_samp("position").alias("position_variance"))
+
+
+def team_totals(results: DataFrame) -> DataFrame:
+    """Everything the datasets need of a team id."""
+    return results.groupBy("constructor_id").agg(
+        F.sum("points").alias("total_points"), F.count(F.lit(1)).alias("entries"),
+        count_if(is_classified()).alias("classified"))
+
+
+def driver_standings(t: RacingTables, totals: DataFrame | None = None) -> DataFrame:
     """All-time points and entries per known driver, best first."""
-    agg = t.results.groupBy("driver_id").agg(
-        F.sum("points").alias("total_points"), F.count(F.lit(1)).alias("races_entered"))
+    agg = totals or driver_totals(t.results)
     return (
         agg.join(t.drivers.select("driver_id", "forename", "surname"), "driver_id", "inner")
         .select("driver_id", "forename", "surname", "total_points", "races_entered")
@@ -48,9 +62,9 @@ ORDER BY r.total_points DESC NULLS LAST, r.driver_id
 """
 
 
-def constructor_standings(t: RacingTables) -> DataFrame:
+def constructor_standings(t: RacingTables, totals: DataFrame | None = None) -> DataFrame:
     """All-time points per known team, best first."""
-    agg = t.results.groupBy("constructor_id").agg(F.sum("points").alias("total_points"))
+    agg = totals or team_totals(t.results)
     return (
         agg.join(t.teams.select("constructor_id", "name"), "constructor_id", "inner")
         .select("constructor_id", "name", "total_points")
@@ -66,10 +80,9 @@ ORDER BY r.total_points DESC NULLS LAST, r.constructor_id
 """
 
 
-def driver_wins(t: RacingTables) -> DataFrame:
+def driver_wins(t: RacingTables, totals: DataFrame | None = None) -> DataFrame:
     """Wins (rows with position 1) per known driver, most first; winless drivers absent."""
-    agg = t.results.where(F.col("position") == 1).groupBy("driver_id").agg(
-        F.count(F.lit(1)).alias("wins"))
+    agg = totals.where("wins > 0") if totals else driver_totals(t.results.where(F.col("position") == 1))
     return (
         agg.join(t.drivers.select("driver_id", "forename", "surname"), "driver_id", "inner")
         .select("driver_id", "forename", "surname", "wins")
@@ -130,15 +143,14 @@ JOIN driver_roster d ON d.driver_id = p.driver_id
 """
 
 
-def driver_consistency(t: RacingTables) -> DataFrame:
+def driver_consistency(t: RacingTables, totals: DataFrame | None = None) -> DataFrame:
     """Mean place and its sample standard deviation per known driver, steadiest first.
 
     The deviation is published under the established column name
     ``position_variance``; it is NULL for a single placed entry, and NULLs
     sort first.
     """
-    agg = t.results.where(F.col("position").isNotNull()).groupBy("driver_id").agg(
-        F.avg("position").alias("avg_position"), F.stddev_samp("position").alias("position_variance"))
+    agg = totals.where("placed > 0") if totals else driver_totals(t.results.where(F.col("position").isNotNull()))
     return (
         agg.join(t.drivers.select("driver_id", "forename", "surname"), "driver_id", "inner")
         .select("driver_id", "forename", "surname", "avg_position", "position_variance")
@@ -155,10 +167,9 @@ ORDER BY r.position_variance ASC NULLS FIRST, r.driver_id
 """
 
 
-def constructor_reliability(t: RacingTables) -> DataFrame:
+def constructor_reliability(t: RacingTables, totals: DataFrame | None = None) -> DataFrame:
     """Percentage of a known team's entries that were classified, best first."""
-    agg = t.results.groupBy("constructor_id").agg(
-        count_if(is_classified()).alias("classified"), F.count(F.lit(1)).alias("entries"))
+    agg = totals or team_totals(t.results)
     return (
         agg.join(t.teams.select("constructor_id", "name"), "constructor_id", "inner")
         .select("constructor_id", "name", percent("classified", "entries").alias("reliability_score"))
@@ -177,14 +188,13 @@ ORDER BY reliability_score DESC NULLS LAST, r.constructor_id
 """
 
 
-def points_efficiency(t: RacingTables) -> DataFrame:
+def points_efficiency(t: RacingTables, totals: DataFrame | None = None) -> DataFrame:
     """All-time points per entry of each known driver, best first.
 
     Total points over *all* rows, so an entry with NULL points still counts
     in the denominator; this is not the mean of the non-NULL points.
     """
-    agg = t.results.groupBy("driver_id").agg(
-        F.sum("points").alias("total_points"), F.count(F.lit(1)).alias("races_entered"))
+    agg = totals or driver_totals(t.results)
     return (
         agg.join(t.drivers.select("driver_id", "forename", "surname"), "driver_id", "inner")
         .select("driver_id", "forename", "surname",
@@ -307,3 +317,13 @@ MARTS = {
     "constructor_reliability": constructor_reliability,
     "points_efficiency": points_efficiency,
 }
+
+# The totals that datasets share when they are written together.
+SHARED_TOTALS = {
+    "driver_standings": driver_totals,
+    "driver_wins": driver_totals,
+    "driver_consistency": driver_totals,
+    "points_efficiency": driver_totals,
+    "constructor_standings": team_totals,
+    "constructor_reliability": team_totals,
+}

@@ -8,7 +8,9 @@ re-fetched requests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import count_if, full_name, is_classified, is_finished
@@ -41,37 +43,33 @@ def _per_result_id(results: DataFrame) -> DataFrame:
 def validate_results(t: RacingTables) -> DataFrame:
     """Rows of the results table failing each of nine checks (0 when none fail).
 
-    The seven row checks come from one scan: each roster's distinct keys are
-    left-joined as a presence flag, so the orphan counts need no scan of
-    their own.  Repeats need one grouping by every column.
+    Rows are counted per driver, team and race id before they meet the rosters,
+    so a join sees one row for each id.  Both checks for repeats come from one
+    grouping of the rows that share a result id.
     """
     r = t.results
 
-    def known(dim: DataFrame, on: list[str], flag: str) -> DataFrame:
-        return dim.select(*on).distinct().withColumn(flag, F.lit(True))
-
-    flagged = (r.join(known(t.drivers, ["driver_id"], "_kd"), "driver_id", "left")
-               .join(known(t.teams, ["constructor_id"], "_kt"), "constructor_id", "left")
-               .join(known(t.races, list(t.race_key), "_kr"), list(t.race_key), "left"))
-    simple = flagged.agg(
-        count_if(F.col("points").isNull()).alias("null_points"),
-        count_if(F.col("position").isNull()).alias("null_position"),
-        count_if(~F.col("position").eqNullSafe(F.col("position_order"))).alias("position_mismatch"),
-        count_if(~is_classified()).alias("unclassified"),
-        count_if(F.col("_kd").isNull()).alias("unknown_driver"),
-        count_if(F.col("_kt").isNull()).alias("unknown_team"),
-        count_if(F.col("_kr").isNull()).alias("unknown_race"),
-    )
-    checks = [simple.unpivot([], simple.columns, "check", "violations")]
-    checks.append(_row_groups(r).agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("violations"))
-                  .select(F.lit("repeated_row").alias("check"), "violations"))
-    checks.append(_per_result_id(r).agg(
-        F.coalesce(F.sum(F.when(F.col("distinct_rows") >= 2, F.col("rows"))), F.lit(0)).alias("violations"))
-        .select(F.lit("shared_result_id").alias("check"), "violations"))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out.select("check", F.col("violations").cast("long"))
+    def unknown(roster: DataFrame, key: list[str], check: str, **row_checks: Column) -> DataFrame:
+        counts = r.groupBy(*key).agg(F.count(F.lit(1)).alias(check), *[c.alias(n) for n, c in row_checks.items()])
+        known = roster.select(*key).distinct().withColumn("_known", F.lit(True))
+        return counts.join(known, key, "left").agg(
+            F.sum(F.when(F.col("_known").isNull(), F.col(check))).alias(check), *[F.sum(n).alias(n) for n in row_checks])
+
+    parts = [
+        unknown(t.teams, ["constructor_id"], "unknown_team",
+                null_points=count_if(F.col("points").isNull()),
+                null_position=count_if(F.col("position").isNull()),
+                position_mismatch=count_if(~F.col("position").eqNullSafe(F.col("position_order"))),
+                unclassified=count_if(~is_classified())),
+        unknown(t.drivers, ["driver_id"], "unknown_driver"),
+        unknown(t.races, list(t.race_key), "unknown_race"),
+        _per_result_id(r).agg(
+            F.sum(F.col("rows") - F.col("distinct_rows")).alias("repeated_row"),
+            F.sum(F.when(F.col("distinct_rows") >= 2, F.col("rows"))).alias("shared_result_id")),
+    ]
+    checks = [part.unpivot([], part.columns, "check", "violations") for part in parts]
+    return reduce(DataFrame.unionByName, checks).select(
+        "check", F.coalesce("violations", F.lit(0)).cast("long").alias("violations"))
 
 
 VALIDATE_RESULTS_SQL = """

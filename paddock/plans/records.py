@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from paddock.functions.columns import count_if, is_classified, percent
 from paddock.operators.ranking import sorted_row_number
 from paddock.operators.running import running_total
+from paddock.plans.marts import driver_totals
 from paddock.sources.tables import RacingTables
 
 
@@ -325,10 +326,10 @@ FROM per_race WHERE pole GROUP BY year
 
 def wins_by_nationality(t: RacingTables) -> DataFrame:
     """Drivers, entries, wins and points per nationality of known drivers."""
-    return (t.results.join(t.drivers.select("driver_id", "nationality"), "driver_id", "inner")
+    return (driver_totals(t.results).join(t.drivers.select("driver_id", "nationality"), "driver_id", "inner")
             .groupBy("nationality").agg(
-                F.countDistinct("driver_id").alias("drivers"), F.count(F.lit(1)).alias("entries"),
-                count_if(F.col("position") == 1).alias("wins"), F.sum("points").alias("points")))
+                F.countDistinct("driver_id").alias("drivers"), F.sum("races_entered").alias("entries"),
+                F.sum("wins").alias("wins"), F.sum("total_points").alias("points")))
 
 
 WINS_BY_NATIONALITY_SQL = """

@@ -15,13 +15,13 @@ master table once and computes every view from the stored copy instead.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import (
-    UNKNOWN_DRIVER, UNKNOWN_TEAM, count_if, driver_label, is_finished, percent, points_or_zero,
+    FINISHED_TEXTS, UNKNOWN_DRIVER, UNKNOWN_TEAM, count_if, driver_label, is_finished, percent, points_or_zero,
     round_half_even, team_label,
 )
 from paddock.operators.shapes import binned_counts, top_k_per_group
@@ -100,12 +100,12 @@ def driver_yearly(t: RacingTables) -> DataFrame:
                       .alias("avg_finish"), "entries")
 
 
-def _team_figures(t: RacingTables) -> DataFrame:
+def _team_figures(t: RacingTables, finished: Sequence[str] = FINISHED_TEXTS) -> DataFrame:
     return by_label(t, ["team"], {
         "entries": (F.count(F.lit(1)), ADD),
         "total_points": (F.sum("points"), ADD),
         "wins": (count_if(F.col("position_order") == 1), ADD),
-        "dnf_count": (count_if(~is_finished()), ADD),
+        "dnf_count": (count_if(~is_finished(texts=finished)), ADD),
     })
 
 
@@ -114,9 +114,12 @@ def team_summary(t: RacingTables) -> DataFrame:
     return _team_figures(t).select("team", "entries", "total_points", "wins")
 
 
-def team_dnf_rate(t: RacingTables) -> DataFrame:
-    """DNFs by the dashboard's status rule per team display name, as a count and a percentage."""
-    return _team_figures(t).select("team", "dnf_count", percent("dnf_count", "entries").alias("dnf_rate"))
+def team_dnf_rate(t: RacingTables, finished: Sequence[str] = FINISHED_TEXTS) -> DataFrame:
+    """DNFs by the dashboard's status rule per team display name, as a count and a percentage.
+
+    An entry whose status contains one of the ``finished`` texts, in any case, is no DNF.
+    """
+    return _team_figures(t, finished).select("team", "dnf_count", percent("dnf_count", "entries").alias("dnf_rate"))
 
 
 def team_headline_metrics(t: RacingTables) -> DataFrame:

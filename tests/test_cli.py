@@ -20,3 +20,11 @@ def test_runs_an_analytic_and_saves_it(spark, sf0001, tmp_path):
     saved = spark.read.parquet(out)
     assert saved.columns == ["driver_id", "forename", "surname", "wins"]
     assert saved.count() > 0
+
+
+def test_selects_a_season_and_a_driver(spark, sf0001, tmp_path):
+    whole, chosen = str(tmp_path / "whole"), str(tmp_path / "chosen")
+    main(["driver_yearly", sf0001, "--save", whole])
+    some = spark.read.parquet(whole).first()
+    main(["driver_yearly", sf0001, "--season", str(some.year), "--driver", some.driver, "--save", chosen])
+    assert spark.read.parquet(chosen).collect() == [some]

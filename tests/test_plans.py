@@ -64,3 +64,27 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     results_scan = [s for s in schema if "position" in s][0]
     assert set(x.split(":")[0] for x in results_scan.split(",")) == {"driver_id", "position"}
     assert "PushedFilters: [IsNotNull(position), EqualTo(position,1)" in plan
+
+
+def test_one_season_of_the_master_table_reads_its_folder_alone(spark, sf0001, tmp_path):
+    master = commands.master_table(spark, sf0001, str(tmp_path))
+    plan = plan_text(master.where("year = 2021"))
+    assert re.search(r"PartitionFilters: \[.*year#\d+ = 2021", plan)
+
+
+def scans(df) -> int:
+    """How often the plan reads the results table."""
+    return len(re.findall(r"Location: \S+ \[\S*race_results", plan_text(df)))
+
+
+def test_results_meet_the_rosters_one_row_per_id(spark, sf0001):
+    """With broadcasts off, no join shuffles result rows: each follows an aggregate over the same key."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        assert scans(commands.wins_by_nationality(spark, sf0001)) == 1
+        # one for each roster, and two to find and group rows that share a result id
+        assert scans(commands.validate_results(spark, sf0001)) == 5
+    finally:
+        spark.conf.set(threshold, before)
