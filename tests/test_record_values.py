@@ -84,6 +84,7 @@ EXPECTED = {
         (2020, 1, "Red Team", 25.0), (2020, 2, "Red Team", 34.0), (2020, 1, "Blue Team", 18.0), (2020, 2, "Blue Team", 30.5),
         (2021, 1, "Red Team", 25.0), (2021, 2, "Red Team", 50.0), (2021, 1, "Blue Team", 0.0), (2021, 2, "Blue Team", 18.0),
         (2021, 1, "Unknown Team", 18.0), (2021, 2, "Unknown Team", 18.0)],
+    rollups.season_champions: [(2020, "Ada Alder", 34.0, 1), (2021, "Ada Alder", 25.0, 1)],
     rollups.season_list: [(2020,), (2021,)],
     rollups.team_list: [("Blue Team",), ("Red Team",), ("Unknown Team",)],
     rollups.active_drivers: [("Ada Alder", 2021), ("Bo Birch", 2021), ("Cy Cédar", 2021), ("Unknown Driver", 2021)],
