@@ -16,7 +16,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.words import WORD_HASHES
@@ -82,6 +83,17 @@ class _Items:
                 yield item, len(shingles), held
 
 
+def _shared_items(spark: SparkSession, benchmark: DataFrame, size: int, containment: float,
+                  batch_bytes: int) -> Iterator[Broadcast]:
+    """The benchmark's items for the tasks, in batches of about ``batch_bytes`` of text."""
+    items = benchmark.where("text is not null").select("item_id", "text")
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    batches = -(-total // batch_bytes) or 1
+    for number in range(batches):
+        batch = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(batches)) == number)
+        yield spark.sparkContext.broadcast(_Items([tuple(r) for r in batch.collect()], size, containment))
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, size: int = 5, containment: float = 0.8,
                  batch_bytes: int = 16_000_000) -> DataFrame:
     """Pairs (doc_id, item_id) where the document holds enough of the item's ``size``-word shingles.
@@ -93,14 +105,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, size: int = 5, containme
     Items go to the tasks in batches of about ``batch_bytes`` of text, and the
     documents are read once for each batch, so a benchmark of any size fits.
     """
-    spark = docs.sparkSession
-    items = benchmark.where("text is not null").select("item_id", "text")
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    batches = -(-total // batch_bytes) or 1
     found = None
-    for number in range(batches):
-        batch = items.where(F.pmod(F.xxhash64("text"), F.lit(batches)) == number)
-        shared = spark.sparkContext.broadcast(_Items([tuple(r) for r in batch.collect()], size, containment))
+    for shared in _shared_items(docs.sparkSession, benchmark, size, containment, batch_bytes):
 
         def search(frames: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             for frame in frames:
@@ -114,6 +120,23 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, size: int = 5, containme
     return found
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, containment: float = 0.8) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    return docs.join(leaked_items(docs, benchmark, size, containment), "doc_id", "left_anti").select(docs.columns)
+def _clean(text: Column, shared: Broadcast) -> Column:
+    """Whether the text holds none of the items."""
+
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        return pd.Series([next(shared.value.found(t), None) is None for t in texts], dtype="bool")
+
+    return clean(text)
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, containment: float = 0.8,
+                  batch_bytes: int = 16_000_000) -> DataFrame:
+    """The documents that hold no benchmark item.
+
+    Each row is judged by its own text, so rows without doc_id are searched too, and
+    a clean one stays although another with its doc_id goes.
+    """
+    for shared in _shared_items(docs.sparkSession, benchmark, size, containment, batch_bytes):
+        docs = docs.where(_clean(F.col("text"), shared))
+    return docs

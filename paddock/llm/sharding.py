@@ -20,16 +20,21 @@ from paddock.llm.tables import numbered, stored
 
 
 def shard_by_size(rows: DataFrame, key: str, size: str, order: Sequence[str], shards: int,
-                  ranges_per_shard: int = 8, draws_per_range: int = 32, seed: int = 7) -> DataFrame:
+                  ranges_per_shard: int = 8, rows_per_range: int = 1_000_000, draws_per_range: int = 32,
+                  seed: int = 7) -> DataFrame:
     """Add ``shard`` (int) and ``slot`` (long, gapless from 0 in each shard).
 
     ``key`` is a 64-bit number.  Rows of one key stay together unless they exceed
     the size of a range, so shards differ from the mean by about an eighth at most,
     and usually far less.  ``order`` breaks ties, so that results repeat.  Sizes are
     not negative.  ``rows`` is read several times: store what is costly to compute.
+
+    A range is one task's work, so there are as many as keep it near
+    ``rows_per_range`` rows, and at least ``ranges_per_shard`` for each shard.
     """
-    ranges = shards * ranges_per_shard
-    total = int(rows.agg(F.sum(size)).first()[0] or 0)
+    total, n = rows.agg(F.coalesce(F.sum(size), F.lit(0)), F.count(F.lit(1))).first()
+    total = int(total)
+    ranges = max(shards * ranges_per_shard, -(-n // rows_per_range))
     fair = max(1, total // ranges)
     drawn = rows.where(F.rand(seed) * total < F.col(size) * (ranges * draws_per_range)).select(key)
     keys = np.sort(np.array([r[0] for r in drawn.collect()], "int64"))  # about ``draws_per_range`` for each range

@@ -169,7 +169,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
             yield pd.DataFrame([(file, part, len(out.documents), out.n_ids)],
                                columns=["file", "part", "n_documents", "n_ids"])
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id").select(
+    # by text within a doc_id, so that one shared by very many rows is spread over files too
+    order = ["doc_id", F.xxhash64("text")]
+    ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order).select(
         F.col("doc_id").cast("string"), "text", F.spark_partition_id().alias("part"))
     files = stored(ordered.mapInPandas(write, FILES), "token-files")
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file

@@ -235,10 +235,11 @@ def test_scores(docs, nothing):
     assert language_model.score_documents(nothing).count() == 0
 
 
-def test_shards_are_even_and_gapless(spark, docs, nothing):
+@pytest.mark.parametrize("rows_per_range", [1_000_000, 20])
+def test_shards_are_even_and_gapless(spark, docs, nothing, rows_per_range):
     rows = [(i, 10 + i % 7, i * 2**40 if i % 3 else 5) for i in range(3000)]  # a key with a third of all rows
     frame = spark.createDataFrame(rows, "doc_id long, size long, key long").repartition(4)
-    got = sharding.shard_by_size(frame, "key", "size", ["doc_id"], 6).collect()
+    got = sharding.shard_by_size(frame, "key", "size", ["doc_id"], 6, rows_per_range=rows_per_range).collect()
     sizes, slots, homes = Counter(), defaultdict(list), defaultdict(set)
     for r in got:
         sizes[r.shard] += r.size
@@ -285,6 +286,12 @@ def test_benchmark_items_inside_documents(spark, nothing):
         assert Counter(map(tuple, got)) == expected
     clean = decontamination.without_leaks(frame, benchmark)
     assert clean.count() == len(rows) - len({d for d, *_ in expected})
+    # rows are judged by their own texts: without doc_id, and with one that they share
+    held = rows[3][1]
+    shared = spark.createDataFrame([(None, held), (1, held), (1, fill()), (None, None)], "doc_id long, text string")
+    for batch in (16_000_000, 300):
+        kept = decontamination.without_leaks(shared, benchmark, batch_bytes=batch).collect()
+        assert sorted(r.doc_id or 0 for r in kept) == [0, 1] and held not in [r.text for r in kept]
     assert decontamination.leaked_items(nothing, benchmark).count() == 0
     assert decontamination.leaked_items(frame, benchmark.where("item_id < 0")).count() == 0
 
@@ -326,6 +333,21 @@ def test_token_files(spark, docs, nothing, tmp_path):
     assert token_files.round_trip(nothing).count() == 0
 
 
+def test_a_common_doc_id_is_spread_over_files(spark, tmp_path):
+    rows = [(5 if i % 3 == 0 else i, f"text {i}") for i in range(600)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # would put so few rows into one file
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        files = token_files.write_token_files(frame, str(tmp_path))
+    finally:
+        spark.conf.set(merging, before)
+    got = token_files.read_token_files(files).orderBy("start").collect()
+    assert [r.doc_id for r in got] == sorted(d for d, _ in rows)
+    assert files.agg({"n_documents": "max"}).first()[0] < 200
+
+
 def test_any_range_of_ids_can_be_read(tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_IDS", 100)
     writer = token_files.TokenWriter(str(tmp_path / "a" / "x.ids"), 9)
