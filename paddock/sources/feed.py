@@ -21,14 +21,12 @@ DEFAULT_SEASONS = (2018, 2024)
 ENTITIES = ("drivers", "constructors", "races", "results")
 
 
-def entity_array(entity: str, body: str | Column = "body") -> Column:
-    """The entity's array parsed from a document body; NULL when unusable.
+def _only_value(body: Column, schema: T.StructType, path: str) -> Column:
+    """What lies at ``path`` in a body that is one JSON object and nothing else.
 
     The parser stops after the first value, so the body is parsed as the only
     element of an array: text after the object then makes it unusable.
     """
-    schema, path = PAYLOADS[entity]
-    body = F.col(body) if isinstance(body, str) else body
     alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(schema), {"mode": "PERMISSIVE"})
     out = F.when(F.size(alone) == 1, alone.getItem(0))
     for part in path.split("."):
@@ -36,6 +34,24 @@ def entity_array(entity: str, body: str | Column = "body") -> Column:
     return out
 
 
+def entity_array(entity: str, body: str | Column = "body") -> Column:
+    """The entity's array parsed from a document body; NULL when unusable.
+
+    One element that is not an object makes the parser reject the whole array.
+    Such an array is parsed again element by element, and its objects stay.
+    """
+    schema, path = PAYLOADS[entity]
+    body = F.col(body) if isinstance(body, str) else body
+    element, texts = schema, T.ArrayType(T.StringType())
+    for part in path.split("."):
+        element = element[part].dataType
+    for part in reversed(path.split(".")):
+        texts = T.StructType([T.StructField(part, texts)])
+    objects = F.filter(_only_value(body, texts, path), lambda text: text.startswith("{"))
+    return F.coalesce(_only_value(body, schema, path),
+                      F.transform(objects, lambda text: F.from_json(text, element.elementType)))
+
+
 def usable_flag(entity: str | Column = "entity", body: str | Column = "body") -> Column:
     """True when the body parses as JSON holding the array of the row's entity."""
     entity = F.col(entity) if isinstance(entity, str) else entity

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -90,6 +90,15 @@ EXPECTED = {
     rollups.active_drivers: [("Ada Alder", 2021), ("Bo Birch", 2021), ("Cy Cédar", 2021), ("Unknown Driver", 2021)],
     rollups.places_gained_summary: [
         ("Ada Alder", 3, -1, -1 / 3), ("Bo Birch", 3, 1, 1 / 3), ("Cy Cédar", 2, -1, -0.5), ("Unknown Driver", 2, 1, 0.5)],
+    rollups.teammate_points_share: [
+        ("Red Team", 2020, "Ada Alder", 34.0, 34.0, 100.0), ("Blue Team", 2020, "Bo Birch", 30.5, 30.5, 100.0),
+        ("Blue Team", 2020, "Cy Cédar", 0.0, 30.5, 0.0), ("Red Team", 2021, "Ada Alder", 25.0, 50.0, 50.0),
+        ("Red Team", 2021, "Bo Birch", 25.0, 50.0, 50.0), ("Blue Team", 2021, "Cy Cédar", 18.0, 18.0, 100.0),
+        ("Blue Team", 2021, "Unknown Driver", 0.0, 18.0, 0.0), ("Unknown Team", 2021, "Unknown Driver", 18.0, 18.0, 100.0)],
+    # starts and places: 2-1, 1-2, 3-3, 1-1, 0-2 in 2020 and 1-1, 4-2, 2-3, 3-1, 1-2 in 2021
+    rollups.grid_finish_correlation: [(2020, 5, 7 / (26 * 14) ** 0.5), (2021, 5, 1 / (34 * 14) ** 0.5)],
+    # the start from the pit lane is left out
+    rollups.finish_from_grid_model: [(2020, 4, 7 / 11, 7 / 11, 49 / 121), (2021, 5, 1 / 34, 59 / 34, 1 / 476)],
 }
 
 
@@ -129,3 +138,22 @@ ON_ODD_ROWS = {
 @pytest.mark.parametrize("build", ON_ODD_ROWS, ids=lambda f: f.__name__)
 def test_values_on_odd_rows(odd_rows, build):
     assert rows_of(build(odd_rows)) == _sorted(ON_ODD_ROWS[build])
+
+
+@pytest.fixture(scope="module")
+def fetched(spark):
+    """Made-up documents: one request fetched three times, twice late, and one that failed twice."""
+    rows = [(1, datetime(2020, 12, 31, 23, 59), "drivers", 2020, 1, "a"), (2, datetime(2021, 1, 2), "drivers", 2020, 1, "b"),
+            (3, datetime(2021, 3, 1), "drivers", 2020, 1, "a"), (4, datetime(2020, 5, 1), "drivers", 2020, 2, None),
+            (5, datetime(2020, 5, 2), "drivers", 2020, 2, None), (6, datetime(2021, 6, 1), "races", 2021, 1, "c")]
+    return spark.createDataFrame([(d, 7, e, s, p, at, 200, body) for d, at, e, s, p, body in rows], schemas.FEED_DOCUMENTS)
+
+
+def test_late_documents(fetched):
+    assert rows_of(quality.late_documents(fetched)) == _sorted([("drivers", 2020, 5, 2, 60), ("races", 2021, 1, 0, None)])
+
+
+def test_refetched_documents(fetched):
+    assert rows_of(quality.refetched_documents(fetched)) == _sorted([
+        (7, "drivers", 2020, 1, 3, 2, datetime(2020, 12, 31, 23, 59), datetime(2021, 3, 1)),
+        (7, "drivers", 2020, 2, 2, 0, datetime(2020, 5, 1), datetime(2020, 5, 2))])
