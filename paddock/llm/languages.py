@@ -134,8 +134,23 @@ def identify(docs: DataFrame) -> DataFrame:
                        language(F.col("text"), known, docs).alias("_found")).select("doc_id", "held_out", "_found.*")
 
 
+def has_letters(text: Column) -> Column:
+    """Whether the text holds any letter."""
+
+    @F.pandas_udf("boolean")
+    def of(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(grams(t)) > 0 for t in texts], dtype="bool")
+
+    return of(text)
+
+
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The documents written in some language, without those that hold no letter at all."""
+    """The documents written in some language, without those that hold no letter at all.
+
+    Where no document is labelled, no language is known to tell them by, and all with letters stay.
+    """
     known = learn_languages(docs)
+    if not known.names:
+        return docs.where(has_letters(F.col("text")))
     return (docs.withColumn("_found", language(F.col("text"), known, docs))
             .where(F.col("_found.lang_pred") != UNKNOWN).select(docs.columns))

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from paddock.llm import (
     chat, decontamination, language_model, languages, packing, sharding, simhash, templates, token_counts, token_files,
@@ -311,6 +312,14 @@ def test_languages(docs, nothing):
     assert languages.in_known_language(docs).columns == docs.columns
 
 
+def test_texts_with_letters_stay_without_labels(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = languages.in_known_language(unlabelled)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(
+        d for d, text in _texts(docs) if any(c.isalpha() for c in text))
+
+
 def test_long_text_is_cut_without_loss(monkeypatch):
     text = _text(random.Random(0), "de", 50)
     whole = languages.grams(text).tolist()
