@@ -85,6 +85,12 @@ def links_within_two_bits(prints: DataFrame) -> DataFrame:
     return around.where(F.size("_all") > 1).select(F.explode("_all").alias("a"), "b").where("a <> b")
 
 
+def _rooted(prints: DataFrame) -> DataFrame:
+    """Distinct ``print`` values with the ``root`` of each one's component."""
+    roots = components(links_within_two_bits(prints)).withColumnRenamed("node", "print")
+    return prints.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
     """Each document's fingerprint and the smallest doc_id reachable over links of at most two bits.
 
@@ -94,8 +100,7 @@ def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
     """
     marked = stored(docs.select("doc_id", fingerprint(F.col("text"), words).alias("print")), "fingerprints")
     prints = stored(marked.groupBy("print").agg(F.min("doc_id").alias("first")), "prints")
-    roots = components(links_within_two_bits(prints)).withColumnRenamed("node", "print")
-    rooted = prints.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
+    rooted = _rooted(prints)
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(least, "root").select("print", "component_id")
     return marked.join(named, "print").select(
@@ -105,11 +110,15 @@ def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
 def one_of_each(docs: DataFrame, words: int = 3) -> DataFrame:
     """The documents without their near duplicates: the one with the smallest doc_id of each group stays.
 
-    Of repeated rows with that doc_id one stays; documents without doc_id all stay.
+    Rows are told apart by doc_id and text, so different texts that share a doc_id
+    are judged each on its own.  One without doc_id stays only where its group has no other.
     """
-    found = near_duplicates(docs.where("doc_id is not null"), words)
-    kept = found.where("doc_id = component_id").select("doc_id").distinct()
-    same = Window.partitionBy("doc_id").orderBy("doc_id")
-    first = (docs.join(kept, "doc_id", "left_semi").withColumn("_copy", F.row_number().over(same))
-             .where("_copy = 1").select(docs.columns))
-    return first.unionByName(docs.where("doc_id is null"))
+    row = F.struct(F.col("doc_id").isNull().alias("_none"), F.col("doc_id").alias("_id"),
+                   F.xxhash64("text").alias("_hash"))
+    prints = stored(docs.select(fingerprint(F.col("text"), words).alias("print"), row.alias("row"))
+                    .groupBy("print").agg(F.min("row").alias("first")), "prints")
+    kept = _rooted(prints).groupBy("root").agg(F.min("first").alias("first")).select("first._id", "first._hash")
+    same = Window.partitionBy("doc_id", "_text").orderBy("doc_id")
+    return (docs.withColumn("_text", F.xxhash64("text"))
+            .join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")), "left_semi")
+            .withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(docs.columns))

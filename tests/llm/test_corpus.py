@@ -155,6 +155,15 @@ def test_near_duplicates(docs, nothing):
     assert simhash.near_duplicates(nothing).count() == simhash.one_of_each(nothing).count() == 0
 
 
+def test_one_of_each_tells_rows_apart_by_text(spark):
+    rng = random.Random(8)
+    a, b, c, d = (_text(rng, lang, 60) for lang in ("en", "de", "en", "de"))
+    # made-up rows: texts that share a doc_id, and copies with and without one
+    rows = [(1, a), (1, b), (1, b), (2, a), (None, b), (None, c), (None, c), (None, d), (3, None), (None, "")]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (1, b), (None, c), (None, d), (3, None)])
+
+
 def test_chain_of_fingerprints_is_one_component(spark):
     prints = [0]
     for bit in range(0, 60, 2):
