@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.llm import (
-    chat, decontamination, language_model, languages, packing, sharding, simhash, token_counts, token_files, topk)
+    alignment, chat, clustering, decontamination, language_model, languages, packing, sharding, simhash, token_counts,
+    token_files, topk)
 from paddock.llm.tables import read_table
 
 
@@ -57,3 +58,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def token_files_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place and checksum in packed token files, as read back from them."""
     return token_files.round_trip(read_table(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's tokens by two tokenizers, aligned on their bytes."""
+    return alignment.token_alignments(read_table(spark, root, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's cluster among 40, after five rounds."""
+    return clustering.cluster_vectors(read_table(spark, root, "embeddings"))

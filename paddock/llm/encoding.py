@@ -19,7 +19,7 @@ _SAFE_CUT = re.compile(r"(?<=\S) ")
 
 # a word of Latin letters, and what follows it from a sign or digit on: such a word is split off by every tokenizer
 # (not with a dotted capital I, whose lower case has a mark that joins what follows)
-_WORD_AND_TAIL = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-@\[-`{-~].*)?", re.DOTALL)
+WORD_AND_TAIL = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-@\[-`{-~].*)?", re.DOTALL)
 
 
 class _UnsafePiece(Exception):
@@ -63,7 +63,7 @@ class TextEncoder(dict):
     def __missing__(self, piece: str) -> bytes:
         if not piece or piece[-1].isspace():
             raise _UnsafePiece
-        parts = None if self.special.search(piece) else _WORD_AND_TAIL.fullmatch(piece)
+        parts = None if self.special.search(piece) else WORD_AND_TAIL.fullmatch(piece)
         if not parts:
             ids = self._ids(" " + piece)
         elif parts[2]:
@@ -111,6 +111,13 @@ class TextEncoder(dict):
             last = [self._ids(" " + rest.pop())] if rest else []
             return b"".join([self._ids(first), *map(self.__getitem__, rest), *last])
 
+    def encode_after_space(self, text: str) -> bytes:
+        """The ids of a space and the text after it."""
+        try:
+            return b"".join(map(self.__getitem__, text.split(" ")))
+        except _UnsafePiece:
+            return self.encode(" " + text)
+
     def ids(self, text: str | None) -> np.ndarray:
         return np.frombuffer(self.encode(text), "<u4")
 

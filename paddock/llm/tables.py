@@ -23,14 +23,15 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` to a shared folder and return the written table.
 
     Later steps then read the same rows however often they run, and a lost
-    executor costs a re-read instead of a recomputation.
+    executor costs a re-read instead of a recomputation.  ``rows_per_file`` limits
+    the length of its files, where 0 sets no limit.
     """
     path = shared_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
