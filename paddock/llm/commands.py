@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.llm import (
-    alignment, chat, clustering, decontamination, language_model, languages, packing, sharding, simhash, token_counts,
-    token_files, topk)
+    alignment, chat, clustering, decontamination, language_model, languages, packing, sharding, shingles, simhash,
+    token_counts, token_files, topk)
 from paddock.llm.tables import read_table
 
 
@@ -68,3 +68,8 @@ def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding's cluster among 40, after five rounds."""
     return clustering.cluster_vectors(read_table(spark, root, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of texts that share at least 85% of their four-word shingles."""
+    return shingles.linked_documents(read_table(spark, root, "documents"))
