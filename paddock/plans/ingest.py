@@ -30,14 +30,14 @@ ORDER = ["season", "doc_id", "pos"]
 
 
 def _elements(feed: DataFrame, entity: str, seasons) -> DataFrame:
-    """The entity's array elements with their position, from raw or already parsed documents."""
+    """The entity's array elements with their position, from raw or already parsed documents; nulls are left out."""
     parsed_col = f"{entity}_items"
     if parsed_col in feed.columns:
         docs = feed.where(F.col("entity") == entity).select("doc_id", "feed_id", "season",
                                                             F.col(parsed_col).alias("items"))
     else:
         docs = entity_documents(feed, entity, seasons)
-    return docs.select("doc_id", "feed_id", "season", F.posexplode("items").alias("pos", "e"))
+    return docs.select("doc_id", "feed_id", "season", F.posexplode("items").alias("pos", "e")).where("e is not null")
 
 
 def driver_candidates(feed: DataFrame, seasons=DEFAULT_SEASONS) -> DataFrame:
@@ -76,12 +76,17 @@ def race_candidates(feed: DataFrame, seasons=DEFAULT_SEASONS) -> DataFrame:
     )
 
 
+def result_elements(feed: DataFrame, seasons=DEFAULT_SEASONS) -> DataFrame:
+    """Every Races[].Results[] element ``x`` of the usable results documents, with its race ``r`` and its place."""
+    races = _elements(feed, "results", seasons).select("season", "doc_id", "feed_id", F.col("pos").alias("race_pos"),
+                                                       F.col("e").alias("r"))
+    return races.select("season", "doc_id", "feed_id", "race_pos", "r",
+                        F.posexplode(F.col("r.Results")).alias("result_pos", "x")).where("x is not null")
+
+
 def result_candidates(feed: DataFrame, seasons=DEFAULT_SEASONS) -> DataFrame:
-    """Every Races[].Results[] element of the usable results documents; all fields but number required."""
-    races = _elements(feed, "results", seasons).select(
-        "season", "doc_id", "feed_id", F.col("pos").alias("race_pos"), F.col("e").alias("r"))
-    rows = races.select("season", "doc_id", "feed_id", "race_pos", "r",
-                        F.posexplode(F.col("r.Results")).alias("result_pos", "x"))
+    """Every result of the usable results documents; all fields but number are required."""
+    rows = result_elements(feed, seasons)
     r, x = F.col("r"), F.col("x")
     season_raw = require(r.season, "result race without season")
     round_raw = require(r.getField("round"), "result race without round")

@@ -34,11 +34,28 @@ def _only_value(body: Column, schema: T.StructType, path: str) -> Column:
     return out
 
 
+def _objects(texts: Column, element: T.StructType) -> Column:
+    """The JSON objects among an array's elements, each parsed on its own; anything else is left out."""
+    nested = {f.name: f.dataType for f in element.fields if isinstance(f.dataType, T.ArrayType)}
+    outer = T.StructType([T.StructField(f.name, T.ArrayType(T.StringType()) if f.name in nested else f.dataType)
+                          for f in element.fields])
+
+    def parsed(text: Column) -> Column:
+        found = F.from_json(text, outer)
+        if not nested:
+            return found
+        return F.struct(*[(_objects(found[name], nested[name].elementType) if name in nested else found[name]).alias(name)
+                          for name in element.names])
+
+    return F.transform(F.filter(texts, lambda text: text.startswith("{")), parsed)
+
+
 def entity_array(entity: str, body: str | Column = "body") -> Column:
     """The entity's array parsed from a document body; NULL when unusable.
 
     One element that is not an object makes the parser reject the whole array.
-    Such an array is parsed again element by element, and its objects stay.
+    Such an array is parsed again element by element, and its objects stay; so are
+    the results within a race.
     """
     schema, path = PAYLOADS[entity]
     body = F.col(body) if isinstance(body, str) else body
@@ -47,9 +64,13 @@ def entity_array(entity: str, body: str | Column = "body") -> Column:
         element = element[part].dataType
     for part in reversed(path.split(".")):
         texts = T.StructType([T.StructField(part, texts)])
-    objects = F.filter(_only_value(body, texts, path), lambda text: text.startswith("{"))
-    return F.coalesce(_only_value(body, schema, path),
-                      F.transform(objects, lambda text: F.from_json(text, element.elementType)))
+    whole = _only_value(body, schema, path)
+    one_by_one = _objects(_only_value(body, texts, path), element.elementType)
+    if entity == "results":
+        # the parser leaves NULL where it rejected a race's results; inside transform, ``whole`` is parsed once
+        whole = F.transform(F.array(whole), lambda races: F.when(
+            F.exists(races, lambda race: race["Results"].isNull()), one_by_one).otherwise(races))[0]
+    return F.coalesce(whole, one_by_one)
 
 
 def usable_flag(entity: str | Column = "entity", body: str | Column = "body") -> Column:
