@@ -44,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--driver", help="only this driver, by the name the result shows")
     parser.add_argument("--team", help="only this team, by the name the result shows")
     parser.add_argument("--season", type=int, dest="year", help="only this season")
+    parser.add_argument("--finished", nargs="+", help="texts of a status that count as finished (dashboard_pages)")
     parser.add_argument("--limit", type=int, default=20, help="rows to print")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list the analytics")
@@ -59,11 +60,13 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(args.master)
     fn = funcs[args.analytic]
-    kwargs = {"out": args.out} if args.out and "out" in inspect.signature(fn).parameters else {}
+    takes = inspect.signature(fn).parameters
+    kwargs = {name: getattr(args, name) for name in ("out", "driver", "team", "year", "finished")
+              if name in takes and getattr(args, name) is not None}
     df = fn(spark, args.folder, **kwargs)
     for column in ("driver", "team", "year"):
         chosen = getattr(args, column)
-        if chosen is not None:
+        if chosen is not None and column not in kwargs:
             if column not in df.columns:
                 parser.error(f"{args.analytic} has no column {column} to select by")
             df = df.where(F.col(column) == chosen)  # Spark moves it below the aggregates, to the scan

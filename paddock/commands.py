@@ -15,10 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.functions.columns import FINISHED_TEXTS
-from paddock.plans import dashboard, jobs, marts, models, quality, records, rollups
+from paddock.plans import car_effects, changes, championships, dashboard, jobs, marts, models, quality, records, rollups
+from paddock.plans.ingest import ingest_results as results_of
 from paddock.session import output_dir
-from paddock.sources.files import check_separate
-from paddock.sources.tables import load_feed, load_tables
+from paddock.sources.files import check_separate, write_many
+from paddock.sources.tables import load_feed, load_tables, source_version
+from paddock.streaming import championships as live
 from paddock.streaming import jobs as streams
 
 
@@ -182,7 +184,10 @@ def title_decider_round(spark: SparkSession, root: str) -> DataFrame:
     return rollups.title_decider_round(_tables(spark, root))
 
 
-def season_points_matrix(spark: SparkSession, root: str) -> DataFrame:
+def season_points_matrix(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    """Every season's round-by-driver points in long form; with ``year``, that season's matrix."""
+    if year is not None:
+        return dashboard.season_points_matrix_wide(_master(spark, root), year)
     return rollups.season_points_matrix(_tables(spark, root))
 
 
@@ -268,6 +273,26 @@ def driver_rating_iterative(spark: SparkSession, root: str) -> DataFrame:
     return models.driver_rating_iterative(_tables(spark, root))
 
 
+def car_adjusted_drivers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The place to expect of each driver in an average car; the cars' own places are written beside it."""
+    out = out or output_dir(spark, "car-effects", root)
+    check_separate(out, [root])
+    drivers, cars = car_effects.car_adjusted_positions(_tables(spark, root))
+    write_many([("drivers", drivers, f"{out}/drivers.parquet", "parquet", None),
+                ("cars", cars, f"{out}/cars.parquet", "parquet", None)])
+    return drivers
+
+
+def rescored_titles(spark: SparkSession, root: str, systems: Sequence[str] = championships.POINTS_SYSTEMS) -> DataFrame:
+    """The winner of every championship under other points systems."""
+    return championships.rescored_titles(results_of(load_feed(spark, root)), systems)
+
+
+def midseason_title_odds(spark: SparkSession, root: str) -> DataFrame:
+    """Each driver's chance of the title after half of the rounds, beside who won it."""
+    return championships.midseason_title_odds(results_of(load_feed(spark, root)))
+
+
 # -- data checks -----------------------------------------------------------------------------
 
 def validate_results(spark: SparkSession, root: str) -> DataFrame:
@@ -298,6 +323,16 @@ def refetched_documents(spark: SparkSession, root: str) -> DataFrame:
     return quality.refetched_documents(load_feed(spark, root))
 
 
+def driver_history(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of seasons with the same number, code, name and nationality of a driver."""
+    return changes.driver_history(load_feed(spark, root))
+
+
+def result_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of results that differ between their first and their last document."""
+    return changes.result_corrections(load_feed(spark, root))
+
+
 # -- loading the landed feed -----------------------------------------------------------------
 
 def _load(spark: SparkSession, root: str, entity: str, out: str | None) -> DataFrame:
@@ -358,6 +393,28 @@ def export_raw_tables_csv(spark: SparkSession, root: str, out: str | None = None
     return jobs.export_raw_tables_csv(_tables(spark, root), out)
 
 
+def quarantine_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean results to one table, broken ones with their reasons to another."""
+    out = out or output_dir(spark, "quarantine", root)
+    check_separate(out, [root])
+    return jobs.quarantine_results(_tables(spark, root), out)
+
+
+def dashboard_pages(spark: SparkSession, root: str, out: str | None = None, driver: str | None = None,
+                    team: str | None = None, year: int | None = None,
+                    finished: Sequence[str] = FINISHED_TEXTS) -> DataFrame:
+    """Every figure of the driver, team and season pages for one choice of each.
+
+    All come from one stored master table, which later calls find again for as long as
+    the source files stay the same.
+    """
+    tables = _tables(spark, root)
+    out = out or output_dir(spark, "pages", root)
+    check_separate(out, [root])
+    return dashboard.dashboard_pages(jobs.kept_master(tables, f"{out}/master-{source_version(tables)}"),
+                                     driver, team, year, finished)
+
+
 # -- incremental jobs, run until the landed files are consumed -------------------------------
 
 def _run(query) -> None:
@@ -392,3 +449,10 @@ def feed_arrivals_daily(spark: SparkSession, root: str, out: str | None = None)
     out = out or output_dir(spark, "stream-arrivals", root)
     _run(streams.feed_arrivals_stream(spark, f"{root}/feed_documents.parquet", f"{out}/table", f"{out}/progress"))
     return streams.feed_arrivals_table(spark, f"{out}/table")
+
+
+def live_championship_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every championship's ranked drivers, kept current while documents land."""
+    out = out or output_dir(spark, "live-championships", root)
+    _run(live.championship_stream(spark, f"{root}/feed_documents.parquet", f"{out}/table", f"{out}/progress"))
+    return live.current_championships(spark, f"{out}/table")

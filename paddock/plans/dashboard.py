@@ -15,11 +15,13 @@ first, for when a view is wanted on its own.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import (
-    count_if, driver_label, is_finished, percent, points_or_zero, round_half_even, team_label,
+    FINISHED_TEXTS, count_if, driver_label, is_finished, percent, points_or_zero, round_half_even, team_label,
 )
 from paddock.operators.ranking import sorted_row_number
 from paddock.operators.shapes import binned_counts, pivot_wide, top_k_per_group
@@ -220,14 +222,14 @@ FROM master_table GROUP BY team
 """
 
 
-def team_dnf_rate(master: DataFrame, team: str | None = None) -> DataFrame:
+def team_dnf_rate(master: DataFrame, team: str | None = None, finished=FINISHED_TEXTS) -> DataFrame:
     """Entries that did not finish by the dashboard's status rule, count and percentage.
 
-    Finished means the status contains 'finished' or the literal 'x lap' in
-    any case; so '+1 Lap' and a NULL status are DNFs.
+    Finished means the status contains one of the ``finished`` texts in any case: by
+    default 'finished' or the literal 'x lap', so '+1 Lap' and a NULL status are DNFs.
     """
     return (_select(master, "team", team).groupBy("team").agg(
-        count_if(~is_finished()).alias("dnf_count"), F.count(F.lit(1)).alias("_rows"))
+        count_if(~is_finished(texts=finished)).alias("dnf_count"), F.count(F.lit(1)).alias("_rows"))
         .select("team", "dnf_count", percent("dnf_count", "_rows").alias("dnf_rate")))
 
 
@@ -240,10 +242,10 @@ FROM master_table GROUP BY team
 """
 
 
-def team_headline_metrics(master: DataFrame, team: str | None = None) -> DataFrame:
+def team_headline_metrics(master: DataFrame, team: str | None = None, finished=FINISHED_TEXTS) -> DataFrame:
     """The team page's figures: points to 0 decimals, DNF rate to 1 decimal."""
     summary = team_summary(master, team)
-    dnf = team_dnf_rate(master, team).select("team", "dnf_rate")
+    dnf = team_dnf_rate(master, team, finished).select("team", "dnf_rate")
     return summary.join(dnf, "team", "inner").select(
         "team", "entries", round_half_even("total_points", 0).alias("total_points"), "wins",
         round_half_even("dnf_rate", 1).alias("dnf_rate"))
@@ -685,3 +687,42 @@ VIEWS = {
     "season_standings": season_standings,
     "title_trajectory": title_trajectory,
 }
+
+# what names a row within a view, as far as the view has it
+ITEM_COLUMNS = ("year", "round", "race_name", "driver", "bin_start")
+
+
+def dashboard_pages(master: DataFrame, driver: str | None = None, team: str | None = None, season: int | None = None,
+                    finished=FINISHED_TEXTS) -> DataFrame:
+    """All figures of the driver, team and season pages for one choice of each.
+
+    Returns a row for every figure: its ``view``, the ``item`` it belongs to (such as a
+    season or race), the ``metric`` and its ``value``.  Without a choice, a page shows the
+    driver who raced last, the first team by name and the latest season.  An unknown
+    choice has no figures.
+    """
+    def first_of(choices: DataFrame):
+        row = choices.first()
+        return row[0] if row else None
+
+    driver = first_of(active_drivers(master)) if driver is None else driver
+    team = first_of(team_list(master)) if team is None else team
+    season = first_of(season_list(master)) if season is None else season
+    if None in (driver, team, season):  # an empty master table
+        master = master.limit(0)
+    views = {
+        "driver": (driver_headline_metrics, driver_yearly, grid_vs_finish, finish_distribution, best_circuits),
+        "team": (team_headline_metrics, driver_contribution),
+        "year": (season_standings, title_trajectory)}
+    choice = {"driver": driver, "team": team, "year": season}
+    pages = []
+    for chosen, functions in views.items():
+        for view in functions:
+            rows = view(master, choice[chosen], **{"finished": finished} if view is team_headline_metrics else {})
+            named = [c for c in ITEM_COLUMNS if c in rows.columns and c != chosen]
+            figures = [c for c in rows.columns if c not in (*named, chosen)]
+            item = F.concat_ws(" | ", *[F.col(c).cast("string") for c in named])
+            pages.append(rows.select(item.alias("item"), *[F.col(c).cast("double").alias(c) for c in figures])
+                         .unpivot("item", figures, "metric", "value")
+                         .select(F.lit(view.__name__).alias("view"), "item", "metric", "value"))
+    return reduce(DataFrame.unionByName, pages)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from paddock.plans import dashboard
 from paddock.plans.ingest import INGESTERS
 from paddock.plans.marts import MARTS, SHARED_TOTALS
+from paddock.plans.quality import judged_results
 from paddock.session import materialize
 from paddock.sources.feed import DEFAULT_SEASONS, ENTITIES, parse_documents, parsed_counts
 from paddock.sources.files import read_csv, write_counted, write_many
@@ -128,6 +129,29 @@ def store_master(t: RacingTables, path: str) -> tuple[DataFrame, int]:
     return built.sparkSession.read.schema(built.schema).parquet(path).select(*built.columns), rows
 
 
+def kept_master(t: RacingTables, path: str) -> DataFrame:
+    """The master table stored at ``path``, written first if nothing is there."""
+    schema = dashboard.master_table(t).schema
+    try:
+        return t.results.sparkSession.read.schema(schema).parquet(path).select(*schema.names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return store_master(t, path)[0]
+
+
+def quarantine_results(t: RacingTables, out_dir: str) -> DataFrame:
+    """Write clean results, once each, to ``results`` and broken ones with their reasons to ``quarantine``.
+
+    Both tables replace those of the last run.  Returns all rows with copies and reasons.
+    """
+    judged = materialize(judged_results(t))
+    clean = F.size("reasons") == 0
+    write_many([("results", judged.where(clean).select(*t.results.columns), f"{out_dir}/results.parquet", "parquet", None),
+                ("quarantine", judged.where(~clean), f"{out_dir}/quarantine.parquet", "parquet", None)])
+    return judged
+
+
 def publish_views(t: RacingTables, out_dir: str) -> DataFrame:
     """Store the master table (partitioned by year) and every dashboard view.
 

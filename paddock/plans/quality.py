@@ -208,3 +208,40 @@ SELECT entity, season, count(*) AS documents, count(*) FILTER (WHERE NOT {_USABL
        count(*) FILTER (WHERE http_status <> 200) AS failed_fetches
 FROM feed_documents GROUP BY entity, season
 """
+
+
+def judged_results(t: RacingTables) -> DataFrame:
+    """Every distinct results row with its number of ``copies`` and the ``reasons`` it is broken for.
+
+    Reasons stand in alphabetical order: null_points, null_position, position_mismatch
+    (also when one place is NULL), shared_result_id (another row has the same id),
+    unknown_driver, unknown_race and unknown_team.  A clean row has none.
+    """
+    columns = t.results.columns
+    rows = t.results.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    shared = rows.groupBy("result_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("result_id", F.lit(True).alias("_shared"))
+    rows = rows.join(shared, "result_id", "left")
+    for roster, key, name in ((t.drivers, ["driver_id"], "_driver"), (t.races, list(t.race_key), "_race"),
+                              (t.teams, ["constructor_id"], "_team")):
+        rows = rows.join(roster.select(*key).distinct().withColumn(name, F.lit(True)), key, "left")
+    reasons = {
+        "null_points": F.col("points").isNull(), "null_position": F.col("position").isNull(),
+        "position_mismatch": ~F.col("position").eqNullSafe(F.col("position_order")),
+        "shared_result_id": F.col("_shared").isNotNull(), "unknown_driver": F.col("_driver").isNull(),
+        "unknown_race": F.col("_race").isNull(), "unknown_team": F.col("_team").isNull()}
+    found = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in reasons.items()]))
+    return rows.select(*columns, "copies", found.alias("reasons"))
+
+
+QUARANTINE_RESULTS_SQL = """
+WITH r AS (SELECT *, count(*) AS copies FROM race_results GROUP BY ALL)
+SELECT *, list_filter([
+  CASE WHEN points IS NULL THEN 'null_points' END,
+  CASE WHEN position IS NULL THEN 'null_position' END,
+  CASE WHEN position IS DISTINCT FROM position_order THEN 'position_mismatch' END,
+  CASE WHEN result_id IN (SELECT result_id FROM r GROUP BY result_id HAVING count(*) > 1) THEN 'shared_result_id' END,
+  CASE WHEN driver_id NOT IN (SELECT driver_id FROM driver_roster WHERE driver_id IS NOT NULL) THEN 'unknown_driver' END,
+  CASE WHEN race_id NOT IN (SELECT race_id FROM race_calendar WHERE race_id IS NOT NULL) THEN 'unknown_race' END,
+  CASE WHEN constructor_id NOT IN (SELECT constructor_id FROM team_roster WHERE constructor_id IS NOT NULL) THEN 'unknown_team' END
+], lambda x: x IS NOT NULL) AS reasons FROM r
+"""

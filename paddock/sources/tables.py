@@ -7,10 +7,13 @@ them prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock.sources import schemas
 
@@ -104,6 +107,14 @@ def load_tables(
     return RacingTables(race_key=("feed_id", "race_id") if ingested else ("race_id",), **frames)
 
 
+def source_version(t: RacingTables) -> str:
+    """A text that changes whenever a file of the four tables does."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = [df.select(file.alias("file")).distinct() for df in (t.results, t.races, t.drivers, t.teams)]
+    total = reduce(DataFrame.union, files).agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0]
+    return hashlib.sha256(str(total).encode()).hexdigest()[:12]
+
+
 def load_feed(spark: SparkSession, root: str) -> DataFrame:
     """The landed feed documents, one row per fetched document."""
     return spark.read.schema(schemas.FEED_DOCUMENTS).parquet(f"{root}/feed_documents.parquet")

@@ -46,7 +46,7 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | N
     return reader.parquet(as_glob(path))
 
 
-def _start(df: DataFrame, handler, checkpoint: str, output_mode: str, once: bool) -> StreamingQuery:
+def start_stream(df: DataFrame, handler, checkpoint: str, output_mode: str, once: bool) -> StreamingQuery:
     writer = (df.writeStream.foreachBatch(handler).outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
@@ -60,7 +60,7 @@ def _ingest_stream(entity: str, spark: SparkSession, source: str, table: str, ch
     def merge(batch: DataFrame, epoch_id: int) -> None:
         write_batch(CANDIDATES[entity](batch, seasons), epoch_id, table, KEYS[entity], ORDERS[entity])
 
-    return _start(docs, merge, checkpoint, "append", once)
+    return start_stream(docs, merge, checkpoint, "append", once)
 
 
 def ingest_drivers_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -114,7 +114,7 @@ def driver_standings_stream(spark: SparkSession, source: str, drivers: DataFrame
             "driver_id", "forename", "surname", "total_points", "races_entered")
         write_batch(known, epoch_id, table, ["driver_id"])
 
-    return _start(totals, merge, checkpoint, "update", once)
+    return start_stream(totals, merge, checkpoint, "update", once)
 
 
 def driver_standings_table(spark: SparkSession, table: str) -> DataFrame:
@@ -142,7 +142,7 @@ def feed_arrivals_stream(spark: SparkSession, source: str, table: str, checkpoin
     def merge(batch: DataFrame, epoch_id: int) -> None:
         write_batch(batch, epoch_id, table, ARRIVAL_KEYS)
 
-    return _start(counts, merge, checkpoint, "update", once)
+    return start_stream(counts, merge, checkpoint, "update", once)
 
 
 def feed_arrivals_table(spark: SparkSession, table: str) -> DataFrame:
