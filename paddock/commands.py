@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.functions.columns import FINISHED_TEXTS
-from paddock.plans import car_effects, changes, championships, dashboard, jobs, marts, models, quality, records, rollups
+from paddock.plans import (
+    car_effects, changes, championships, dashboard, feed_fields, jobs, marts, models, people, quality, records, rollups)
 from paddock.plans.ingest import ingest_results as results_of
 from paddock.session import output_dir
 from paddock.sources.files import check_separate, write_many
@@ -333,6 +334,23 @@ def result_corrections(spark: SparkSession, root: str) -> DataFrame:
     return changes.result_corrections(load_feed(spark, root))
 
 
+def feed_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The fields and types that landed documents hold, for each entity and season."""
+    return feed_fields.field_profile(load_feed(spark, root))
+
+
+def same_person_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Driver ids that belong to one person, despite a slip in name or birth date."""
+    return people.same_person_drivers(_tables(spark, root).drivers)
+
+
+def load_gaps(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Races left without results or calendar entry; the failed requests are written for fetching again."""
+    out = out or output_dir(spark, "gaps", root)
+    check_separate(out, [root])
+    return jobs.find_load_gaps(load_feed(spark, root), out)
+
+
 # -- loading the landed feed -----------------------------------------------------------------
 
 def _load(spark: SparkSession, root: str, entity: str, out: str | None) -> DataFrame:
@@ -361,6 +379,13 @@ def ingest_results(spark: SparkSession, root: str, out: str | None = None) -> Da
     return _load(spark, root, "results", out)
 
 
+def ingest_undeclared_fields(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Driver and team fields that the declared tables leave out, as a table beside them."""
+    out = out or output_dir(spark, "load-undeclared", root)
+    check_separate(out, [root])
+    return jobs.load_undeclared_fields(load_feed(spark, root), out)
+
+
 # -- jobs that write datasets ----------------------------------------------------------------
 
 def ingest_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.plans import dashboard
+from paddock.plans.feed_fields import undeclared_fields
 from paddock.plans.ingest import INGESTERS
 from paddock.plans.marts import MARTS, SHARED_TOTALS
-from paddock.plans.quality import judged_results
+from paddock.plans.quality import failed_requests, judged_results, load_gaps
 from paddock.session import materialize
 from paddock.sources.feed import DEFAULT_SEASONS, ENTITIES, parse_documents, parsed_counts
 from paddock.sources.files import read_csv, write_counted, write_many
@@ -80,6 +81,24 @@ def ingest_refresh(feed: DataFrame, out_dir: str, seasons=DEFAULT_SEASONS) -> Da
     return _report(spark, rows, "entity string, documents bigint, skipped bigint, rows bigint")
 
 
+def find_load_gaps(feed: DataFrame, out_dir: str, seasons=DEFAULT_SEASONS) -> DataFrame:
+    """Races that loading leaves without results or calendar entry.
+
+    Every failed request, of any entity, is written to ``requests`` for fetching again.
+    """
+    parsed = materialize(parse_documents(feed, seasons))
+    failed = materialize(failed_requests(parsed))
+    write_counted(failed, f"{out_dir}/requests.parquet")
+    return load_gaps(INGESTERS["races"](parsed, seasons), INGESTERS["results"](parsed, seasons), failed)
+
+
+def load_undeclared_fields(feed: DataFrame, out_dir: str, seasons=DEFAULT_SEASONS) -> DataFrame:
+    """Write the undeclared fields of the loaded drivers and teams as a table beside theirs, and return it."""
+    fields = materialize(undeclared_fields(feed, seasons))
+    write_counted(fields, f"{out_dir}/undeclared_fields.parquet")
+    return fields
+
+
 def load_entity(feed: DataFrame, entity: str, out_dir: str, seasons=DEFAULT_SEASONS) -> DataFrame:
     """Load one entity's documents into its raw table under ``out_dir`` and return the table.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import count_if, full_name, is_classified, is_finished
-from paddock.sources.feed import usable_flag
+from paddock.sources.feed import ENTITIES, usable_flag
 from paddock.sources.tables import RacingTables
 
 
@@ -210,6 +210,31 @@ FROM feed_documents GROUP BY entity, season
 """
 
 
+def failed_requests(parsed: DataFrame) -> DataFrame:
+    """Requests (feed_id, entity, season, page) none of whose parsed documents is usable."""
+    usable = reduce(Column.__or__, [F.col(f"{e}_items").isNotNull() for e in ENTITIES])
+    return (parsed.groupBy("feed_id", "entity", "season", "page").agg(F.max(usable).alias("_usable"))
+            .where(~F.col("_usable")).drop("_usable"))
+
+
+def load_gaps(races: DataFrame, results: DataFrame, failed: DataFrame) -> DataFrame:
+    """Loaded races without results, and results of races that the calendar lacks.
+
+    ``missing`` names the table without the race, and ``failed_requests`` counts the
+    ``failed`` requests for it in the race's feed and season: 0 tells of a race that never
+    had any, such as a cancelled one.
+    """
+    key = ["feed_id", "race_id"]
+    gaps = (races.select(*key).distinct().withColumn("_races", F.lit(True))
+            .join(results.select(*key).distinct().withColumn("_results", F.lit(True)), key, "full")
+            .where("_races is null or _results is null"))
+    gaps = gaps.select(*key, F.floor(F.col("race_id") / 100).cast("int").alias("season"),
+                       F.when(F.col("_results").isNull(), "results").otherwise("races").alias("missing"))
+    counts = failed.groupBy("feed_id", "season", F.col("entity").alias("missing")).agg(F.count(F.lit(1)).alias("_failed"))
+    return gaps.join(counts, ["feed_id", "season", "missing"], "left").select(
+        *key, "season", "missing", F.coalesce("_failed", F.lit(0)).cast("long").alias("failed_requests"))
+
+
 def judged_results(t: RacingTables) -> DataFrame:
     """Every distinct results row with its number of ``copies`` and the ``reasons`` it is broken for.
 

@@ -50,6 +50,15 @@ def _objects(texts: Column, element: T.StructType) -> Column:
     return F.transform(F.filter(texts, lambda text: text.startswith("{")), parsed)
 
 
+def element_texts(entity: str, body: str | Column = "body") -> Column:
+    """The elements of the entity's array as JSON texts (strings without their quotes); NULL when unusable."""
+    path = PAYLOADS[entity][1]
+    texts = T.ArrayType(T.StringType())
+    for part in reversed(path.split(".")):
+        texts = T.StructType([T.StructField(part, texts)])
+    return _only_value(F.col(body) if isinstance(body, str) else body, texts, path)
+
+
 def entity_array(entity: str, body: str | Column = "body") -> Column:
     """The entity's array parsed from a document body; NULL when unusable.
 
@@ -59,13 +68,11 @@ def entity_array(entity: str, body: str | Column = "body") -> Column:
     """
     schema, path = PAYLOADS[entity]
     body = F.col(body) if isinstance(body, str) else body
-    element, texts = schema, T.ArrayType(T.StringType())
+    element = schema
     for part in path.split("."):
         element = element[part].dataType
-    for part in reversed(path.split(".")):
-        texts = T.StructType([T.StructField(part, texts)])
     whole = _only_value(body, schema, path)
-    one_by_one = _objects(_only_value(body, texts, path), element.elementType)
+    one_by_one = _objects(element_texts(entity, body), element.elementType)
     if entity == "results":
         # the parser leaves NULL where it rejected a race's results; inside transform, ``whole`` is parsed once
         whole = F.transform(F.array(whole), lambda races: F.when(
@@ -129,7 +136,7 @@ def parse_documents(feed: DataFrame, seasons: tuple[int, int] | None = DEFAULT_S
     a loading job that needs every entity reads the bodies once.
     """
     items = [F.when(F.col("entity") == e, entity_array(e)).alias(f"{e}_items") for e in ENTITIES]
-    return feed.where(in_seasons(seasons)).select("doc_id", "feed_id", "entity", "season", *items)
+    return feed.where(in_seasons(seasons)).select("doc_id", "feed_id", "entity", "season", "page", *items)
 
 
 def parsed_counts(parsed: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.session import share_package
 from paddock.sources import schemas
 
 # file stem of each table in a folder of flat tables
@@ -90,6 +91,7 @@ def load_tables(
     layout and schemas of the tables the loading job writes.  With
     ``missing_as_empty`` a table that was never written reads as empty.
     """
+    share_package(spark)
     if layout is None:
         layout = RAW_LAYOUT if ingested else FLAT_LAYOUT
     table_schemas = INGESTED_SCHEMAS if ingested else SCHEMAS
@@ -117,4 +119,5 @@ def source_version(t: RacingTables) -> str:
 
 def load_feed(spark: SparkSession, root: str) -> DataFrame:
     """The landed feed documents, one row per fetched document."""
+    share_package(spark)
     return spark.read.schema(schemas.FEED_DOCUMENTS).parquet(f"{root}/feed_documents.parquet")
