@@ -22,7 +22,7 @@ from paddock.llm.tables import stored
 
 BLOCK_ROWS = 16_384
 DROPPED = 3  # low bits that are left out of the slices
-LARGEST = 1 << 26  # so that exact scores fit 64 bits
+LARGEST = 1 << 62  # whole numbers beyond it do not fit the index
 BLOCK = "ids binary, vectors binary, width int"
 
 
@@ -33,8 +33,8 @@ def _packed(rows: DataFrame, block_rows: int) -> DataFrame:
         for frame in frames:
             for at in range(0, len(frame), block_rows):
                 part = frame[at:at + block_rows]
-                width = max(map(len, part["components"]))
-                vectors = np.zeros((len(part), width), "<i4")
+                width = max(1, *map(len, part["components"]))
+                vectors = np.zeros((len(part), width), "<i8")
                 for row, values in zip(vectors, part["components"]):
                     row[:len(values)] = values
                 yield pd.DataFrame({"ids": [part["vec_id"].to_numpy("<i8").tobytes()], "vectors": [vectors.tobytes()],
@@ -44,15 +44,16 @@ def _packed(rows: DataFrame, block_rows: int) -> DataFrame:
 
 
 def _unpacked(ids: bytes, vectors: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(ids, "<i8"), np.frombuffer(vectors, "<i4").reshape(-1, width)
+    return np.frombuffer(ids, "<i8"), np.frombuffer(vectors, "<i8").reshape(-1, width)
 
 
 class BitSlices:
     """Bitmaps of a block's quantised attributes: ``slices[attribute, bit]`` holds a bit for each row."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors, self.rows = ids, vectors.astype("int64"), len(ids)
+        self.ids, self.vectors, self.rows = ids, vectors, len(ids)
         bits = int(np.abs(self.vectors).max(initial=1)).bit_length()
+        self.largest_bits = bits
         self.base = 1 << bits  # added to every value, to make it positive
         self.bits = max(1, bits + 1 - DROPPED)
         words = -(-self.rows // 64)
@@ -71,9 +72,11 @@ class BitSlices:
         columns: list[list[np.ndarray]] = []
         for bit in range(int(np.abs(query).max()).bit_length()):
             weighted = np.nonzero(np.abs(query) >> bit & 1)[0]
+            if not len(weighted):
+                continue
             flip = np.where(query[weighted] < 0, ~np.uint64(0), np.uint64(0))[:, None]
             for b in range(self.bits):
-                while len(columns) <= bit + b:
+                while len(columns) <= bit + b:  # places that no weight reaches stay empty
                     columns.append([])
                 columns[bit + b].append(self.slices[weighted, b] ^ flip)
         out, at = [], 0
@@ -119,6 +122,13 @@ class BitSlices:
                 above, tied = above | tied & sums[bit], tied & ~sums[bit]
         return np.nonzero(np.unpackbits((above | tied).view("uint8"), bitorder="little"))[0]
 
+    def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Exact products; one that does not fit 64 bits raises OverflowError."""
+        vectors = self.vectors[rows]
+        if float(1 << self.largest_bits) * np.abs(query).astype(float).sum() < 2 ** 63:
+            return vectors @ query
+        return np.array((vectors.astype(object) @ query.astype(object)).tolist(), "int64")
+
     def best(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and exact scores of the k best rows but the query's own; ties go to smaller ids."""
         rows = np.arange(self.rows)
@@ -127,10 +137,10 @@ class BitSlices:
         if k_own < self.rows and query.any():
             sums = self.sums(query)
             # the bits left out add up to less than this, in units of the slices
-            slack = int(np.abs(query).sum())
+            slack = sum(map(abs, query.tolist()))
             rows = self._at_least(sums, max(0, self._kth(sums, k_own) - slack))
         rows = rows[self.ids[rows] != own]
-        scores, ids = self.vectors[rows] @ query, self.ids[rows]
+        scores, ids = self._scores(rows, query), self.ids[rows]
         order = np.lexsort((ids, -scores))[:k]
         return ids[order], scores[order]
 
@@ -139,14 +149,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, block_rows: int
     """For each query the ``k`` rows of ``vectors`` with the highest inner products, but its own.
 
     Both take columns vec_id and components (array<bigint>).  Shorter vectors count
-    as filled with zeros.  Rows whose vec_id equals the query's are its own.
+    as filled with zeros.  Rows whose vec_id equals the query's are its own.  A query that
+    occurs repeatedly is answered once; repeated rows of ``vectors`` count each time.
     Returns query_id, rank (from 1), vec_id, score; ties go to the smaller vec_id.
 
     Every block of queries meets every block of vectors, and only ``k`` rows for
     each query leave such a meeting.
     """
     blocks = stored(_packed(vectors, block_rows), "vector-blocks")
-    asked = stored(_packed(queries, 1024), "query-blocks").toDF("query_ids", "query_vectors", "query_width")
+    asked = stored(_packed(queries.distinct(), 1024), "query-blocks").toDF("query_ids", "query_vectors", "query_width")
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, index = None, None
@@ -170,18 +181,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, block_rows: int
 def components(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """Vectors as whole numbers, floor(scale x component).
 
-    Rows take no part without vec_id, without components, or with one that is null,
-    not finite or too large for an exact score.
+    Rows take no part without vec_id, without components, or with one that is null or
+    not finite.  A number of 2^62 or more fails the job, and so does a score beyond 64 bits.
     """
-    sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x * scale) < LARGEST))
-    return (embeddings.where("vec_id is not null and size(embedding) > 0").where(sound)
-            .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("components")))
+    sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    fits = F.forall("embedding", lambda x: F.abs(x.cast("double") * scale) < LARGEST)
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    return embeddings.where("vec_id is not null and embedding is not null").where(sound).select(
+        "vec_id", F.when(fits, whole).otherwise(F.raise_error(F.lit("a scaled component is 2^62 or more"))).alias("components"))
 
 
 NEAREST_EMBEDDINGS_SQL = """
 WITH vectors AS (
     SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS v FROM embeddings
-    WHERE vec_id IS NOT NULL AND len(embedding) > 0
+    WHERE vec_id IS NOT NULL AND embedding IS NOT NULL
       AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0),
 scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.v, c.v)::BIGINT AS score
