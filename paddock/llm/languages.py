@@ -83,6 +83,13 @@ class Languages:
             chosen, reached, shares = [*chosen, other], best, mixed
         return sorted(((self.names[n], float(s)) for n, s in zip(chosen, shares)), key=lambda x: (-x[1], x[0]))
 
+    def explain(self, text: str | None) -> bool:
+        """Whether some language makes the text likelier than if all sequences were equally likely."""
+        seen, counts = np.unique(grams(text), return_counts=True)
+        if not len(seen) or not self.names:
+            return False
+        return bool((np.log(self.likelihood[:, seen] * BUCKETS) @ counts).max() > 0)
+
 
 def learn_languages(labelled: DataFrame) -> Languages:
     """Learn from all rows of ``labelled`` (text, lang); rows without either teach nothing."""
@@ -128,7 +135,11 @@ def held_out(doc_id: Column, parts: int = 4) -> Column:
 
 
 def identify(docs: DataFrame) -> DataFrame:
-    """Predicted languages of all documents, learned from the labelled ones that are not held out."""
+    """Predicted languages of all documents, learned from the labelled ones that are not held out.
+
+    Null and empty texts and those without letters are ``und`` with score 0.  Repeated rows
+    stay, each with the same prediction.
+    """
     known = learn_languages(docs.where(~held_out(F.col("doc_id"))))
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                        language(F.col("text"), known, docs).alias("_found")).select("doc_id", "held_out", "_found.*")
@@ -145,12 +156,20 @@ def has_letters(text: Column) -> Column:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The documents written in some language, without those that hold no letter at all.
+    """The documents written in one of the languages that the labelled ones teach.
 
-    Where no document is labelled, no language is known to tell them by, and all with letters stay.
+    Texts that no language explains better than chance go: null and empty ones, those
+    without letters, random letters and languages that no label names.  Where no document
+    is labelled, no language is known to tell them by, and all with letters stay.
+    Repeated rows are judged alike.
     """
     known = learn_languages(docs)
     if not known.names:
         return docs.where(has_letters(F.col("text")))
-    return (docs.withColumn("_found", language(F.col("text"), known, docs))
-            .where(F.col("_found.lang_pred") != UNKNOWN).select(docs.columns))
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    @F.pandas_udf("boolean")
+    def explained(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.explain(t) for t in texts], dtype="bool")
+
+    return docs.where(explained("text"))

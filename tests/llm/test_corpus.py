@@ -155,6 +155,16 @@ def test_near_duplicates(docs, nothing):
     assert simhash.near_duplicates(nothing).count() == simhash.one_of_each(nothing).count() == 0
 
 
+def test_texts_in_no_known_language_go(spark, docs):
+    """Made-up random letters and unlearned languages go; labelled documents stay, held out or not."""
+    rng = random.Random(3)
+    noise = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(40))
+    others = [(900, noise), (901, "Это русский текст о погоде"), (902, "日本語の文章です")]
+    texts = docs.select("doc_id", "text", "lang").union(spark.createDataFrame([(*o, None) for o in others], "a long, b string, c string"))
+    kept = {r.doc_id for r in languages.in_known_language(texts.withColumn("_found", F.lit(1))).collect()}
+    assert kept == {i for i, text in _texts(docs) if any(c.isalpha() for c in text)}
+
+
 def test_one_of_each_tells_rows_apart_by_text(spark):
     rng = random.Random(8)
     a, b, c, d = (_text(rng, lang, 60) for lang in ("en", "de", "en", "de"))
@@ -181,7 +191,7 @@ def test_nearest_neighbours_with_ties_and_odd_rows(spark):
     rows = [(i, v) for i, v in enumerate(vectors)]
     rows += [(400, vectors[7]), (500, None), (501, [float("nan")] * 9), (502, [1.0, None]), (None, vectors[1]), (600, []), (700, [0.0] * 9)]
     embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
-    numbers = {i: np.floor(np.array(v) * 1024).astype(int) for i, v in rows[:301] + rows[-1:]}
+    numbers = {i: np.floor(np.array(v or [0.0] * 9) * 1024).astype(int) for i, v in rows[:301] + rows[-2:]}
     expected = set()
     for q in (i for i in numbers if i % 100 == 0):
         best = sorted((-int(v @ numbers[q]), i) for i, v in numbers.items() if i != q)[:10]
@@ -190,6 +200,18 @@ def test_nearest_neighbours_with_ties_and_odd_rows(spark):
     assert topk.nearest_embeddings(embeddings.where("vec_id < 0")).count() == 0
 
 
+def test_nearest_neighbours_of_large_vectors_and_repeated_queries(spark):
+    rows = [(i, [float(i % 7), -float(i % 5)]) for i in range(40)] + [(50, [70_000.0, 1.0]), (51, [-3e6, 2e6]), (0, [0.0, -0.0]), (0, [0.0, 0.0])]
+    rows += [(100, [3e6, 5.0]), (100, [3e6, 5.0])]
+    embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(2)
+    got = sorted((r["rank"], r.vec_id, r.score) for r in topk.nearest_embeddings(embeddings).collect() if r.query_id == 100)
+    query = (3_000_000 * 1024, 5 * 1024)
+    scores = sorted((-sum(q * int(x * 1024) for q, x in zip(query, v)), i) for i, v in rows if i != 100)
+    assert got == [(rank, i, -s) for rank, (s, i) in enumerate(scores[:10], 1)]
+    with pytest.raises(Exception, match="OverflowError|2\\^62"):
+        topk.nearest_embeddings(spark.createDataFrame([(0, [4e9]), (1, [4e9])], "vec_id long, embedding array<double>")).collect()
+
+
 def test_nearest_neighbours_agree_with_sql(spark, sf0001):
     import duckdb
 
