@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from paddock.llm.encoding import WORD_AND_TAIL, TextEncoder, tokenizer_file
 from paddock.llm.tables import stored
 
-PART_BYTES = 4_000_000  # about so much text is aligned at once
+KEPT = 200_000  # pieces of text whose ids a worker remembers, by each tokenizer
+PART_BYTES = 500_000  # about so much text is aligned at once
 
 
 class PieceEncoder(dict):
@@ -38,7 +39,7 @@ class PieceEncoder(dict):
     whose tokens do not spell it out has None.
     """
 
-    def __init__(self, path: str, limit: int = 600_000, longest: int = 64):
+    def __init__(self, path: str, limit: int, longest: int = 64):
         from sentencepiece import SentencePieceProcessor
 
         super().__init__()
@@ -87,7 +88,7 @@ class TokenPairs:
     """Encodes texts by a byte-level tokenizer (A) and by a sentencepiece model (B)."""
 
     def __init__(self, a_path: str, b_path: str):
-        self.a, self.b = TextEncoder(a_path), PieceEncoder(b_path)
+        self.a, self.b = TextEncoder(a_path, KEPT), PieceEncoder(b_path, KEPT)
         self.a.special = re.compile(r"(?!)")  # special tokens are plain text here
 
     def lengths(self) -> tuple[np.ndarray, np.ndarray]:
