@@ -11,14 +11,15 @@ between sets keep its lists from being compared whole:
   linked to a leader that many copies are like; in a list, members of the largest such
   group then meet only those outside it, and so on with each link found.
 
-Sketches of 512 bits tell most other pairs apart: two sets differ in at least as many
-shingles as their sketches in bits.  What remains is verified on the shingles themselves.
+Sketches tell most other pairs apart: two sets differ in at least as many shingles as
+their sketches in bits.  What remains is verified on the shingles themselves.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -28,27 +29,81 @@ from pyspark.sql import functions as F
 
 from paddock.llm.components import components
 from paddock.llm.tables import stored
-from paddock.llm.words import WORD_HASHES
 
 KEYS = 4  # smallest hashes by which likely leaders are found
 SAMPLED = 20_000  # sets that tell which shingles are common; this changes the order of shingles, never the result
+OTHER = {"content": "other", "n": "other_n", "sketch": "other_sketch"}
 COMMON = 8  # a shingle in so many sampled sets is common
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F,
                 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], "uint64")
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ values >> np.uint64(30)) * ODD[6]
+    return values ^ values >> np.uint64(29)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Different values, ascending."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
+@cache
+def _bytes_table() -> tuple[np.ndarray, np.ndarray]:
+    """A random number for every byte, capital letters as small ones, and which bytes are white space."""
+    numbers = _mixed(np.arange(1, 257, dtype="uint64") * ODD[0])
+    numbers[65:91] = numbers[97:123]
+    return numbers, np.isin(np.arange(256), [32, *range(9, 14)])
+
+
+@cache
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, from 0 to ``length``."""
+    inverse = pow(int(ODD[1]), -1, 1 << 64)
+    return tuple(np.multiply.accumulate(np.append(np.uint64(1), np.full(length, base, "uint64")))
+                 for base in (ODD[1], np.uint64(inverse)))
+
+
 def shingles_of(text: str | None, words: int) -> np.ndarray:
-    """Distinct hashes of the text's word shingles, ascending; of the whole sequence if it is shorter."""
-    parts = text.encode().lower().split() if text else []  # bytes: A-Z and ASCII white space only
-    if not parts:
+    """Distinct hashes of the text's word shingles, ascending; of the whole sequence if it is shorter.
+
+    Words end at ASCII white space, and A-Z count as a-z.  All words are hashed at once, as
+    differences between the sums over all bytes up to their ends.
+    """
+    letters = np.frombuffer(f" {text or ''} ".encode(), "uint8")
+    numbers, spaces = _bytes_table()
+    edges = np.flatnonzero(np.diff(spaces[letters])) + 1
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
         return np.zeros(0, "uint64")
-    hashes = np.fromiter(map(WORD_HASHES.__getitem__, parts), "uint64", len(parts))
-    width = min(words, len(parts))
-    sums = np.full(len(parts) - width + 1, width, "uint64")
+    power, inverse = _powers(1 << (len(letters)).bit_length())
+    upto = np.append(np.uint64(0), np.cumsum(numbers[letters] * power[:len(letters)], dtype="uint64"))
+    hashes = _mixed((upto[ends] - upto[starts]) * inverse[starts])
+    width = min(words, len(hashes))
+    sums = np.full(len(hashes) - width + 1, width, "uint64")
     for place in range(width):
         sums = (sums ^ hashes[place:place + len(sums)]) * ODD[place % len(ODD)]
         sums ^= sums >> np.uint64(29)
-    return np.unique(sums)
+    return _distinct(sums)
+
+
+def _sketch(shingles: np.ndarray) -> bytes:
+    """For each of at least as many places as there are shingles, whether an odd number of them falls there."""
+    places = max(512, 1 << (len(shingles)).bit_length())
+    falls = np.bincount((shingles & np.uint64(places - 1)).astype("int64"), minlength=places)
+    return np.packbits((falls & 1).astype("uint8")).tobytes()
+
+
+def _sketches_apart(a: bytes, b: bytes) -> int:
+    """In how many bits two sketches differ; the longer one is folded to the length of the other."""
+    short, long = sorted((np.frombuffer(a, "uint8"), np.frombuffer(b, "uint8")), key=len)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0) ^ short).sum())
+
+
+def _content(shingles: np.ndarray) -> int:
+    """A hash of a whole set."""
+    return int(np.uint64(xxhash.xxh64_intdigest(shingles.tobytes())).astype("int64"))
 
 
 def _marks(docs: DataFrame, words: int) -> DataFrame:
@@ -61,13 +116,12 @@ def _marks(docs: DataFrame, words: int) -> DataFrame:
                 own = shingles_of(text, words)
                 bits = np.packbits(np.bincount((own >> np.uint64(55)).astype("int64"), minlength=512).astype("uint8") & 1)
                 keys = [(own * odd).min().astype("int64") for odd in ODD[:KEYS]] if len(own) else []
-                rows.append((len(own), np.uint64(xxhash.xxh64_intdigest(own.tobytes())).astype("int64"), keys,
-                             bits.view("int64")))
-            yield pd.DataFrame(rows, columns=["n", "content", "keys", "sketch"]).assign(id=frame["id"].to_numpy())
+                rows.append((len(own), _content(own), keys, bits.view("int64"), _sketch(own)))
+            yield pd.DataFrame(rows, columns=["n", "content", "keys", "sketch", "wide"]).assign(id=frame["id"].to_numpy())
 
     # ids travel as text: beside a null, numbers would become floats
     marked = docs.select(F.col("doc_id").cast("string").alias("id"), "text").mapInPandas(
-        mark, "n bigint, content bigint, keys array<bigint>, sketch array<bigint>, id string")
+        mark, "n bigint, content bigint, keys array<bigint>, sketch array<bigint>, wide binary, id string")
     return marked.withColumn("id", F.col("id").cast("long"))
 
 
@@ -82,40 +136,45 @@ def _allowed(percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (content, other) that are linked, by their shingles."""
-    involved = pairs.select("content").union(pairs.select("other")).distinct()
-    ids = sets.join(involved, "content", "left_semi").select(F.col("id").alias("doc_id")).distinct()
+    """Those of the ``pairs`` (content, other) that are linked, by their shingles.
 
-    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            own = [shingles_of(text, words).tobytes() for text in frame["text"]]
-            yield pd.DataFrame({"content": np.array([xxhash.xxh64_intdigest(s) for s in own], "uint64").view("int64"),
-                                "shingles": own})
+    Sketches as wide as the sets tell long ones apart first, so few texts travel.
+    """
+    @F.pandas_udf("boolean")
+    def near(a: pd.Series, b: pd.Series, allowed: pd.Series) -> pd.Series:
+        return pd.Series([_sketches_apart(x, y) <= most for x, y, most in zip(a, b, allowed)], dtype=bool)
 
-    texts = stored(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").select("text")
-                   .mapInPandas(read, "content bigint, shingles binary").dropDuplicates(["content"]), "shingles")
+    wide = sets.select("content", "n", "wide")
+    pairs = stored(pairs.select("content", "other").join(wide, "content").join(wide.toDF("other", "other_n", "other_wide"), "other")
+                   .where(near("wide", "other_wide", _allowed(percent))).select("content", "other"), "near-pairs")
+    involved = stored(pairs.select("content").union(pairs.select("other")).distinct(), "involved")
+    ids = sets.join(involved, "content", "left_semi").select(F.col("id").alias("doc_id"), "content")
+    texts = docs.select("doc_id", "text").join(ids, "doc_id").select("content", "text")  # shorter than their shingles
 
     @F.pandas_udf("boolean")
-    def linked(a: pd.Series, b: pd.Series) -> pd.Series:
+    def linked(content: pd.Series, text: pd.Series, other: pd.Series, other_text: pd.Series) -> pd.Series:
         found = []
-        for x, y in zip(a, b):
-            total = (len(x) + len(y)) // 8
-            union = len(np.unique(np.frombuffer(x + y, "uint64")))
-            found.append(100 * (total - union) >= percent * union)
+        for *contents, x, y in zip(content, other, text, other_text):
+            own = [shingles_of(x, words), shingles_of(y, words)]
+            union = len(_distinct(np.concatenate(own)))
+            shared = len(own[0]) + len(own[1]) - union
+            # a doc_id can have several texts, of which one is meant
+            found.append([*map(_content, own)] == contents and 100 * shared >= percent * union)
         return pd.Series(found, dtype=bool)
 
-    others = texts.toDF("other", "other_shingles")
-    return (pairs.select("content", "other").join(texts, "content").join(others, "other")
-            .where(linked("shingles", "other_shingles")).select("content", "other"))
+    return (pairs.select("content", "other").join(texts, "content").join(texts.toDF("other", "other_text"), "other")
+            .where(linked("content", "text", "other", "other_text")).select("content", "other"))
 
 
 def _stars(sets: DataFrame, percent: int) -> DataFrame:
     """Each set with its most promising leader: of sets with a smallest hash in common, the one with most copies."""
-    keyed = sets.select("content", "n", "sketch", "copies", F.posexplode("keys").alias("order", "key"))
-    rank = F.struct(-F.col("copies"), F.col("content").alias("other"), F.col("n").alias("other_n"),
-                    F.col("sketch").alias("other_sketch"))
-    leaders = keyed.groupBy("order", "key").agg(F.min(rank).alias("leader")).select("order", "key", "leader.*")
-    near = (keyed.join(leaders, ["order", "key"]).where("content <> other")
+    keyed = sets.select("content", "copies", F.posexplode("keys").alias("order", "key"))
+    leaders = (keyed.groupBy("order", "key").agg(F.min(F.struct(-F.col("copies"), "content")).alias("leader"),
+                                                 F.count(F.lit(1)).alias("n"))
+               .where("n > 1").select("order", "key", F.col("leader.content").alias("other")))
+    led = keyed.join(leaders, ["order", "key"]).where("content <> other").select("content", "other").distinct()
+    near = (led.join(sets.select("content", "n", "sketch"), "content")
+            .join(sets.select(*[F.col(c).alias(o) for c, o in OTHER.items()]), "other")
             .withColumn("apart", _apart("sketch", "other_sketch")).where(F.col("apart") <= _allowed(percent)))
     return near.groupBy("content").agg(F.min(F.struct("apart", "other")).alias("best")).select("content", "best.other")
 
@@ -150,14 +209,25 @@ def _first_shingles(docs: DataFrame, common: np.ndarray, words: int, percent: in
                 is_common = common[np.searchsorted(common, own)] == own
                 first = len(own) - math.ceil(percent * len(own) / 100) + 1
                 head = np.concatenate([own[~is_common][:first], own[is_common][:first]])[:first]
-                content = np.uint64(xxhash.xxh64_intdigest(own.tobytes())).astype("int64")
-                out.append((head.view("int64"), np.full(first, content), np.arange(len(own), len(own) - first, -1)))
+                out.append((head.view("int64"), np.full(first, _content(own)), np.arange(len(own), len(own) - first, -1)))
             if out:
                 yield pd.DataFrame(dict(zip(("shingle", "content", "left"), map(np.concatenate, zip(*out)))))
 
     return docs.select("text").mapInPandas(read, "shingle bigint, content bigint, left bigint")
 
 
+def _distinct_lists(first: DataFrame) -> DataFrame:
+    """The rows of ``first`` whose shingle several sets have, without lists that hold the same sets as another."""
+    ends = F.min("content").alias("low"), F.max("content").alias("high")
+    repeated = first.groupBy("shingle").agg(*ends).where("low < high").select("shingle")
+    rows = stored(first.join(repeated, "shingle").distinct(), "lists")
+    lists = rows.groupBy("shingle").agg(*ends, F.sum(F.xxhash64("content").cast("decimal(20,0)")).alias("sets"),
+                                        F.max("left").alias("left"))
+    # the earliest shingle of equal lists leaves every set most shingles
+    earliest = lists.groupBy("low", "high", "sets").agg(F.max(F.struct("left", "shingle")).alias("first"))
+    return rows.join(earliest.select("first.shingle"), "shingle", "left_semi")
+
+
 def _size_block(n: Column, percent: int) -> Column:
     """Blocks of like size: linked sets lie in the same block or in neighbouring ones."""
     return F.floor(F.log(n.cast("double")) / math.log(100 / percent)).cast("int")
@@ -197,7 +267,7 @@ def linked_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Data
     marked = stored(_marks(docs, words), "marks")
     sets = stored(marked.where("n > 0 and id is not null").groupBy("content").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"),
-        *[F.first(c).alias(c) for c in ("n", "keys", "sketch")]), "sets")
+        *[F.first(c).alias(c) for c in ("n", "keys", "sketch", "wide")]), "sets")
     known = docs.where("doc_id is not null")
 
     stars = stored(_verified(_stars(sets, percent), known, sets, words, percent), "stars")
@@ -207,9 +277,7 @@ def linked_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Data
            .join(members, "leader", "left").withColumn("members", F.coalesce("members", F.lit(1))))
 
     first = _first_shingles(known, _common_shingles(known, sets, words), words, percent)
-    repeated = (first.groupBy("shingle").agg(F.min("content").alias("_low"), F.max("content").alias("_high"))
-                .where("_low < _high").select("shingle"))
-    index = stored(first.join(repeated, "shingle").distinct().join(led, "content"), "index")
+    index = stored(_distinct_lists(first).join(led, "content"), "index")
     met = stored(_met_in_lists(index, percent), "met")
 
     links = stars
@@ -224,7 +292,7 @@ def linked_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Data
             pairs = (met.groupBy(F.least("content_root", "other_root"), F.greatest("content_root", "other_root"))
                      .agg(F.min(F.struct("apart", "content", "other")).alias("best")).select("best.*"))
         met = met.drop("content_root", "other_root")
-        links = stored(links.union(_verified(stored(pairs, "pairs"), known, sets, words, percent)), "links")
+        links = stored(links.union(_verified(pairs, known, sets, words, percent)), "links")
 
     roots = components(links.toDF("a", "b")).withColumnRenamed("node", "content")
     rooted = sets.select("content", "id").join(roots, "content", "left").withColumn("root", F.coalesce("root", "content"))
