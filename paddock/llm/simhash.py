@@ -6,9 +6,9 @@ changes one count by one, so the Manhattan distance between two embeddings never
 exceeds the number of differing bits.  The embeddings lie on a grid, and two that
 are at most two steps apart have a grid point at most one step from both.  An
 equal-key join on those points is therefore the range join; it leaves few
-candidates, which are then verified on the bits themselves in the same way: two
-fingerprints differ in at most two bits exactly when some 64-bit value is at most
-one bit from both.
+candidates.  These are verified on the bits themselves: two fingerprints differ in at
+most two bits exactly when some 64-bit value is at most one bit from both, and such a
+value lies at a grid point that both reach.
 
 All fingerprints around one value are linked to the smallest of them, which
 connects what all their pairs would connect.  No pairs are formed, so thousands of
@@ -62,6 +62,10 @@ def fingerprint(text: Column, words: int = 3) -> Column:
     return of(text)
 
 
+def _signed(value: int) -> int:
+    return value - (1 << 64) if value >> 63 else value
+
+
 def _cell(print_: Column) -> Column:
     """The embedding as one number: each 2-bit segment holds its own count of set bits."""
     odd = F.lit(0x5555555555555555)
@@ -69,19 +73,32 @@ def _cell(print_: Column) -> Column:
     return low.bitwiseXOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
 
 
+def _cells_around(cell: Column) -> Column:
+    """The grid point ``cell`` and all that are one step from it, as an array."""
+    def steps(segment: int) -> Column:
+        count = F.shiftrightunsigned(cell, 2 * segment).bitwiseAND(F.lit(3))
+        less, more = (cell.bitwiseXOR(F.lit(_signed(change << 2 * segment))) for change in (1, 3))
+        # a count of 1 goes to 0 and to 2; of the others, 0 differs from 1 in one bit and 2 in both
+        return F.when(count == 1, F.array(less, more)).when(count == 0, F.array(less)).otherwise(F.array(more))
+
+    return F.flatten(F.array(F.array(cell), *map(steps, range(32))))
+
+
 def links_within_two_bits(prints: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct ``print`` values at most two bits apart."""
     own = F.col("print")
-    # each row becomes 65: deal them out before, however few files hold them
+    # each row becomes about 49: deal them out before, however few files hold them
     prints = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "print")
-    steps = [own.bitwiseXOR(F.lit(1 << bit if bit < 63 else -1 << 63)) for bit in range(64)]
-    visits = prints.select("print", F.explode(F.array(own, *steps)).alias("value")).withColumn("cell", _cell(F.col("value")))
+    visits = prints.select("print", _cell(own).alias("cell")).select("print", F.explode(_cells_around(F.col("cell"))).alias("cell"))
     # rows meet by cell; what follows needs no further shuffle
     cell = Window.partitionBy("cell")
     met = (visits.withColumn("_low", F.min("print").over(cell)).withColumn("_high", F.max("print").over(cell))
            .where("_low < _high"))
+    # of the values at most one bit from the fingerprint, those at this cell
+    near = F.array(own, *[own.bitwiseXOR(F.lit(_signed(1 << bit))) for bit in range(64)])
+    values = met.select("print", "cell", F.explode(F.filter(near, lambda value: _cell(value) == F.col("cell"))).alias("value"))
     # at most 65 fingerprints lie within one bit of a value
-    around = met.groupBy("cell", "value").agg(F.min("print").alias("b"), F.collect_set("print").alias("_all"))
+    around = values.groupBy("cell", "value").agg(F.min("print").alias("b"), F.collect_set("print").alias("_all"))
     return around.where(F.size("_all") > 1).select(F.explode("_all").alias("a"), "b").where("a <> b")
 
 
@@ -118,7 +135,8 @@ def one_of_each(docs: DataFrame, words: int = 3) -> DataFrame:
     prints = stored(docs.select(fingerprint(F.col("text"), words).alias("print"), row.alias("row"))
                     .groupBy("print").agg(F.min("row").alias("first")), "prints")
     kept = _rooted(prints).groupBy("root").agg(F.min("first").alias("first")).select("first._id", "first._hash")
-    same = Window.partitionBy("doc_id", "_text").orderBy("doc_id")
-    return (docs.withColumn("_text", F.xxhash64("text"))
-            .join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")), "left_semi")
-            .withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(docs.columns))
+    # the input's columns travel in one, so that none clashes with those added here
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))
+    same = Window.partitionBy("own_id", "own_hash").orderBy("own_id")
+    return (rows.join(kept, F.col("own_id").eqNullSafe(F.col("_id")) & (F.col("own_hash") == F.col("_hash")), "left_semi")
+            .withColumn("copy", F.row_number().over(same)).where("copy = 1").select("doc.*"))

@@ -149,8 +149,9 @@ def test_near_duplicates(docs, nothing):
     names = _plain_components(prints)
     assert {(r.doc_id, r.fingerprint, r.component_id) for r in rows} == {
         (d, f"{p:016x}", names[d]) for d, p in prints.items()}
-    kept = simhash.one_of_each(docs)
-    assert kept.columns == docs.columns
+    # extra columns whose names the job itself uses
+    kept = simhash.one_of_each(docs.withColumns({name: F.lit(1) for name in ("_id", "_hash", "own_id", "copy", "doc")}))
+    assert kept.columns == [*docs.columns, "_id", "_hash", "own_id", "copy", "doc"]
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(names.values()))
     assert simhash.near_duplicates(nothing).count() == simhash.one_of_each(nothing).count() == 0
 
