@@ -172,6 +172,7 @@ def _stars(sets: DataFrame, percent: int) -> DataFrame:
     leaders = (keyed.groupBy("order", "key").agg(F.min(F.struct(-F.col("copies"), "content")).alias("leader"),
                                                  F.count(F.lit(1)).alias("n"))
                .where("n > 1").select("order", "key", F.col("leader.content").alias("other")))
+    leaders = stored(leaders, "leaders")  # read back, Spark can split the join where many sets share a key
     led = keyed.join(leaders, ["order", "key"]).where("content <> other").select("content", "other").distinct()
     near = (led.join(sets.select("content", "n", "sketch"), "content")
             .join(sets.select(*[F.col(c).alias(o) for c, o in OTHER.items()]), "other")
@@ -220,6 +221,7 @@ def _distinct_lists(first: DataFrame) -> DataFrame:
     """The rows of ``first`` whose shingle several sets have, without lists that hold the same sets as another."""
     ends = F.min("content").alias("low"), F.max("content").alias("high")
     repeated = first.groupBy("shingle").agg(*ends).where("low < high").select("shingle")
+    repeated = stored(repeated, "repeated")  # read back, Spark can split the join at a shingle of many sets
     rows = stored(first.join(repeated, "shingle").distinct(), "lists")
     lists = rows.groupBy("shingle").agg(*ends, F.sum(F.xxhash64("content").cast("decimal(20,0)")).alias("sets"),
                                         F.max("left").alias("left"))
