@@ -8,9 +8,12 @@ counts that the estimates come from.
 
 The counts grow with the corpus and fit no single machine.  Documents are gathered
 into blocks; each block asks for the counts of its distinct words and pairs, and
-brings its own, in one array for each range of hashed keys.  A key range adds up
-what all blocks bring and answers each in the order it asked, so an answer holds
-counts alone.  A common word costs a block one entry, however often it occurs.
+brings its own, in one array for each range of hashed keys.  A range adds up what a
+group of blocks brings.  The sums of several groups are cut into finer ranges and added
+up in the same way, until one group is left; then every sum is answered in the order it
+was asked, so an answer holds counts alone.  A block meets a fixed number of ranges and
+a range a fixed number of blocks, so the rows sent grow in proportion to the corpus, and
+a common word costs a block one entry, however often it occurs.
 """
 
 from __future__ import annotations
@@ -29,11 +32,12 @@ from paddock.llm.words import WORD_HASHES
 
 SCORED, COUNTED, WEIGHING = 0, 1, 2  # what a document is for: only scored, counted, or learning the weights
 BLOCK_TOKENS = 1_000_000
+RANGE_BITS = 8  # a block's keys are cut into 2^8 ranges, and about as many blocks are added up at once
 END = 0  # stands for the hash of a text's end, which is also the context of its first word
 STEPS = 8  # for each doubling of a probability, when learning weights
 BLOCKS = "block bigint, role int, doc_ids array<string>, lengths array<int>, words binary, tokens binary"
-ASKED = "keys int, block bigint, role int, hashes binary, counts binary"
-ANSWERS = "keys int, block bigint, counted binary, trained binary, n_counted bigint, n_trained bigint"
+ASKED = "keys bigint, block bigint, hashes binary, counting binary, weighing binary"
+ANSWERS = "keys bigint, block bigint, counted binary, trained binary, n_counted bigint, n_trained bigint"
 SCORES = "doc_id string, role int, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -47,7 +51,7 @@ def _unpacked(packed: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, "uint8").reshape(size, -1).T).view(kind).ravel()
 
 
-def _blocks(docs: DataFrame) -> DataFrame:
+def _blocks(docs: DataFrame, block_tokens: int) -> DataFrame:
     """Documents (doc_id, text, role) as blocks: their distinct words' hashes, and each token's place among them."""
 
     def build(role: int, number: int, docs: list) -> pd.DataFrame:
@@ -67,7 +71,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
                 hashes = np.fromiter(map(WORD_HASHES.__getitem__, words), "<u8", len(words))
                 waiting.setdefault(role, []).append((doc_id, np.append(hashes, np.uint64(END))))
                 sizes[role] = sizes.get(role, 0) + len(words) + 1
-                if sizes[role] >= BLOCK_TOKENS:
+                if sizes[role] >= block_tokens:
                     yield build(role, number, waiting.pop(role))
                     number, sizes[role] = number + 1, 0
         for role, docs in waiting.items():
@@ -100,7 +104,18 @@ def _keys(words: bytes, tokens: bytes) -> _Keys:
     place[order] = np.arange(len(order))
     counts = np.concatenate([n_pairs, np.bincount(tokens, minlength=len(words))])[order]
     of_words = place[len(pairs):]
-    return _Keys(hashes[order], counts.astype("<u4"), of_words[tokens], place[pair], of_words[before])
+    return _Keys(hashes[order], counts.astype("<u8"), of_words[tokens], place[pair], of_words[before])
+
+
+def _cut(block: int, hashes: np.ndarray, counts: Mapping[int, np.ndarray], bits: int) -> pd.DataFrame:
+    """Ascending keys and their counts by role, in one row for each range of keys with the same first ``bits``."""
+    ranges = (hashes >> np.uint64(64 - bits)).astype("int64")
+    starts = np.flatnonzero(np.diff(ranges, prepend=-1))
+    parts = [slice(*ends) for ends in zip(starts, [*starts[1:], len(ranges)])]
+    brought = {name: [_packed(counts[role][p]) if role in counts else None for p in parts]
+               for role, name in ((COUNTED, "counting"), (WEIGHING, "weighing"))}
+    return pd.DataFrame({"keys": ranges[starts], "block": block,
+                         "hashes": [_packed(np.diff(hashes[p], prepend=np.uint64(0))) for p in parts], **brought})
 
 
 def _asked(blocks: DataFrame, bits: int) -> DataFrame:
@@ -110,33 +125,72 @@ def _asked(blocks: DataFrame, bits: int) -> DataFrame:
         for frame in frames:
             for row in frame.itertuples():
                 keys = _keys(row.words, row.tokens)
-                ranges = (keys.hashes >> np.uint64(64 - bits)).astype("int32")
-                for part in np.split(np.arange(len(ranges)), np.nonzero(np.diff(ranges))[0] + 1):
-                    yield pd.DataFrame([(ranges[part[0]], row.block, row.role,
-                                         _packed(np.diff(keys.hashes[part], prepend=np.uint64(0))),
-                                         _packed(keys.counts[part]))],
-                                       columns=["keys", "block", "role", "hashes", "counts"])
+                yield _cut(row.block, keys.hashes, {row.role: keys.counts}, bits)
 
     return blocks.select("block", "role", "words", "tokens").mapInPandas(ask, ASKED)
 
 
-def _answer(asked: pd.DataFrame) -> pd.DataFrame:
-    """Add up the counts of one range of keys and answer every block in its own order."""
+class _Sums(NamedTuple):
+    """Distinct keys of several rows that ask, their counts, and where each row's keys are among them."""
+
+    hashes: np.ndarray
+    counting: np.ndarray
+    weighing: np.ndarray
+    places: list[np.ndarray]
+
+
+def _add_up(asked: pd.DataFrame) -> _Sums:
     hashes = [np.cumsum(_unpacked(h, "<u8"), dtype="<u8") for h in asked["hashes"]]
-    counts = np.concatenate([_unpacked(c, "<u4") for c in asked["counts"]])
-    sizes = [len(h) for h in hashes]
-    roles = np.repeat(asked["role"].to_numpy(), sizes)
     distinct, place = np.unique(np.concatenate(hashes), return_inverse=True)
-    counted = np.bincount(place, counts * (roles == COUNTED), len(distinct)).astype("<u8")
-    trained = counted + np.bincount(place, counts * (roles == WEIGHING), len(distinct)).astype("<u8")
-    words = distinct & np.uint64(1) == 0
-    ends = np.cumsum(sizes)[:-1]
-    first = np.arange(len(sizes)) == 0  # the range's own totals go with its first answer
-    return pd.DataFrame({
-        "keys": asked["keys"], "block": asked["block"],
-        "counted": [_packed(p) for p in np.split(counted[place], ends)],
-        "trained": [_packed(p) for p in np.split(trained[place], ends)],
-        "n_counted": first * int((words & (counted > 0)).sum()), "n_trained": first * int((words & (trained > 0)).sum())})
+    places = np.split(place, np.cumsum([len(h) for h in hashes])[:-1])
+    sums = {name: np.zeros(len(distinct), "<u8") for name in ("counting", "weighing")}
+    for name, total in sums.items():
+        for where, counts in zip(places, asked[name]):
+            if counts is not None:
+                total[where] += _unpacked(counts, "<u8")  # a row has each key once
+    return _Sums(distinct, **sums, places=places)
+
+
+def _answers(asked: pd.DataFrame, places: list[np.ndarray], counted: np.ndarray, trained: np.ndarray,
+             n_counted: int, n_trained: int) -> pd.DataFrame:
+    """An answer to each row that asks; the number of distinct words goes with the first one."""
+    first = np.arange(len(places)) == 0
+    return pd.DataFrame({"keys": asked["keys"], "block": asked["block"],
+                         "counted": [_packed(counted[p]) for p in places], "trained": [_packed(trained[p]) for p in places],
+                         "n_counted": first * n_counted, "n_trained": first * n_trained})
+
+
+def _answer(asked: pd.DataFrame) -> pd.DataFrame:
+    """Add up the counts of one range of keys and answer every block in its own order."""
+    sums = _add_up(asked)
+    trained = sums.counting + sums.weighing
+    words = sums.hashes & np.uint64(1) == 0
+    return _answers(asked, sums.places, sums.counting, trained,
+                    int((words & (sums.counting > 0)).sum()), int((words & (trained > 0)).sum()))
+
+
+def _answered(asked: DataFrame, n_blocks: int, bits: int, range_bits: int) -> DataFrame:
+    """The corpus-wide counts that each of ``n_blocks`` asked for, where ranges are the first ``bits`` of keys."""
+    groups = -(-n_blocks >> range_bits)
+    if groups <= 1:
+        return asked.groupBy("keys").applyInPandas(_answer, ANSWERS)
+
+    # the sums of a range and group are a block of their own, which asks finer ranges
+    asked = stored(asked.withColumn("sums", F.col("keys") * groups + F.pmod(F.xxhash64("block"), F.lit(groups))), "asked")
+
+    def merge(asked: pd.DataFrame) -> pd.DataFrame:
+        sums = _add_up(asked)
+        return _cut(asked["sums"].iloc[0], sums.hashes, {COUNTED: sums.counting, WEIGHING: sums.weighing}, bits + range_bits)
+
+    def pass_on(asked: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        answers = answers.sort_values("keys")
+        counted, trained = (np.concatenate([_unpacked(a, "<u8") for a in answers[c]]) for c in ("counted", "trained"))
+        return _answers(asked, _add_up(asked).places, counted, trained,
+                        int(answers["n_counted"].sum()), int(answers["n_trained"].sum()))
+
+    answers = _answered(asked.groupBy("sums").applyInPandas(merge, ASKED), groups, bits + range_bits, range_bits)
+    return (asked.groupBy("sums").cogroup(answers.withColumnRenamed("block", "sums").groupBy("sums"))
+            .applyInPandas(pass_on, ANSWERS))
 
 
 class _Totals(NamedTuple):
@@ -186,19 +240,20 @@ def learn_weights(cells: pd.DataFrame, rounds: int = 100) -> np.ndarray:
     return weights
 
 
-def score(docs: DataFrame) -> DataFrame:
+def score(docs: DataFrame, block_tokens: int = BLOCK_TOKENS, range_bits: int = RANGE_BITS) -> DataFrame:
     """Base-10 log-probabilities of texts (doc_id, text, role) under the model and under add-one word counts.
 
     Documents of role COUNTED and WEIGHING are learned from; the latter's words also
     set the mixture weights.  Null and empty texts are an end alone.  Words are cut at
-    ASCII white space and A-Z is lower-cased.
+    ASCII white space and A-Z is lower-cased.  ``block_tokens`` and ``range_bits`` set how
+    much a task holds at once; they do not change the counts.
     """
-    blocks = stored(_blocks(docs), "word-blocks")
-    sizes = {r["role"]: r["tokens"] for r in blocks.groupBy("role").agg(
-        F.sum(F.expr("octet_length(tokens) div 4")).alias("tokens")).collect()}
-    # about as many keys to a range as tokens to a block
-    bits = max(4, (sum(sizes.values()) // BLOCK_TOKENS).bit_length())
-    answers = stored(_asked(blocks, bits).groupBy("keys").applyInPandas(_answer, ANSWERS), "word-counts")
+    blocks = stored(_blocks(docs, block_tokens), "word-blocks")
+    totals = blocks.groupBy("role").agg(F.sum(F.expr("octet_length(tokens) div 4")).alias("tokens"),
+                                        F.count(F.lit(1)).alias("blocks")).collect()
+    sizes = {r["role"]: r["tokens"] for r in totals}
+    asked = _asked(blocks, range_bits)
+    answers = stored(_answered(asked, sum(r["blocks"] for r in totals), range_bits, range_bits), "word-counts")
     distinct = answers.agg(F.sum("n_counted"), F.sum("n_trained")).first()
     counted = _Totals(sizes.get(COUNTED, 0), distinct[0] or 0)
     trained = _Totals(counted.tokens + sizes.get(WEIGHING, 0), distinct[1] or 0)

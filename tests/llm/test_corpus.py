@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -268,6 +269,41 @@ def test_scores(docs, nothing):
     assert language_model.score_documents(nothing).count() == 0
 
 
+def _plain_scores(texts: list[tuple[int, int, list]]) -> dict[int, float]:
+    """Scores of (doc_id, role, words), each word looked up in plain counters."""
+    def count(roles):
+        own = [words for _, role, words in texts if role in roles]
+        return (Counter(w for words in own for w in words),
+                Counter(pair for words in own for pair in zip([None, *words], words)))
+
+    def odds(counts, before, word):
+        words, pairs = counts
+        any_word = 1 / (len(words) + 1)
+        return pairs[before, word] / max(1, words[before]), words[word] / sum(words.values()), any_word
+
+    counted, trained = count({language_model.COUNTED}), count({language_model.COUNTED, language_model.WEIGHING})
+    cells = Counter()
+    for _, role, words in texts:
+        for before, word in zip([None, *words], words) if role == language_model.WEIGHING else ():
+            *seen, any_word = odds(counted, before, word)
+            steps = [max(0, round(language_model.STEPS * math.log2(p / any_word))) if p else -1 for p in seen]
+            cells[counted[0][before].bit_length(), *steps] += 1
+    weights = language_model.learn_weights(
+        pd.DataFrame([(*cell, n) for cell, n in sorted(cells.items())], columns=["trust", "by_pair", "by_word", "n"]))
+    return {doc_id: sum(math.log10(np.dot(weights[trained[0][before].bit_length()], odds(trained, before, word)))
+                        for before, word in zip([None, *words], words)) for doc_id, _, words in texts}
+
+
+@pytest.mark.parametrize("block_tokens, range_bits", [(1_000_000, 8), (400, 2)])
+def test_scores_agree_with_plain_counters(docs, block_tokens, range_bits):
+    """Small blocks and few ranges make several levels of sums, which must change nothing."""
+    frame = docs.select("doc_id", "text", language_model.role(F.col("doc_id")).alias("role"))
+    expected = _plain_scores([(r.doc_id, r.role, [*(r.text or "").encode().lower().split(), None]) for r in frame.collect()])
+    got = {r.doc_id: r.score for r in language_model.score(frame, block_tokens, range_bits).collect()}
+    assert got.keys() == expected.keys()
+    assert all(math.isclose(got[d], expected[d], rel_tol=1e-6) for d in expected)
+
+
 @pytest.mark.parametrize("rows_per_range", [1_000_000, 20])
 def test_shards_are_even_and_gapless(spark, docs, nothing, rows_per_range):
     rows = [(i, 10 + i % 7, i * 2**40 if i % 3 else 5) for i in range(3000)]  # a key with a third of all rows
