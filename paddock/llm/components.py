@@ -26,22 +26,25 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     return moved.where("a <> b").distinct()
 
 
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node has one link down, to a node that has none."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("down")).unionAll(links.select("b", F.lit(0)))
+    # a node is either linked down once and nothing else, or only linked to
+    node = ends.groupBy("node").agg(F.sum("down").alias("down"), F.count(F.lit(1)).alias("n"))
+    return node.where("down > 1 or (down = 1 and n > 1)").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """For each node of ``links`` (columns ``a`` and ``b``, a link's two ends): ``node`` and ``root``.
 
     The root is the smallest node of the component.  Large and small stars
     alternate until every component is one star; the number of rounds grows with
-    the logarithm of the graph's size, and nothing but two totals a round leaves
+    the logarithm of the graph's size, and nothing but one answer a round leaves
     the executors.
     """
     links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "links")
-    before = None
-    while True:
-        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before or not now[0]:
-            break
-        before = now
+    while not _only_stars(links):
         links = stored(_star(_star(links, large=True), large=False), "links")
     stars = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
