@@ -27,6 +27,7 @@ from paddock.functions.columns import (
 from paddock.operators.shapes import binned_counts, top_k_per_group
 from paddock.plans import dashboard
 from paddock.plans.dashboard import rank_season_points
+from paddock.session import materialize
 from paddock.sources.tables import RacingTables
 
 # How partial aggregates combine: counts and sums add, maxima take the max.
@@ -231,8 +232,11 @@ def finish_from_grid_model(t: RacingTables) -> DataFrame:
 
 
 def round_points(t: RacingTables, who: str = "driver") -> DataFrame:
-    """Points per (year, display name, round) with results, aggregated by id first."""
-    return by_label(t, ["year", who, "round"], {"_p": (F.sum("points"), ADD)})
+    """Points per (year, display name, round) with results, aggregated by id first.
+
+    Stored, since grids take their members, rounds and points from it.
+    """
+    return materialize(by_label(t, ["year", who, "round"], {"_p": (F.sum("points"), ADD)}))
 
 
 def title_trajectory(t: RacingTables, k: int = 5) -> DataFrame:
