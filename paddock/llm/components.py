@@ -23,7 +23,7 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     else:
         moved = moved.select(F.col("b").alias("a"), F.col("_least").alias("b")).unionByName(
             least.select("a", F.col("_least").alias("b")))
-    return moved.where("a <> b").distinct()
+    return moved.where("a <> b")  # at most one row for each link and node
 
 
 def _only_stars(links: DataFrame) -> bool:
@@ -45,6 +45,6 @@ def components(links: DataFrame) -> DataFrame:
     links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "links")
     while not _only_stars(links):
-        links = stored(_star(_star(links, large=True), large=False), "links")
+        links = stored(_star(_star(links, large=True), large=False).distinct(), "links")
     stars = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())

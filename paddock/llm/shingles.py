@@ -253,8 +253,10 @@ def _met_in_lists(index: DataFrame, percent: int) -> DataFrame:
     met = (outside.join(others, ["shingle", "block"]).where("leader <> other_leader")
            .where(F.least("left", "other_left") >= shared)
            .withColumn("apart", _apart("sketch", "other_sketch")).where(F.col("apart") <= _allowed(percent)))
-    return (met.select(F.least("content", "other_content").alias("content"),
-                       F.greatest("content", "other_content").alias("other"), "apart").distinct())
+    sides = [F.struct(F.col(f"{side}content").alias("content"), F.col(f"{side}leader").alias("leader"))
+             for side in ("", "other_")]
+    return (met.select(F.least(*sides).alias("one"), F.greatest(*sides).alias("two"), "apart").distinct()
+            .select("one.*", F.col("two.content").alias("other"), F.col("two.leader").alias("other_leader"), "apart"))
 
 
 def linked_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
@@ -282,21 +284,20 @@ def linked_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Data
     index = stored(_distinct_lists(first).join(led, "content"), "index")
     met = stored(_met_in_lists(index, percent), "met")
 
-    links = stars
-    for closest in (True, False):  # the closest pair of two groups mostly links them; then what is left
-        roots = components(links.toDF("a", "b"))
-        for side in ("content", "other"):
-            met = (met.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root")), side, "left")
-                   .withColumn(f"{side}_root", F.coalesce(f"{side}_root", side)))
-        met = met.where("content_root <> other_root")
-        pairs = met
-        if closest:
-            pairs = (met.groupBy(F.least("content_root", "other_root"), F.greatest("content_root", "other_root"))
-                     .agg(F.min(F.struct("apart", "content", "other")).alias("best")).select("best.*"))
-        met = met.drop("content_root", "other_root")
-        links = stored(links.union(_verified(pairs, known, sets, words, percent)), "links")
-
-    roots = components(links.toDF("a", "b")).withColumnRenamed("node", "content")
+    # the closest pair of two leaders' groups mostly links them
+    closest = (met.groupBy(F.least("leader", "other_leader"), F.greatest("leader", "other_leader"))
+               .agg(F.min(F.struct("apart", "content", "other")).alias("best")).select("best.*"))
+    roots = components(stars.union(_verified(closest, known, sets, words, percent)).toDF("a", "b"))
+
+    # then every pair that is still in two components
+    apart = met
+    for side in ("content", "other"):
+        apart = (apart.join(roots.toDF(side, f"{side}_root"), side, "left")
+                 .withColumn(f"{side}_root", F.coalesce(f"{side}_root", side)))
+    apart = apart.where("content_root <> other_root")
+    roots = components(roots.union(_verified(apart, known, sets, words, percent)).toDF("a", "b"))
+
+    roots = roots.withColumnRenamed("node", "content")
     rooted = sets.select("content", "id").join(roots, "content", "left").withColumn("root", F.coalesce("root", "content"))
     least = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
     named = rooted.join(least, "root").select("content", "component_id")
