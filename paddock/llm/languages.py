@@ -8,6 +8,7 @@ likelihood by more than a penalty, so stray names and shared words add none.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache
 
@@ -63,13 +64,17 @@ class Languages:
         return shares, float(counts @ np.log(shares @ likelihood))
 
     def shares(self, text: str | None, penalty: float = 0.05) -> list[tuple[str, float]]:
-        """The text's languages and their shares, largest first; empty for a text without letters.
+        """The text's languages and their shares, largest first; empty for a text without letters."""
+        return self.mixture(text, penalty)[0]
+
+    def mixture(self, text: str | None, penalty: float = 0.05) -> tuple[list[tuple[str, float]], bool]:
+        """The text's ``shares``, and whether they make it likelier than if all sequences were equally likely.
 
         A language must raise the log-likelihood by ``penalty`` for each sequence of the text.
         """
         seen, counts = np.unique(grams(text), return_counts=True)
         if not len(seen) or not self.names:
-            return []
+            return [], False
         likelihood = self.likelihood[:, seen]
         alone = np.log(likelihood) @ counts
         chosen, reached = [int(alone.argmax())], float(alone.max())
@@ -81,14 +86,8 @@ class Languages:
             if best - reached < penalty * counts.sum():
                 break
             chosen, reached, shares = [*chosen, other], best, mixed
-        return sorted(((self.names[n], float(s)) for n, s in zip(chosen, shares)), key=lambda x: (-x[1], x[0]))
-
-    def explain(self, text: str | None) -> bool:
-        """Whether some language makes the text likelier than if all sequences were equally likely."""
-        seen, counts = np.unique(grams(text), return_counts=True)
-        if not len(seen) or not self.names:
-            return False
-        return bool((np.log(self.likelihood[:, seen] * BUCKETS) @ counts).max() > 0)
+        found = sorted(((self.names[n], float(s)) for n, s in zip(chosen, shares)), key=lambda x: (-x[1], x[0]))
+        return found, reached > -math.log(BUCKETS) * counts.sum()
 
 
 def learn_languages(labelled: DataFrame) -> Languages:
@@ -156,9 +155,9 @@ def has_letters(text: Column) -> Column:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The documents written in one of the languages that the labelled ones teach.
+    """The documents whose languages, as ``identify`` finds them, are among those that the labelled ones teach.
 
-    Texts that no language explains better than chance go: null and empty ones, those
+    Texts that their most likely languages explain no better than chance go: null and empty ones, those
     without letters, random letters and languages that no label names.  Where no document
     is labelled, no language is known to tell them by, and all with letters stay.
     Repeated rows are judged alike.
@@ -169,7 +168,7 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     @F.pandas_udf("boolean")
-    def explained(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.explain(t) for t in texts], dtype="bool")
+    def written_in_known(texts: pd.Series) -> pd.Series:
+        return pd.Series([explained for _, explained in map(shared.value.mixture, texts)], dtype="bool")
 
-    return docs.where(explained("text"))
+    return docs.where(written_in_known("text"))

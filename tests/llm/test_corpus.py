@@ -167,6 +167,20 @@ def test_texts_in_no_known_language_go(spark, docs):
     assert kept == {i for i, text in _texts(docs) if any(c.isalpha() for c in text)}
 
 
+def test_texts_that_mix_known_languages_stay(spark):
+    """Made-up languages of three letters each: a text in all of them is likely only as their mixture."""
+    rng = random.Random(4)
+    names = ["abc", "def", "ghi", "jkl", "mno", "pqr", "stu", "vwx"]
+
+    def write(letters: str, words: int) -> str:
+        return " ".join("".join(rng.choices(letters, k=5)) for _ in range(words))
+
+    rows = [(i, write(name, 5000), name) for i, name in enumerate(names)]
+    rows.append((100, " ".join(write(name, 20) for name in names), None))
+    kept = languages.in_known_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(8), 100]
+
+
 def test_one_of_each_tells_rows_apart_by_text(spark):
     rng = random.Random(8)
     a, b, c, d = (_text(rng, lang, 60) for lang in ("en", "de", "en", "de"))
