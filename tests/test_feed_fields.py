@@ -84,3 +84,9 @@ def test_people_match_all_pairs(spark):
     expected = sorted((d, g, sizes[g]) for d, g in group.items() if sizes[g] > 1)
     roster = spark.createDataFrame(rows, "driver_id string, forename string, surname string, dateOfBirth date").repartition(3)
     assert sorted(map(tuple, people.same_person_drivers(roster).collect())) == expected
+
+
+def test_people_meet_without_a_broadcast(spark):
+    """What is left of the texts is many times the roster, however small Spark takes it for."""
+    plan = people.alike_texts(spark.range(9).selectExpr("cast(id as string) as text"))._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
