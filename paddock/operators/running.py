@@ -34,12 +34,16 @@ def running_total(
     within: Sequence[str | Column],
     value: str,
     out: str,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out`` = running sum of ``value`` per ``keys``.
 
     Rows are ordered by ``segments`` (plain columns, ascending) and then by
     ``within``.  Segments pay off only where a key's rows grow with the data;
     without them it is a plain window.  Ties on the full order follow SQL ROWS-frame semantics.
+
+    With segments, ``labels`` (one of the keys and further columns) adds its columns, as an
+    inner join by that key would.  It meets the few segments, so a hot key's rows stay spread.
     """
     keys, segments = list(keys), list(segments)
     if not segments:
@@ -63,10 +67,17 @@ def running_total(
     prior = Window.partitionBy(*key_names).orderBy(*seg_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = seg.select(*names, F.sum("_seg_sum").over(prior).alias("_offset"))
 
+    added = []
+    if labels is not None:
+        key = next(c for c in keys if c in labels.columns)
+        added = [c for c in labels.columns if c != key]
+        offsets = offsets.join(labels.select(
+            F.col(key).alias(f"_v_{key}"), F.lit(False).alias(f"_n_{key}"), *added), [f"_v_{key}", f"_n_{key}"])
+
     inner = Window.partitionBy(*names).orderBy(*_order_cols(within)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     rows = keyed.withColumn("_within", F.sum(value).over(inner))
     joined = rows.join(offsets, on=names, how="inner")
     total = F.when(F.col("_offset").isNull() & F.col("_within").isNull(), F.lit(None)).otherwise(
         F.coalesce(F.col("_offset"), F.lit(0.0)) + F.coalesce(F.col("_within"), F.lit(0.0)))
-    return joined.select(*df.columns, total.cast("double").alias(out))
+    return joined.select(*df.columns, *added, total.cast("double").alias(out))

@@ -282,19 +282,17 @@ def constructor_points_progression_by_season(t: RacingTables) -> DataFrame:
     A team's cars are summed per race first (NULL when every value is NULL),
     so the running total sees one row per team and race, ordered by round
     and then race id.  A team can race in every championship, so its season is
-    split by round.
+    split by round, and its name joins the rounds instead of the races.
     """
     races = t.races.select(*t.race_key, "year", "round", F.col("name").alias("race_name"))
-    per_race = (t.results.select(*t.race_key, "constructor_id", "points")
+    per_race = (t.results.where("constructor_id is not null").select(*t.race_key, "constructor_id", "points")
                 .join(races, list(t.race_key), "inner")
                 .groupBy("constructor_id", *t.race_key, "year", "round", "race_name")
                 .agg(F.sum("points").alias("race_points")))
     running = running_total(per_race, ["constructor_id", "year"], ["round"], list(t.race_key), "race_points",
-                            "cumulative_points")
-    return (running
-            .join(t.teams.select("constructor_id", "name"), "constructor_id", "inner")
-            .select("constructor_id", "name", "year", "round", *t.race_key, "race_name", "race_points",
-                    "cumulative_points"))
+                            "cumulative_points", labels=t.teams.select("constructor_id", "name"))
+    return running.select("constructor_id", "name", "year", "round", *t.race_key, "race_name", "race_points",
+                          "cumulative_points")
 
 
 CONSTRUCTOR_POINTS_PROGRESSION_BY_SEASON_SQL = """

@@ -88,3 +88,15 @@ def test_results_meet_the_rosters_one_row_per_id(spark, sf0001):
         assert scans(commands.validate_results(spark, sf0001)) == 5
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_team_names_do_not_gather_a_teams_races(spark, sf0001):
+    """With broadcasts off, nothing is dealt out by team alone: one may race everywhere."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = plan_text(commands.constructor_points_progression_by_season(spark, sf0001))
+        assert not re.search(r"hashpartitioning\(constructor_id#\d+, \d+\)", plan)
+    finally:
+        spark.conf.set(threshold, before)
