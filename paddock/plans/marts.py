@@ -114,7 +114,8 @@ def driver_points_progression(t: RacingTables, by_season: bool = False) -> DataF
         tail.append(F.col("feed_id"))
     tail.append(F.col("points").asc_nulls_first())
     if by_season:
-        ranked = running_total(rows, ["driver_id", "year"], [], ["round", *tail], "points", "cumulative_points")
+        # dealt out by driver, the rows need no second shuffle to meet the roster
+        ranked = running_total(rows.repartition("driver_id"), ["driver_id", "year"], [], ["round", *tail], "points", "cumulative_points")
         cols = ["driver_id", "forename", "surname", "year", "round", "race_name", "cumulative_points"]
     else:
         ranked = running_total(rows, ["driver_id"], [], ["round", "year", *tail], "points", "cumulative_points")

@@ -100,3 +100,16 @@ def test_team_names_do_not_gather_a_teams_races(spark, sf0001):
         assert not re.search(r"hashpartitioning\(constructor_id#\d+, \d+\)", plan)
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_season_progression_shuffles_by_driver_once(spark, sf0001):
+    """With broadcasts off, the running totals and the roster share one shuffle of the results."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = plan_text(commands.driver_points_progression_by_season(spark, sf0001))
+        # two to meet the calendar, one for the results by driver, one for the roster
+        assert len(re.findall(r"Arguments: hashpartitioning", plan)) == 4
+    finally:
+        spark.conf.set(threshold, before)
