@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import count_if, full_name, is_classified, is_finished
@@ -243,17 +243,23 @@ def judged_results(t: RacingTables) -> DataFrame:
     unknown_driver, unknown_race and unknown_team.  A clean row has none.
     """
     columns = t.results.columns
-    rows = t.results.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-    shared = rows.groupBy("result_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("result_id", F.lit(True).alias("_shared"))
-    rows = rows.join(shared, "result_id", "left")
-    for roster, key, name in ((t.drivers, ["driver_id"], "_driver"), (t.races, list(t.race_key), "_race"),
-                              (t.teams, ["constructor_id"], "_team")):
-        rows = rows.join(roster.select(*key).distinct().withColumn(name, F.lit(True)), key, "left")
+    place = F.coalesce("result_id", F.lit("")).alias("_place")
+    # dealt by result id, equal rows and rows with one id already lie together: whole rows move once
+    rows = (t.results.select(place, *columns).repartition("_place")
+            .groupBy("_place", *columns).agg(F.count(F.lit(1)).alias("copies"))
+            .withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy("_place", "result_id"))))
+    unknown = {}
+    for roster, key, name in ((t.drivers, ["driver_id"], "unknown_driver"), (t.races, list(t.race_key), "unknown_race"),
+                              (t.teams, ["constructor_id"], "unknown_team")):
+        ids = t.results.select(*key).distinct().join(roster.select(*key), key, "left_anti")
+        found = t.results.select(place, *key).join(ids, key, "left_semi")
+        rows = rows.join(found.groupBy("_place").agg(F.collect_set(F.struct(*key)).alias(name)), "_place", "left")
+        missing = reduce(Column.__or__, [F.col(k).isNull() for k in key])
+        unknown[name] = missing | F.coalesce(F.array_contains(name, F.struct(*key)), F.lit(False))
     reasons = {
         "null_points": F.col("points").isNull(), "null_position": F.col("position").isNull(),
         "position_mismatch": ~F.col("position").eqNullSafe(F.col("position_order")),
-        "shared_result_id": F.col("_shared").isNotNull(), "unknown_driver": F.col("_driver").isNull(),
-        "unknown_race": F.col("_race").isNull(), "unknown_team": F.col("_team").isNull()}
+        "shared_result_id": F.col("result_id").isNotNull() & (F.col("_rows") > 1), **unknown}
     found = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in reasons.items()]))
     return rows.select(*columns, "copies", found.alias("reasons"))
 

@@ -10,6 +10,8 @@ import re
 import pytest
 
 from paddock import commands
+from paddock.plans import quality
+from paddock.sources.tables import load_tables
 
 LAZY = [
     "driver_standings", "constructor_standings", "driver_wins", "driver_points_progression",
@@ -113,3 +115,15 @@ def test_season_progression_shuffles_by_driver_once(spark, sf0001):
         assert len(re.findall(r"Arguments: hashpartitioning", plan)) == 4
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_quarantine_moves_whole_rows_once(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(quality.judged_results(load_tables(spark, sf0001)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = [node for node in plan.split("\n\n") if ") Exchange" in node.split("\n")[0]]
+    assert len(moved) > 1
+    assert sum("laps#" in node for node in moved) == 1
