@@ -185,11 +185,17 @@ def publish_views(t: RacingTables, out_dir: str) -> DataFrame:
     return _report(spark, written, "dataset string, rows bigint")
 
 
+def _row_digests(df: DataFrame) -> DataFrame:
+    """The MD5 of every row, over all its columns and with NULL apart from empty text."""
+    return df.select(F.unhex(F.md5(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}))).alias("digest"))
+
+
 def export_raw_tables_csv(t: RacingTables, out_dir: str) -> DataFrame:
     """Write the four raw tables as header CSV, read them back and count mismatches.
 
     ``mismatched`` counts read-back rows left over after pairing them one to
-    one with equal original rows (``exceptAll``, NULLs equal).
+    one with equal original rows (``exceptAll``, NULLs equal).  Rows are paired
+    by the MD5 of all their values, so that only 16 bytes of each are moved.
     """
     spark = t.results.sparkSession
     rows = []
@@ -200,7 +206,7 @@ def export_raw_tables_csv(t: RacingTables, out_dir: str) -> DataFrame:
         written = write_counted(df, path, fmt="csv")
         back = read_csv(spark, path, SCHEMAS[logical])
         original = df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[logical].fields])
-        mismatched = back.exceptAll(original).count()
+        mismatched = _row_digests(back).exceptAll(_row_digests(original)).count()
         rows.append((name, written, mismatched))
     return _report(spark, rows, "table string, rows bigint, mismatched bigint")
 

@@ -50,3 +50,10 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     back = {r.driver_id: r for r in read_csv(spark, str(tmp_path / "driver_roster"), schemas.DRIVERS).collect()}
     assert back["b"].code == "" and back["c"].code is None
     assert back["a"].nationality == "NA" and back["b"].forename == ' "Quoted" '
+
+
+def test_csv_rows_are_compared_by_a_short_digest(spark):
+    rows = spark.createDataFrame([("a", None), ("a", ""), (None, "a"), ("", "a"), ("a", None)], "x string, y string")
+    digests = [bytes(r.digest) for r in jobs._row_digests(rows).collect()]
+    assert {len(d) for d in digests} == {16}
+    assert len(set(digests)) == 4 and digests[0] == digests[4]
