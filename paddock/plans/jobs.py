@@ -143,8 +143,8 @@ def store_master(t: RacingTables, path: str) -> tuple[DataFrame, int]:
 
     A view of one season then reads that season's folder alone.
     """
-    built = dashboard.master_table(t)
-    rows = write_counted(built, path, partition_by=["year"])
+    built = dashboard.master_table_by_block(t)
+    rows = write_counted(built, path, partition_by=["year"], gather=False)
     return built.sparkSession.read.schema(built.schema).parquet(path).select(*built.columns), rows
 
 

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from paddock.plans import dashboard, jobs, marts
 from paddock.sources import schemas
 from paddock.sources.files import read_csv
@@ -36,6 +41,22 @@ def test_publish_views_reads_the_stored_master(spark, tmp_path):
     assert years == {"year=2020", "year=2021"}
 
 
+def test_master_table_by_block_has_the_same_rows(spark):
+    """Made-up rows with missing and unknown ids, repeated results and a driver listed twice."""
+    t = fixture_tables(spark)
+    driver, team = F.col("driver_id"), F.col("constructor_id")
+    results = reduce(DataFrame.unionByName, [
+        t.results, t.results.limit(2), t.results.withColumn("driver_id", F.lit(None).cast("string")),
+        t.results.withColumn("constructor_id", F.lit(None).cast("string")),
+        t.results.withColumn("race_id", F.lit(None).cast("long")),
+        t.results.withColumns({"driver_id": F.concat(driver, F.lit("?")), "constructor_id": F.concat(team, F.lit("?"))})])
+    for rows in (results.cache(), results.limit(0)):
+        tables = RacingTables(results=rows, races=t.races, drivers=t.drivers.union(t.drivers.limit(1)), teams=t.teams)
+        blocks = dashboard.master_table_by_block(tables)
+        assert blocks.schema == dashboard.master_table(tables).schema
+        assert rows_of(blocks) == rows_of(dashboard.master_table(tables))
+
+
 def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     # made-up names with a comma, quotes, a line break, edge blanks, an empty string and 'NA'
     drivers = spark.createDataFrame([

@@ -10,7 +10,7 @@ import re
 import pytest
 
 from paddock import commands
-from paddock.plans import quality
+from paddock.plans import dashboard, quality
 from paddock.sources.tables import load_tables
 
 LAZY = [
@@ -127,3 +127,16 @@ def test_quarantine_moves_whole_rows_once(spark, sf0001):
     moved = [node for node in plan.split("\n\n") if ") Exchange" in node.split("\n")[0]]
     assert len(moved) > 1
     assert sum("laps#" in node for node in moved) == 1
+
+
+def test_stored_master_table_moves_whole_rows_once(spark, sf0001):
+    """With broadcasts off, neither the calendar, the rosters nor storing by year shuffles whole results again."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(dashboard.master_table_by_block(load_tables(spark, sf0001)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = [node for node in plan.split("\n\n") if ") Exchange" in node.split("\n")[0]]
+    assert len(moved) > 1
+    assert sum("laps#" in node for node in moved) == 1
