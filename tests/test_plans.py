@@ -140,3 +140,9 @@ def test_stored_master_table_moves_whole_rows_once(spark, sf0001):
     moved = [node for node in plan.split("\n\n") if ") Exchange" in node.split("\n")[0]]
     assert len(moved) > 1
     assert sum("laps#" in node for node in moved) == 1
+
+
+def test_title_trajectory_sums_rounds_for_leaders_alone(spark, sf0001, tmp_path):
+    plan = plan_text(dashboard.title_trajectory(commands.master_table(spark, sf0001, str(tmp_path))))
+    sums = [node for node in plan.split("\n\n") if re.search(r"Keys \[3\]: \[year#\d+, driver#\d+, round#\d+\]", node)]
+    assert sums and "LeftSemi" in plan
