@@ -44,19 +44,24 @@ def car_adjusted_positions(t: RacingTables, penalty: float = 10.0, settled: floa
         return (cells.selectExpr("driver_id", "n as entries", "0D as avg_position", "0D as adjusted_position"),
                 cells.selectExpr(*CAR, "n as entries", "0D as adjusted_position"))
     beyond = F.col("places") - F.col("n") * mean
+    # Every round joins the cells with drivers and with cars.  Cached in the order of each, they are not shuffled
+    # again; Spark relies on a cache's order only once it is filled.
+    parts = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_driver, by_car = (cells.repartition(parts, *key).sortWithinPartitions(*key).persist() for key in (["driver_id"], CAR))
+    by_driver.count(), by_car.count()
 
     def for_drivers(cars: DataFrame, value: Column) -> DataFrame:
-        return cells.join(cars, CAR).groupBy("driver_id").agg(F.sum(value).alias("_value"))
+        return by_car.join(cars, CAR).groupBy("driver_id").agg(F.sum(value).alias("_value"))
 
     # with no driver effects, cars explain what they can; the rest is the first error
-    cars = _car_effects(cells, cells.select("driver_id").distinct(), F.lit(0.0), penalty, beyond)
-    entries = cells.groupBy("driver_id").agg(F.sum("n").alias("entries"), F.sum("places").alias("places"))
+    cars = _car_effects(by_driver, by_driver.select("driver_id").distinct(), F.lit(0.0), penalty, beyond)
+    entries = by_driver.groupBy("driver_id").agg(F.sum("n").alias("entries"), F.sum("places").alias("places"))
     error, weight = F.col("error"), F.col("entries") + penalty
     state = materialize(entries.join(for_drivers(cars, beyond - F.col("n") * F.col("car_effect")), "driver_id").select(
         "driver_id", "entries", "places", F.lit(0.0).alias("effect"), F.col("_value").alias("error"),
         (F.col("_value") / weight).alias("step")))
     while True:
-        moved = for_drivers(_car_effects(cells, state, F.col("step"), penalty), F.col("n") * F.col("car_effect"))
+        moved = for_drivers(_car_effects(by_driver, state, F.col("step"), penalty), F.col("n") * F.col("car_effect"))
         state = materialize(state.join(moved, "driver_id").withColumn("change", weight * F.col("step") + F.col("_value")).drop("_value"))
         largest, lowest, energy, along, across, turned = state.agg(
             F.max(F.abs(error)), F.min(F.abs(mean + F.col("effect"))), F.sum(error * error / weight),
@@ -69,8 +74,10 @@ def car_adjusted_positions(t: RacingTables, penalty: float = 10.0, settled: floa
         error_left = error - length * F.col("change")
         state = state.select("driver_id", "entries", "places", (F.col("effect") + length * F.col("step")).alias("effect"),
                              error_left.alias("error"), (error_left / weight + kept * F.col("step")).alias("step"))
-    cars = _car_effects(cells, state, F.col("effect"), penalty, beyond)
-    entered = cells.groupBy(*CAR).agg(F.sum("n").alias("entries"))
+    cars = _car_effects(by_driver, state, F.col("effect"), penalty, beyond)
+    entered = by_car.groupBy(*CAR).agg(F.sum("n").alias("entries"))
+    cars = materialize(entered.join(cars, CAR).select(*CAR, "entries", (mean + F.col("car_effect")).alias("adjusted_position")))
+    by_driver.unpersist(), by_car.unpersist()
     return (state.select("driver_id", "entries", (F.col("places") / F.col("entries")).alias("avg_position"),
                          (mean + F.col("effect")).alias("adjusted_position")),
-            entered.join(cars, CAR).select(*CAR, "entries", (mean + F.col("car_effect")).alias("adjusted_position")))
+            cars)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from paddock.plans import car_effects
 from paddock.plans.car_effects import car_adjusted_positions
 from paddock.sources.tables import RacingTables
 
@@ -46,3 +48,28 @@ def test_effects_match_a_plain_solver(spark):
         assert row.adjusted_position == pytest.approx(mean + effects[at[row.constructor_id, row.year]], rel=0.001)
     none = RacingTables(results=tables.results.limit(0), races=tables.races, drivers=None, teams=None)
     assert [df.count() for df in car_adjusted_positions(none)] == [0, 0]
+
+
+def test_rounds_do_not_shuffle_the_cells_again(spark, monkeypatch):
+    """Made-up results: with broadcasts off, the cars' effects of a round shuffle their sums and the drivers alone."""
+    rows = [(race, f"d{i}", f"t{i % 7}", i % 20 + 1) for race in range(20) for i in range(race, race + 20)]
+    tables = RacingTables(
+        results=spark.createDataFrame(rows, "race_id long, driver_id string, constructor_id string, position int"),
+        races=spark.createDataFrame([(r, 2000 + r // 10) for r in range(20)], "race_id long, year int"), drivers=None, teams=None)
+    plans, effects = [], car_effects._car_effects
+
+    def watched(cells, *args, **kwargs):
+        found = effects(cells, *args, **kwargs)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(car_effects, "_car_effects", watched)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        car_adjusted_positions(tables)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # the first plan finds cars without drivers' effects; an exchange within the cache ran before
+    for plan in plans[1:]:
+        assert len(re.findall(r"Exchange hashpartitioning\(.*ENSURE_REQUIREMENTS", plan)) == 2
