@@ -9,7 +9,7 @@ for any keys.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
@@ -35,3 +35,20 @@ def neighbour_blocks(df: DataFrame, key: str, block_rows: int = 1_000_000,
                 .withColumn("block", F.col("_block").cast("int")).drop("_key", "_block"))
 
     return with_block, len(splits) - 1
+
+
+def block_sets(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct ``keys`` of ``df``, each with the set of blocks it is in.
+
+    A row holds up to 64 neighbouring blocks as the bits of ``blocks``, so a key found in
+    many blocks can meet other tables as one row instead of one for each of them.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("block") % 64)
+    return df.groupBy(*keys, F.floor(F.col("block") / 64).cast("int").alias("first")).agg(F.bit_or(bit).alias("blocks"))
+
+
+def each_block(sets: DataFrame) -> DataFrame:
+    """A row with its ``block`` for every block in the rows of ``block_sets``."""
+    held = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.getbit("blocks", i) == 1)
+    return (sets.withColumn("block", F.explode(held)).withColumn("block", F.col("first") * 64 + F.col("block"))
+            .drop("first", "blocks"))

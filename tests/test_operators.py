@@ -8,6 +8,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from paddock.operators.blocks import block_sets, each_block
 from paddock.operators.keep_first import keep_first
 from paddock.operators.running import running_total
 from paddock.operators.shapes import NICE_STEPS, binned_counts, pivot_wide, top_k_per_group, unpivot_long
@@ -143,3 +144,11 @@ def test_pivot_then_unpivot_round_trip(spark):
     wide = pivot_wide(df, ["round"], "driver", "points", ["A", "B"])
     long = sorted(tuple(r) for r in unpivot_long(wide, ["round"], "driver", "points").collect())
     assert long == [(1, "A", 3.0), (1, "B", 1.0), (2, "A", 2.5), (2, "B", 0.0)]
+
+
+def test_a_key_in_many_blocks_is_one_row_for_64_of_them(spark):
+    pairs = {(None if i % 3 == 0 else f"k{i % 3}", i % 130) for i in range(0, 900, 7)} | {("k9", 63), ("k9", 64)}
+    df = spark.createDataFrame([*pairs, *pairs], "key string, block int")
+    sets = block_sets(df, ["key"])
+    assert sets.count() == len({(key, block // 64) for key, block in pairs}) < len(pairs) / 5
+    assert sorted(map(tuple, each_block(sets).collect()), key=repr) == sorted(pairs, key=repr)
